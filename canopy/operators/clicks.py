@@ -109,10 +109,17 @@ def day_stamp(ts_col):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000)).cast("int"))
 
 
-def approx_users_per_day(clicks: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Approximate distinct users per UTC day and website (HyperLogLog++)."""
+def approx_users_per_day(clicks: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct users per UTC day and website.
+
+    Uses mergeable HLL sketches (Apache DataSketches): small groups are kept
+    as exact coupon lists, large ones as 2**lg_config_k registers (about 1.6%
+    relative error at 12).  Partial sketches merge across tasks, micro-batches
+    and days, so the state never holds the user ids themselves.
+    """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return clicks.groupBy(day_stamp(F.col("ts")).alias("day"), "website").agg(
-        F.approx_count_distinct("user_id", relative_sd).alias("users_approx")
+        F.hll_sketch_estimate(sketch).alias("users_approx")
     )
 
 

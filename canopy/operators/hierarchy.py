@@ -85,12 +85,12 @@ def _round(state: DataFrame) -> DataFrame:
 
 
 def _save(state: DataFrame) -> DataFrame:
-    """Materialise a round, partitioned by status, and restore the column order."""
-    return cut_lineage(state, "hierarchy-round", partition_by="status").select(*STATE_COLUMNS)
+    """Materialise a round under the checkpoint folder."""
+    return cut_lineage(state, "hierarchy-round")
 
 
 def _has_active(state: DataFrame) -> bool:
-    """Whether any node is still active; answered from the partition listing."""
+    """Whether any node is still active (a short job that stops at the first row)."""
     return not state.where(f"status = '{ACTIVE}'").select("status").isEmpty()
 
 

@@ -69,7 +69,7 @@ def cut_lineage(df: DataFrame, label: str = "round", partition_by: str | None =
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -36,7 +36,7 @@ def read_text_logs(spark: SparkSession, path: str, ts: Column | None = None) ->
     line break is not a line.  ``ts`` defaults to the read time, the clock
     the click report used when logs carry no timestamp of their own.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
         F.split(F.col("value"), "\n", -1).alias("lines"),
     )

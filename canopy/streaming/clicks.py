@@ -10,6 +10,8 @@ source with its own checkpoint.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -118,15 +120,19 @@ def run_late_window_counts(
     """Window counts that drop clicks whose window closed ``lateness`` before they arrived.
 
     The watermark follows the largest ``ts`` of all lines seen in earlier
-    micro-batches.  Returns the current window counts and the number of
-    rows the watermark dropped.
+    micro-batches.  The query has a single stateful operator, so late rows
+    are filtered with the same watermark that closes windows (Spark's
+    multi-operator mode would filter with the previous batch's watermark).
+    Returns the current window counts and the number of rows the watermark
+    dropped.
     """
     session.prepare(spark)
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     q = start_window_counts(lines, output, checkpoint, watermark=lateness)
     q.awaitTermination()
     dropped = sum(
         op.get("numRowsDroppedByWatermark", 0)
         for p in q.recentProgress
-        for op in (p.get("stateOperators") or [])
-    ) if q.recentProgress else 0
+        for op in (json.loads(p.json).get("stateOperators") or [])
+    )
     return current_windows(spark, output).select(*WINDOW_KEYS, "clicks"), dropped

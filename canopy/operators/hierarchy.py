@@ -72,16 +72,13 @@ _ROUND_EXPRS = [
 ]
 
 
-def _round(state: DataFrame) -> DataFrame:
-    """One pointer-jumping round over every still-active node."""
-    active = state.where(f"status = '{ACTIVE}'")
-    settled = state.where(f"status <> '{ACTIVE}'")
-    target = state.selectExpr(
+def _step(active: DataFrame, everyone: DataFrame) -> DataFrame:
+    """One pointer-jumping round: every active node joins its ancestor's row."""
+    target = everyone.selectExpr(
         "id AS t_id", "status AS t_status", "anc AS t_anc", "seg AS t_seg", "mx AS t_mx", "blocking_id AS t_blocking"
     )
     joined = active.join(target, active["anc"] == target["t_id"], "left")
-    stepped = joined.selectExpr("*", "coalesce(array_position(t_seg, id), 0) AS pos").selectExpr(*_ROUND_EXPRS)
-    return settled.unionByName(stepped)
+    return joined.selectExpr("*", "coalesce(array_position(t_seg, id), 0) AS pos").selectExpr(*_ROUND_EXPRS)
 
 
 def _save(state: DataFrame) -> DataFrame:
@@ -94,21 +91,39 @@ def _has_active(state: DataFrame) -> bool:
     return not state.where(f"status = '{ACTIVE}'").select("status").isEmpty()
 
 
-def settle(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def settle(nodes: DataFrame, max_rounds: int = 64, seeds: DataFrame | None = None) -> DataFrame:
     """Settle every node (one row per id: id, parent_id, seq) by pointer jumping.
 
-    Returns :data:`STATE_COLUMNS`.  ``max_rounds`` bounds the loop at a depth
-    of 2**max_rounds, far beyond any real hierarchy; exceeding it raises
-    instead of returning a partial answer.
+    Returns :data:`STATE_COLUMNS`.  Each round rewrites only the rows that
+    were still active; settled rows are written once and serve as join
+    targets from then on.  ``seeds`` may hold already-settled rows (in
+    :data:`STATE_COLUMNS`) that the nodes can resolve against.
+    ``max_rounds`` bounds the loop at a depth of 2**max_rounds, far beyond
+    any real hierarchy; exceeding it raises instead of returning a partial
+    answer.
     """
-    state = _save(_initial(nodes.select("id", "parent_id", "seq")))
+    first = _save(_initial(nodes.select("id", "parent_id", "seq")))
+    settled = [first.where(f"status <> '{ACTIVE}'")]
+    if seeds is not None:
+        settled.append(seeds.select(*STATE_COLUMNS))
+    active = first.where(f"status = '{ACTIVE}'")
     for _ in range(max_rounds):
-        if not _has_active(state):
-            return state
-        state = _save(_round(state))
+        if not _has_active(active):
+            return _union(settled)
+        everyone = _union(settled + [active])
+        stepped = _save(_step(active, everyone))
+        settled.append(stepped.where(f"status <> '{ACTIVE}'"))
+        active = stepped.where(f"status = '{ACTIVE}'")
     raise RuntimeError(f"hierarchy did not settle within {max_rounds} rounds")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def resolved_paths(state: DataFrame) -> DataFrame:
     """Resolved nodes: id, parent_id, seq, root_id, depth, path, resolved_seq."""
     return state.where(F.col("status") == RESOLVED).select(

@@ -4,6 +4,7 @@ Both topics are read as one stream (tagged and unioned) and every micro-batch
 runs in ``foreachBatch``:
 
 1. valid node versions of the batch are appended to the durable node state;
+   the nodes they can affect are settled again (see below);
    the latest version per id is settled into paths and nested chains, so a
    child that arrived before its parent waits, without a time limit, until
    the parent arrives;
@@ -21,9 +22,11 @@ overwrites only its own ``batch_id=N`` folders, so replaying a batch after a
 restart neither loses nor doubles anything.  Progress is checkpointed each
 micro-batch.
 
-Each batch re-settles the whole catalogue (nodes are few next to products)
-and semi-joins all stored edges with the changed parents; both grow with the
-catalogue, not with the batch.
+Each batch settles only the nodes it can change: new versions, resolved
+nodes below them and pending nodes, against the unaffected resolved nodes.
+Finding the nodes below scans the stored paths, and finding the edges to
+re-publish semi-joins all stored edges with the changed parents; both
+scans grow with the catalogue, the joins' work with the change.
 """
 
 from __future__ import annotations
@@ -47,7 +50,8 @@ MESSAGES = "messages"
 NODE_SCHEMA = "id STRING, seq BIGINT, ts TIMESTAMP, parent_id STRING, doc STRING"
 EDGE_SCHEMA = "seq BIGINT, pos INT, product_id STRING, parent_id STRING, opened STRING"
 CHAIN_SCHEMA = (
-    "id STRING, parent_id STRING, seq BIGINT, root_id STRING, depth INT, path ARRAY<STRING>, chain STRING"
+    "id STRING, parent_id STRING, seq BIGINT, root_id STRING, depth INT, path ARRAY<STRING>, chain STRING,"
+    " status STRING, mx BIGINT"
 )
 TABLE_SCHEMA = "seq BIGINT, pos INT, product_id STRING, parent_id STRING, value STRING"
 
@@ -83,37 +87,35 @@ class EnrichmentState:
         nodes = messages.valid(messages.classify_nodes(batch.where("topic = 'node'").drop("topic")))
         products = messages.valid(messages.classify_products(batch.where("topic = 'product'").drop("topic")))
 
-        # 1. node state and settled hierarchy
+        # 1. node state and an incrementally settled hierarchy
         new_nodes = nodes.select("id", "seq", "ts", "parent_id", J.to_json_text(F.col("doc")).alias("doc"))
         batches.write_batch(new_nodes, self.path(NODE_STATE), batch_id)
         previous = _latest_snapshot(spark, self.path(CHAINS), CHAIN_SCHEMA, before=batch_id)
-        all_nodes = batches.read_batches(spark, self.path(NODE_STATE), NODE_SCHEMA).where(
-            F.col("batch_id") <= batch_id
-        ).drop("batch_id")
-        if previous is None or not new_nodes.isEmpty():
-            latest_nodes = latest.latest_per_key(all_nodes, "id").withColumn("doc", F.parse_json("doc"))
-            state = hierarchy.settle(latest_nodes)
-            paths = hierarchy.resolved_paths(state)
-            chains = paths.join(hierarchy.chains(paths, latest_nodes), "id").select(
-                "id", "parent_id", "seq", "root_id", "depth", "path", "chain"
-            )
+        unchanged = previous is not None and new_nodes.isEmpty()
+        if unchanged:
+            chains = previous
+        else:
+            chains = self._resettle(spark, batch_id, previous)
             batches.write_batch(chains, self.path(CHAINS), batch_id)
             chains = batches.read_batches(spark, self.path(CHAINS), CHAIN_SCHEMA).where(
                 F.col("batch_id") == batch_id
             ).drop("batch_id")
-        else:
-            chains = previous
 
         # 2. changed nodes: new, re-chained, or no longer resolved
         if previous is None:
-            changed = chains.select("id", "chain")
+            changed = chains.where("status = 'resolved'").select("id", "chain")
+        elif unchanged:
+            changed = chains.limit(0).select("id", "chain")
         else:
-            old = previous.select("id", F.col("chain").alias("_old"))
-            both = chains.select("id", "chain").join(old, "id", "full_outer")
+            old = previous.where("status = 'resolved'").select("id", F.col("chain").alias("_old"))
+            now = chains.where("status = 'resolved'").select("id", "chain")
+            both = now.join(old, "id", "full_outer")
             changed = both.where(~F.col("chain").eqNullSafe(F.col("_old"))).select("id", "chain")
+        resolved_now = chains.where("status = 'resolved'").drop("status", "mx")
         batches.write_batch(
-            chains.join(changed.select("id"), "id", "left_semi"), self.path(CHANGES), batch_id
+            resolved_now.join(changed.select("id"), "id", "left_semi"), self.path(CHANGES), batch_id
         )
+        chains = resolved_now
 
         # 3. edge state
         new_edges = enrich.product_edges(products).select("seq", "pos", "product_id", "parent_id", "opened")
@@ -133,6 +135,61 @@ class EnrichmentState:
         batches.write_batch(written.select("value"), self.path(MESSAGES), batch_id, "text")
         batch.unpersist()
 
+    def _resettle(self, spark: SparkSession, batch_id: int, previous: DataFrame | None) -> DataFrame:
+        """Settle the nodes this batch can change; keep every other resolved node.
+
+        Affected: ids with a new version in this batch, resolved nodes whose
+        path holds one of them, and every pending node.  They are settled
+        against the unaffected resolved nodes (as seeds), and only their
+        chains are rebuilt.  Returns the full snapshot (resolved rows with
+        chains, pending rows with ``status`` and no chain).
+        """
+        stored = batches.read_batches(spark, self.path(NODE_STATE), NODE_SCHEMA).where(
+            F.col("batch_id") <= batch_id
+        ).drop("batch_id")
+        new_ids = batches.read_batches(spark, self.path(NODE_STATE), NODE_SCHEMA).where(
+            F.col("batch_id") == batch_id
+        ).select("id").distinct()
+        if previous is None:
+            affected = stored.select("id").distinct()
+            seeds = None
+            kept = None
+        else:
+            resolved = previous.where("status = 'resolved'")
+            touched = (
+                resolved.select("id", F.explode("path").alias("_a"))
+                .join(new_ids.withColumnRenamed("id", "_a"), "_a", "left_semi")
+                .select("id")
+            )
+            affected = (
+                touched.unionByName(previous.where("status <> 'resolved'").select("id"))
+                .unionByName(new_ids)
+                .distinct()
+            )
+            kept = resolved.join(affected, "id", "left_anti")
+            seeds = kept.selectExpr(
+                "id", "parent_id", "seq", "'resolved' AS status", "CAST(NULL AS STRING) AS anc",
+                "path AS seg", "mx", "CAST(NULL AS STRING) AS blocking_id", "CAST(NULL AS ARRAY<STRING>) AS members",
+            )
+        todo = latest.latest_per_key(stored.join(affected, "id", "left_semi"), "id")
+        state = hierarchy.settle(todo, seeds=seeds).join(affected, "id", "left_semi")
+        paths = hierarchy.resolved_paths(state)
+        ancestors = paths.select(F.explode("path").alias("id")).distinct()
+        docs = latest.latest_per_key(stored.join(ancestors, "id", "left_semi"), "id").withColumn(
+            "doc", F.parse_json("doc")
+        )
+        rebuilt = paths.join(hierarchy.chains(paths, docs), "id").select(
+            "id", "parent_id", "seq", "root_id", "depth", "path", "chain",
+            F.lit("resolved").alias("status"), F.col("resolved_seq").alias("mx"),
+        )
+        waiting = state.where("status <> 'resolved'").select(
+            "id", "parent_id", "seq", F.lit(None).cast("string").alias("root_id"),
+            F.lit(None).cast("int").alias("depth"), F.lit(None).cast("array<string>").alias("path"),
+            F.lit(None).cast("string").alias("chain"), "status", "mx",
+        )
+        snapshot = rebuilt.unionByName(waiting)
+        return snapshot if kept is None else snapshot.unionByName(kept)
+
     # -- readers --------------------------------------------------------------
     def table(self, spark: SparkSession) -> DataFrame:
         """Current enriched-edge table: one row per (seq, pos)."""
@@ -141,7 +198,8 @@ class EnrichmentState:
 
     def resolved(self, spark: SparkSession) -> DataFrame:
         """Current resolved-node table (latest snapshot)."""
-        return _latest_snapshot(spark, self.path(CHAINS), CHAIN_SCHEMA, before=1 << 62)
+        snap = _latest_snapshot(spark, self.path(CHAINS), CHAIN_SCHEMA, before=1 << 62)
+        return snap.where("status = 'resolved'").drop("status", "mx")
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Every published message with the batch that published it."""

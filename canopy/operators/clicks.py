@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from canopy.functions import click_line as CL
 
@@ -145,3 +146,24 @@ def file_stats(classified: DataFrame) -> DataFrame:
         F.count_if(is_late).alias("late"),
         F.max(F.when(is_late, late_secs)).cast("bigint").alias("max_late_seconds"),
     )
+
+
+def crawler_share(clicks: DataFrame, prefix: str = "ucrawl", size: str = "1 hour") -> DataFrame:
+    """Per window and website: clicks, clicks by crawler users, and their share."""
+    crawler = F.col("user_id").startswith(prefix)
+    return windowed(clicks, size).groupBy("window_start", "window_end", "website").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(crawler).alias("crawler_clicks"),
+    ).withColumn("crawler_share", F.col("crawler_clicks") / F.col("clicks"))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per log file: lines identical to the line just before them in the same file.
+
+    Log files are per server and hour, so a file is a bounded group.
+    """
+    prev = F.lag("value").over(Window.partitionBy("file").orderBy("line_no"))
+    marked = lines.select("file", (F.col("value") == prev).alias("_rep"))
+    return marked.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.coalesce("_rep", F.lit(False))).alias("repeated")
+    )

@@ -47,18 +47,35 @@ def latest_alive(
     return latest.where(alive).drop("_as_of")
 
 
-def value_changes(df: DataFrame, key: str, value: str, order: str = "seq") -> DataFrame:
+def value_changes(df: DataFrame, key: str, value: str, order: str = "seq", buckets: int = 64) -> DataFrame:
     """Rows whose ``value`` differs from the previous row of the same key.
 
     Null counts as a value.  Adds ``old_<value>``; the first row of a key
-    gives nothing.  Rows of one key are sorted within their partition; the
-    window operator spills, so a very hot key is slow but never held in memory.
+    gives nothing.
+
+    A key's rows are split into ``buckets`` ranges of ``order`` so that a
+    very hot key is spread over many tasks: the previous value is taken
+    within each (key, range) partition, and the first row of a range takes
+    the last value of the key's nearest earlier non-empty range, from a
+    table of at most ``buckets`` rows per key.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    prev = F.lag(F.col(value)).over(w)
-    first = F.row_number().over(w) == 1
+    lo = df.agg(F.min(order)).scalar()
+    hi = df.agg(F.max(order)).scalar()
+    span = (hi - lo + F.lit(1)).cast("double")
+    bucket = F.least(F.floor((F.col(order) - lo) / span * buckets), F.lit(buckets - 1)).cast("int")
+    rows = df.withColumn("_b", bucket)
+    w = Window.partitionBy(key, "_b").orderBy(order)
+    rows = rows.select("*", F.lag(F.col(value)).over(w).alias("_prev"), (F.row_number().over(w) == 1).alias("_first"))
+    tails = rows.groupBy(key, "_b").agg(F.max_by(F.col(value), F.col(order)).alias("_tail"))
+    tw = Window.partitionBy(key).orderBy("_b")
+    carried = tails.select(
+        key, "_b", F.lag("_tail").over(tw).alias("_carried"), (F.row_number().over(tw) == 1).alias("_key_first")
+    )
+    joined = rows.join(carried, [key, "_b"])
+    old = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))
+    opening = F.col("_first") & F.col("_key_first")
     return (
-        df.select("*", prev.alias(f"old_{value}"), first.alias("_first"))
-        .where(~F.col("_first") & ~F.col(value).eqNullSafe(F.col(f"old_{value}")))
-        .drop("_first")
+        joined.withColumn(f"old_{value}", old)
+        .where(~opening & ~F.col(value).eqNullSafe(F.col(f"old_{value}")))
+        .drop("_b", "_prev", "_first", "_carried", "_key_first")
     )

@@ -351,14 +351,15 @@ def catalog_quality_report(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(F.col("status") == hierarchy.RESOLVED).alias("resolved"),
         F.count_if(F.col("status") != hierarchy.RESOLVED).alias("pending"),
     )
+    valid = F.col("reason").isNull()
     product_counts = cat.classified_products.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_distinct(F.when(valid, F.col("id"))).alias("products"),
+        F.sum(F.when(valid & F.col("parent_ids").isNotNull(), F.size("parent_ids")).otherwise(0)).alias("edges"),
     )
-    products = cat.valid_products.agg(F.count_distinct("id").alias("products"))
     edge_counts = cat.joined.agg(
-        F.count(F.lit(1)).alias("edges"),
         F.count_if(F.col("matched")).alias("matched"),
         F.count_if(~F.col("matched")).alias("unmatched"),
     )
@@ -373,6 +374,5 @@ def catalog_quality_report(spark: SparkSession, tables: str) -> DataFrame:
         rows(node_counts, "node_messages")
         .unionByName(rows(state_counts, "node_messages"))
         .unionByName(rows(product_counts, "product_messages"))
-        .unionByName(rows(products, "product_messages"))
         .unionByName(rows(edge_counts, "product_messages"))
     )

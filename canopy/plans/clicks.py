@@ -90,6 +90,17 @@ def click_file_stats(spark: SparkSession, tables: str) -> DataFrame:
     return C.file_stats(_classified(spark, tables))
 
 
+def click_crawler_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly clicks per website over good lines, with the share from crawler users."""
+    return C.crawler_share(C.parsed(_classified(spark, tables)))
+
+
+def click_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per log file: lines, and lines repeating the line just before them."""
+    session.prepare(spark)
+    return C.repeated_lines(click_log.read_click_table(spark, table_path(tables, click_log.CLICK_TABLE)))
+
+
 def run_click_report(spark: SparkSession, lines: DataFrame, output: str) -> dict:
     """Batch click report over click lines; writes every output, replacing earlier ones.
 

@@ -151,3 +151,21 @@ def test_text_log_reader(spark, tmp_path):
     ]
     reasons = {r.line_no: r.reason for r in C.classify(lines).where("file like 'web01%'").collect()}
     assert reasons == {1: "few_fields", 2: "bad_time_spent", 3: None}
+
+
+def test_crawler_share_and_repeats(spark, small):
+    rows = spark.read.parquet(f"{small}/click_lines.parquet").collect()
+    files = defaultdict(list)
+    for r in rows:
+        files[r.file].append((r.line_no, r.value))
+    expected = {}
+    for f, lines in files.items():
+        lines.sort()
+        expected[f] = (len(lines), sum(1 for a, b in zip(lines, lines[1:]) if a[1] == b[1]))
+    got = {r.file: (r.lines, r.repeated) for r in CQ.click_repeated_lines(spark, small).collect()}
+    assert got == expected
+    share = CQ.click_crawler_share(spark, small).collect()
+    good = [B.click_fields(r.value)[0] for r in rows]
+    good = [g for g in good if g]
+    assert sum(r.clicks for r in share) == len(good)
+    assert sum(r.crawler_clicks for r in share) == sum(1 for g in good if g[0].startswith("ucrawl"))

@@ -110,3 +110,8 @@ def set_key(doc: Column, key: str, value_json: Column) -> Column:
     An existing ``key`` is replaced; every other field is kept.
     """
     return F.concat(open_object_for_key(json_without_key(doc, key), key), value_json, F.lit("}"))
+
+
+def encode_message(*cols: Column) -> Column:
+    """Message body bytes: the columns as one compact UTF-8 JSON object, nulls kept."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

@@ -23,9 +23,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer splits than cores.
+
+    Decoding is CPU-bound; a small table stored as one row group would
+    otherwise be parsed by a single task.  Large inputs already have many
+    splits and are returned untouched, so they are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored topic (Parquet) with its envelope schema."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def read_topic_stream(

@@ -17,16 +17,24 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(
+    df: DataFrame, table: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None
+) -> None:
     """Write one micro-batch's rows to its own folder, replacing a replayed attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(table, batch_id))
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.save(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None, before: int | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, table: str, schema: str | None = None, before: int | None = None,
+    partitions: str = "batch_id BIGINT",
+) -> DataFrame:
     """All written batches (with ``batch_id``), optionally only those before a batch."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(f"{schema}, batch_id BIGINT")
+        reader = reader.schema(f"{schema}, {partitions}")
     df = reader.option("basePath", table).parquet(table)
     if before is not None:
         df = df.where(F.col("batch_id") < before)

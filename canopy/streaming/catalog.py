@@ -24,9 +24,9 @@ micro-batch.
 
 Each batch settles only the nodes it can change: new versions, resolved
 nodes below them and pending nodes, against the unaffected resolved nodes.
-Finding the nodes below scans the stored paths, and finding the edges to
-re-publish semi-joins all stored edges with the changed parents; both
-scans grow with the catalogue, the joins' work with the change.
+Finding the nodes below scans the stored paths (it grows with the
+catalogue); the edges to re-publish are read only from the parent-id hash
+buckets that hold a changed parent (dynamic partition pruning).
 """
 
 from __future__ import annotations
@@ -55,6 +55,14 @@ CHAIN_SCHEMA = (
 )
 TABLE_SCHEMA = "seq BIGINT, pos INT, product_id STRING, parent_id STRING, value STRING"
 
+#: Stored edges are partitioned by a hash bucket of their parent id, so the
+#: edges of changed parents are read through dynamic partition pruning.
+EDGE_BUCKETS = 64
+
+
+def parent_bucket(col: str = "parent_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(EDGE_BUCKETS)).cast("int")
+
 
 def tagged_topics(nodes: DataFrame, products: DataFrame) -> DataFrame:
     """One stream of both topics, each row tagged with its topic."""
@@ -119,13 +127,19 @@ class EnrichmentState:
 
         # 3. edge state
         new_edges = enrich.product_edges(products).select("seq", "pos", "product_id", "parent_id", "opened")
-        batches.write_batch(new_edges, self.path(EDGE_STATE), batch_id)
-        stored = batches.read_batches(spark, self.path(EDGE_STATE), EDGE_SCHEMA)
-        this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        batches.write_batch(
+            new_edges.withColumn("pbucket", parent_bucket()), self.path(EDGE_STATE), batch_id,
+            partition_by="pbucket",
+        )
+        stored = batches.read_batches(
+            spark, self.path(EDGE_STATE), EDGE_SCHEMA, partitions="batch_id BIGINT, pbucket INT"
+        )
+        this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "pbucket")
         earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
         # 4. upserts and published messages
-        touched = earlier.join(changed.select(F.col("id").alias("parent_id")), "parent_id", "left_semi")
+        parents = changed.select(F.col("id").alias("parent_id")).withColumn("pbucket", parent_bucket())
+        touched = earlier.join(parents, ["parent_id", "pbucket"], "left_semi").drop("pbucket")
         edges = this_batch.unionByName(touched)
         rows = enrich.attach_chains(edges, chains.select("id", "chain")).select(
             "seq", "pos", "product_id", "parent_id", "value"

@@ -158,3 +158,13 @@ def test_node_moves(spark, small):
 def test_topic_reader_schema(spark, small):
     df = topics.read_topic(spark, topics.table_path(small, topics.NODE_TOPIC))
     assert df.schema.simpleString() == "struct<seq:bigint,ts:timestamp,value:binary>"
+
+
+def test_encode_round_trip(spark):
+    # Made-up rows: encoding and decoding again keeps ids, parents and nulls.
+    from pyspark.sql import functions as F
+    from canopy.functions import json_doc as J
+    df = spark.createDataFrame([(1, "a", None), (2, "b", "a")], "seq long, id string, parentId string")
+    encoded = df.select("seq", F.current_timestamp().alias("ts"), J.encode_message(F.col("id"), F.col("parentId")).alias("value"))
+    back = {r.seq: (r.id, r.parent_id, json.loads(r.doc)) for r in M.node_rows(M.classify_nodes(encoded)).collect()}
+    assert back == {1: ("a", None, {"id": "a", "parentId": None}), 2: ("b", "a", {"id": "b", "parentId": "a"})}

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import json_doc as J
-from canopy.session import cut_lineage
+from canopy.session import scratch_path
 
 RESOLVED, MISSING, CYCLE, ACTIVE = "resolved", "missing", "cycle", "active"
 
@@ -81,14 +81,32 @@ def _step(active: DataFrame, everyone: DataFrame) -> DataFrame:
     return joined.selectExpr("*", "coalesce(array_position(t_seg, id), 0) AS pos").selectExpr(*_ROUND_EXPRS)
 
 
-def _save(state: DataFrame) -> DataFrame:
-    """Materialise a round under the checkpoint folder."""
-    return cut_lineage(state, "hierarchy-round")
+def _save(state: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """Materialise a round under the checkpoint folder, split by status.
+
+    Returns the settled rows, the active rows and whether any row is still
+    active, the last read from the folder listing rather than a job.
+    """
+    spark = state.sparkSession
+    path = scratch_path(spark, "hierarchy-round")
+    state.write.partitionBy("is_active").parquet(path)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema.fields if f.name != "is_active")
+    reader = spark.read.schema(f"{schema}, is_active BOOLEAN").option("basePath", path)
+    settled = reader.parquet(path).where("NOT is_active").drop("is_active")
+    active_path = f"{path}/is_active=true"
+    if not _exists(spark, active_path):
+        return settled, settled.limit(0), False
+    return settled, reader.parquet(path).where("is_active").drop("is_active"), True
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _has_active(state: DataFrame) -> bool:
-    """Whether any node is still active (a short job that stops at the first row)."""
-    return not state.where(f"status = '{ACTIVE}'").select("status").isEmpty()
+def _flagged(df: DataFrame) -> DataFrame:
+    return df.withColumn("is_active", F.col("status") == F.lit(ACTIVE))
 
 
 def settle(nodes: DataFrame, max_rounds: int = 64, seeds: DataFrame | None = None) -> DataFrame:
@@ -102,18 +120,16 @@ def settle(nodes: DataFrame, max_rounds: int = 64, seeds: DataFrame | None = Non
     any real hierarchy; exceeding it raises instead of returning a partial
     answer.
     """
-    first = _save(_initial(nodes.select("id", "parent_id", "seq")))
-    settled = [first.where(f"status <> '{ACTIVE}'")]
+    done, active, pending_rows = _save(_flagged(_initial(nodes.select("id", "parent_id", "seq"))))
+    settled = [done]
     if seeds is not None:
         settled.append(seeds.select(*STATE_COLUMNS))
-    active = first.where(f"status = '{ACTIVE}'")
     for _ in range(max_rounds):
-        if not _has_active(active):
+        if not pending_rows:
             return _union(settled)
         everyone = _union(settled + [active])
-        stepped = _save(_step(active, everyone))
-        settled.append(stepped.where(f"status <> '{ACTIVE}'"))
-        active = stepped.where(f"status = '{ACTIVE}'")
+        done, active, pending_rows = _save(_flagged(_step(active, everyone)))
+        settled.append(done)
     raise RuntimeError(f"hierarchy did not settle within {max_rounds} rounds")
 
 

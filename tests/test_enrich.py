@@ -150,6 +150,7 @@ def test_quality_report(spark, small, model_small):
 
 
 def test_enrichment_job_writes_outputs(spark, tmp_path):
+    # "{bad" is a made-up truncated body that must land in quarantine.
     folder = write_topics(spark, str(tmp_path / "in"), SAMPLE_NODES, SAMPLE_PRODUCTS + [(10, "{bad")])
     out = str(tmp_path / "out")
     loc = catalog.run_product_enrichment(spark, f"{folder}/node_messages.parquet",

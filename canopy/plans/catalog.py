@@ -69,8 +69,13 @@ class Catalog:
     # -- latest versions --------------------------------------------------------
     @cached_property
     def latest_nodes(self) -> DataFrame:
-        """One row per node id: id, seq, ts, parent_id, doc (VARIANT)."""
-        return latest.latest_per_key(self.valid_nodes, "id")
+        """One row per node id: id, seq, ts, parent_id, doc (VARIANT).
+
+        Written once under the checkpoint folder: resolution and chain
+        assembly both read it, and decoding the topic twice would double the
+        JSON parsing.
+        """
+        return session.cut_lineage(latest.latest_per_key(self.valid_nodes, "id"), "latest-nodes")
 
     # -- hierarchy -------------------------------------------------------------
     @cached_property

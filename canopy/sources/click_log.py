@@ -52,6 +52,30 @@ def read_text_logs(spark: SparkSession, path: str, ts: Column | None = None) ->
     )
 
 
+def read_text_log_stream(spark: SparkSession, path: str, ts: Column | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text log files as a stream of click lines, each file read whole.
+
+    Same columns as :func:`read_text_logs`; ``ts`` defaults to the time the
+    micro-batch reads the file.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.text(path, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
+        F.split(F.col("value"), "\n", -1).alias("lines"),
+    )
+    lines = files.select("file", "lines", F.posexplode("lines").alias("i", "value"))
+    last_empty = (F.col("i") == F.size("lines") - 1) & (F.col("value") == "")
+    return lines.where(~last_empty).select(
+        "file",
+        (F.col("i") + 1).cast("int").alias("line_no"),
+        (ts if ts is not None else F.current_timestamp()).alias("ts"),
+        "value",
+    )
+
+
 def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row of ``column``."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -169,3 +169,18 @@ def test_crawler_share_and_repeats(spark, small):
     good = [g for g in good if g]
     assert sum(r.clicks for r in share) == len(good)
     assert sum(r.crawler_clicks for r in share) == sum(1 for g in good if g[0].startswith("ucrawl"))
+
+
+def test_text_log_stream(spark, tmp_path):
+    # Made-up raw log file read as a stream.
+    src = tmp_path / "logs"
+    src.mkdir()
+    (src / "web03-20261102-07.log").write_text("u1,n,ip,US,a.example,3\nbad line\n")
+    out = tmp_path / "out"
+    stream = click_log.read_text_log_stream(spark, str(src))
+    q = stream.writeStream.format("parquet").option("checkpointLocation", str(out / "_chk")).trigger(
+        availableNow=True).start(str(out / "rows"))
+    q.awaitTermination()
+    q.stop()
+    got = sorted((r.file, r.line_no, r.value) for r in spark.read.parquet(str(out / "rows")).collect())
+    assert got == [("web03-20261102-07.log", 1, "u1,n,ip,US,a.example,3"), ("web03-20261102-07.log", 2, "bad line")]

@@ -381,3 +381,32 @@ def catalog_quality_report(spark: SparkSession, tables: str) -> DataFrame:
         .unionByName(rows(product_counts, "product_messages"))
         .unionByName(rows(edge_counts, "product_messages"))
     )
+
+
+def write_keyed(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
+    """Write a table keyed by ``key``: hash-partitioned on the key and sorted within files.
+
+    Readers that join or look up by the key then read co-located, sorted
+    files, replacing earlier output.
+    """
+    n = files or df.sparkSession.sparkContext.defaultParallelism
+    df.repartition(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
+def run_latest_tables(spark: SparkSession, tables: str, output: str) -> dict:
+    """Write the latest node and product versions as tables keyed by id.
+
+    ``output/node_latest`` (key id) and ``output/product_latest`` (key product_id).
+    """
+    out = output.rstrip("/")
+    loc = {"node_latest": f"{out}/node_latest", "product_latest": f"{out}/product_latest"}
+    write_keyed(node_latest(spark, tables), loc["node_latest"], "id")
+    write_keyed(product_latest(spark, tables), loc["product_latest"], "product_id")
+    return loc
+
+
+def publish_changelog_inserts(spark: SparkSession, tables: str, output: str) -> str:
+    """Publish the changelog inserts as compact UTF-8 JSON lines (no key), in arrival order."""
+    rows = changelog_inserts(spark, tables).orderBy("at_seq", "seq", "pos")
+    topics.write_json_lines(rows, output)
+    return output

@@ -20,6 +20,10 @@ _PREFIX = {
     "click_us_reports": "us_clicks.sql",
     "click_counts_by_country": "us_clicks.sql",
     "click_file_stats": "us_clicks.sql",
+    "click_top_site": "us_clicks.sql",
+    "click_bottom_site": "us_clicks.sql",
+    "click_distinct_users": "us_clicks.sql",
+    "click_avg_time": "us_clicks.sql",
 }
 
 

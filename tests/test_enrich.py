@@ -162,3 +162,13 @@ def test_enrichment_job_writes_outputs(spark, tmp_path):
     catalog.run_product_enrichment(spark, f"{folder}/node_messages.parquet",
                                    f"{folder}/product_messages.parquet", out)
     assert spark.read.text(loc["messages"]).count() == 6
+
+
+def test_published_tables(spark, tmp_path):
+    folder = write_topics(spark, str(tmp_path / "in"), SAMPLE_NODES, SAMPLE_PRODUCTS)
+    loc = catalog.run_latest_tables(spark, folder, str(tmp_path / "out"))
+    assert spark.read.parquet(loc["node_latest"]).count() == 6
+    assert spark.read.parquet(loc["product_latest"]).count() == 3
+    out = catalog.publish_changelog_inserts(spark, folder, str(tmp_path / "published"))
+    lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert len(lines) == 6 and all("parents" in m for m in lines)

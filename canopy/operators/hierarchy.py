@@ -14,7 +14,7 @@ A node settles as
     (``blocking_id`` is that id);
   * ``cycle``: following parents enters a cycle (``blocking_id`` is the cycle's
     smallest id).  A node finds itself in its ancestor's segment exactly when
-    it lies on a cycle; ``members`` then lists that cycle.  Nodes leading
+    it lies on a cycle; the cycle's smallest member lists it in ``members``.  Nodes leading
     into a cycle take over the status of the cycle member they reach.
 
 The nested chain of a resolved node is its document with ``"parent"`` set to
@@ -68,6 +68,7 @@ _ROUND_EXPRS = [
              WHEN t_status = '{ACTIVE}' AND pos > 0 THEN array_min(slice(t_seg, CAST(pos + 1 AS INT), CAST(size(t_seg) - pos AS INT)) || seg)
              WHEN t_status IN ('{MISSING}', '{CYCLE}') THEN t_blocking END AS blocking_id""",
     f"""CASE WHEN t_status = '{ACTIVE}' AND pos > 0
+                  AND id = array_min(slice(t_seg, CAST(pos + 1 AS INT), CAST(size(t_seg) - pos AS INT)) || seg)
              THEN slice(t_seg, CAST(pos + 1 AS INT), CAST(size(t_seg) - pos AS INT)) || seg END AS members""",
 ]
 
@@ -161,12 +162,15 @@ def pending(state: DataFrame) -> DataFrame:
 
 
 def cycles(state: DataFrame) -> DataFrame:
-    """One row per cycle: cycle_id (smallest member), size, members (sorted)."""
-    members = state.where(F.col("members").isNotNull()).select(
-        F.col("blocking_id").alias("cycle_id"), F.array_sort("members").alias("members")
-    )
-    return members.groupBy("cycle_id").agg(F.first("members").alias("members")).select(
-        "cycle_id", F.size("members").cast("int").alias("size"), "members"
+    """One row per cycle: cycle_id (smallest member), size, members (sorted).
+
+    Only a cycle's smallest member keeps the member list, so a cycle is one
+    row and no grouping is needed.
+    """
+    return state.where(F.col("members").isNotNull()).select(
+        F.col("blocking_id").alias("cycle_id"),
+        F.size("members").cast("int").alias("size"),
+        F.array_sort("members").alias("members"),
     )
 
 

@@ -6,7 +6,9 @@ Resolution uses pointer jumping: every unsettled node keeps a path segment
 round, joins the state row of ``anc`` to take over its segment and its own
 pending ancestor.  Segment lengths double each round, so a chain of depth D
 settles in about log2(D) rounds, each a single equi-join.  Every round is
-checkpointed, so plans stay small and a lost executor costs one round.
+written once as Parquet under the checkpoint folder (split into settled and
+still-active rows), so plans stay small, a lost executor costs one round, and
+the loop test is a folder listing.  Settled rows are never rewritten.
 
 A node settles as
   * ``resolved``: its ancestor reached a root; ``path`` runs root -> node;
@@ -14,8 +16,8 @@ A node settles as
     (``blocking_id`` is that id);
   * ``cycle``: following parents enters a cycle (``blocking_id`` is the cycle's
     smallest id).  A node finds itself in its ancestor's segment exactly when
-    it lies on a cycle; the cycle's smallest member lists it in ``members``.  Nodes leading
-    into a cycle take over the status of the cycle member they reach.
+    it lies on a cycle; the cycle's smallest member lists it in ``members``.
+    Nodes leading into a cycle take over the status of the member they reach.
 
 The nested chain of a resolved node is its document with ``"parent"`` set to
 its parent's chain; a root's chain is its document unchanged.  It is

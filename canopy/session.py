@@ -55,7 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame, label: str = "round", partition_by: str | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Iterative operators call this once per round so that plans stay small, a
@@ -65,10 +65,7 @@ def cut_lineage(df: DataFrame, label: str = "round", partition_by: str | None =
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

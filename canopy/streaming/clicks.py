@@ -46,24 +46,36 @@ def start_side_outputs(lines: DataFrame, output: str, checkpoint: str, available
 
 
 def window_aggregate(lines: DataFrame, watermark: str | None = None, with_stats: bool = False) -> DataFrame:
-    """Streaming counts (and optionally users and time sums) per US window and website."""
+    """Streaming counts per US window and website.
+
+    With ``with_stats`` the state is kept per window, website *and user*
+    (clicks and summed time spent), so distinct users are counted exactly
+    without gathering a user set per window: every state row is bounded,
+    and the report sums these rows when read (:func:`window_stats`).
+    """
     if watermark:
         lines = lines.withWatermark("ts", watermark)
     us = C.for_country(C.parsed(C.classify(lines)))
     w = F.window("ts", C.WINDOW)
+    keys = [w.alias("w"), "website"] + (["user_id"] if with_stats else [])
     aggs = [F.count(F.lit(1)).alias("clicks")]
     if with_stats:
-        aggs += [
-            F.size(F.collect_set("user_id")).cast("bigint").alias("users"),
-            F.sum("time_spent").alias("_time"),
-        ]
-    out = us.groupBy(w.alias("w"), "website").agg(*aggs)
-    cols = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "website", "clicks"]
-    if with_stats:
-        cols += ["users", (F.col("_time") / F.col("clicks")).alias("avg_time_spent")]
+        aggs.append(F.sum("time_spent").alias("time_spent"))
+    out = us.groupBy(*keys).agg(*aggs)
+    cols = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "website"]
+    cols += ["user_id", "clicks", "time_spent"] if with_stats else ["clicks"]
     return out.select(*cols)
 
 
+def window_stats(per_user: DataFrame) -> DataFrame:
+    """Per window and website: clicks, distinct users and mean time, from per-user rows."""
+    return per_user.groupBy(*WINDOW_KEYS).agg(
+        F.sum("clicks").alias("clicks"),
+        F.count(F.lit(1)).alias("users"),
+        (F.sum("time_spent") / F.sum("clicks")).alias("avg_time_spent"),
+    )
+
+
 def start_window_counts(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
     watermark: str | None = None, with_stats: bool = False,
@@ -78,10 +90,10 @@ def start_window_counts(
     return _start(agg, sink, f"{checkpoint.rstrip('/')}/windows", "update", available_now, "click-windows")
 
 
-def current_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The current window table: latest stored row per window and website."""
+def current_windows(spark: SparkSession, output: str, keys: list[str] | None = None) -> DataFrame:
+    """The current window table: latest stored row per window and website (and ``keys``)."""
     table = f"{output.rstrip('/')}/windows"
-    return batches.current(batches.read_batches(spark, table), WINDOW_KEYS)
+    return batches.current(batches.read_batches(spark, table), WINDOW_KEYS + (keys or []))
 
 
 def run_click_report_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -97,7 +109,7 @@ def run_us_reports_stream(spark: SparkSession, lines: DataFrame, output: str, ch
     session.prepare(spark)
     q = start_window_counts(lines, output, checkpoint, with_stats=True)
     q.awaitTermination()
-    stats = current_windows(spark, output).select(*WINDOW_KEYS, "clicks", "users", "avg_time_spent")
+    stats = window_stats(current_windows(spark, output, ["user_id"]))
     combined = C.mark_extremes(stats)
     out = output.rstrip("/")
     combined.write.mode("overwrite").parquet(f"{out}/reports/all")

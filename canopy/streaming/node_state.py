@@ -43,23 +43,30 @@ def _keep_latest(lifetime_ms: int):
                 "ts": pd.Timestamp(ts_ms, unit="ms"), "parent_id": parent_id, "doc": doc,
             }])
             return
-        pdf = pd.concat(list(rows), ignore_index=True)
-        newest = pdf.loc[pdf["seq"].idxmax()]
+        # Stream through the id's Arrow chunks: pass each one through and keep
+        # only the newest row, so a hot id never sits in memory all at once.
+        newest = None
+        for pdf in rows:
+            if pdf.empty:
+                continue
+            yield pdf.assign(event="message")[["event", "id", "seq", "ts", "parent_id", "doc"]]
+            top = pdf.loc[pdf["seq"].idxmax()]
+            if newest is None or top["seq"] > newest["seq"]:
+                newest = top
+        if newest is None:
+            return
         if not state.exists or state.get[0] < newest["seq"]:
             state.update((int(newest["seq"]), _ms(newest["ts"]), newest["parent_id"], newest["doc"]))
         seq, ts_ms, parent_id, doc = state.get
-        out = pdf.assign(event="message")[["event", "id", "seq", "ts", "parent_id", "doc"]]
         deadline = ts_ms + lifetime_ms
         if deadline <= state.getCurrentWatermarkMs():
             state.remove()
-            expired = pd.DataFrame([{
+            yield pd.DataFrame([{
                 "event": "expired", "id": node_id, "seq": seq,
                 "ts": pd.Timestamp(ts_ms, unit="ms"), "parent_id": parent_id, "doc": doc,
             }])
-            out = pd.concat([out, expired], ignore_index=True)
         else:
             state.setTimeoutTimestamp(deadline)
-        yield out
 
     return step
 

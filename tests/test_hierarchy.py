@@ -124,3 +124,15 @@ def test_as_of_rebuild(spark, small):
     assert got == {i: m["path"] for i, m in model.items()}
     full = {r.id: r.path for r in catalog.hierarchy_as_of(spark, small, max_seq=seqs[-1]).collect()}
     assert full == {r.id: r.path for r in catalog.hierarchy_resolve(spark, small).collect()}
+
+
+def test_parameters_on_sample(spark, sample):
+    # Default as-of position: the midpoint of the node topic's arrival positions (seq 1..6 -> 3).
+    got = {r.id for r in catalog.hierarchy_as_of(spark, sample).collect()}
+    assert got == {"n1", "root", "n2"}
+    under = {r.product_id for r in catalog.products_under_node(spark, sample, node_id="root").collect()}
+    assert under == {"foo", "bar", "boo"}
+    only = {r.product_id for r in catalog.products_under_node(spark, sample, node_id="n1").collect()}
+    assert only == {"boo"}
+    assert {r.id for r in catalog.node_latest_ttl(spark, sample).collect()} == {
+        "n1", "root", "n2", "root2", "n3", "root3"}

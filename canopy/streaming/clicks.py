@@ -136,10 +136,11 @@ def run_late_window_counts(
     are filtered with the same watermark that closes windows (Spark's
     multi-operator mode would filter with the previous batch's watermark).
     Returns the current window counts and the number of rows the watermark
-    dropped.
+    dropped; the count is also written to ``output/dropped``.
     """
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     q = start_window_counts(lines, output, checkpoint, watermark=lateness)
     q.awaitTermination()
     dropped = sum(
@@ -147,4 +148,7 @@ def run_late_window_counts(
         for p in q.recentProgress
         for op in (json.loads(p.json).get("stateOperators") or [])
     )
+    spark.createDataFrame([(dropped,)], "dropped_late_clicks BIGINT").write.mode("overwrite").parquet(
+        f"{output.rstrip('/')}/dropped"
+    )
     return current_windows(spark, output).select(*WINDOW_KEYS, "clicks"), dropped

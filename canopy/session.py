@@ -13,13 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job expects: UTC for window boundaries and day
-#: stamps, duplicate JSON keys resolved as "last one wins", and adaptive
-#: execution so joins and aggregates re-plan on runtime sizes and skew.
+#: stamps, duplicate JSON keys resolved as "last one wins", adaptive
+#: execution so joins and aggregates re-plan on runtime sizes and skew, and
+#: Arrow batches bounded by size, since a row may hold a very long text.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
 }
 
 

@@ -8,8 +8,7 @@ what is usual elsewhere.
 
 A document is kept if it passes the rules itself and its host isn't rejected.
 Null and empty texts have no words and fail; documents without a host (null)
-are judged together as one host; an empty table gives an empty result; other
-columns pass through :func:`judge` unchanged.
+are judged together as one host; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -94,9 +93,9 @@ def measure(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     return docs.select(*keys, F.col(text).alias("_text")).mapInArrow(run, schema)
 
 
-def fails_base(words: str = "n_words", repeated: str = "n_repeat_words"):
+def fails_base():
     """Too few words, or too many of them in repeated windows."""
-    return (F.col(words) < LEAST_WORDS) | (100 * F.col(repeated) > int(100 * MOST_REPEATED) * F.col(words))
+    return (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
 def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
@@ -129,11 +128,15 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def judge_measured(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Add ``base_failed``, ``fails``, ``host_fail_rate`` and ``kept`` to measured documents."""
-    judged = measured.withColumn("base_failed", fails_base()).withColumn(
+def _with_failures(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("base_failed", fails_base()).withColumn(
         "fails", F.col("base_failed") | (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words"))
     )
+
+
+def judge_measured(measured: DataFrame, host: str = "source") -> DataFrame:
+    """Add ``base_failed``, ``fails``, ``host_fail_rate`` and ``kept`` to measured documents."""
+    judged = _with_failures(measured)
     verdicts = host_verdicts(judged, host).select("host", "host_fail_rate", "host_rejected")
     return (
         judged.join(verdicts, judged[host].eqNullSafe(verdicts["host"]), "left")
@@ -142,6 +145,26 @@ def judge_measured(measured: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
+def passing(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass the rules themselves and whose host isn't rejected, with all columns.
+
+    Texts are measured twice, for the hosts' rates and for the choice, which
+    is cheaper than sending whole texts through a join.
+    """
+    rates = cut_lineage(_with_failures(measure(docs, [host], text)).select(host, "fails"), "failures")
+    rejected = host_verdicts(rates, host).where("host_rejected").select("host")
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            found = _measure(Texts(part[text]))
+            n, repeated, symbols = (found[m] for m in ("n_words", "n_repeat_words", "n_symbols"))
+            good = (n >= LEAST_WORDS) & (repeated <= MOST_REPEATED * n) & (symbols <= MOST_SYMBOLS * n)
+            yield part.select(names).filter(pa.array(good))
+
+    return docs.join(rejected, docs[host].eqNullSafe(rejected["host"]), "left_anti").mapInArrow(run, docs.schema)
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document in the ``documents`` table of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -71,6 +71,7 @@ def write_archive(
         store, base = _store(folder)
         out, temporary, name, count, size = None, "", "", 0, 0
         done: list[tuple[str, int, int]] = []
+        earlier: tuple[int | None, int | None] = (None, None)  # a revisit's key, and the record it refers to
 
         def close() -> None:
             out.close()
@@ -78,8 +79,12 @@ def write_archive(
             done.append((name, count, size))
 
         for x in batches:
-            for row in zip(*(x[c] for c in ("id", "url", "payload", "refers_to")), strict=True):
-                at, target, data, refers_to = (v.as_py() for v in row)
+            for row in zip(*(x[c] for c in ("id", "refers_to", "url", "payload")), strict=True):
+                at, first, target, data = (v.as_py() for v in row)
+                if first is not None:
+                    earlier = (at, first)
+                    continue
+                refers_to = earlier[1] if earlier[0] == at else None
                 if out is None:
                     name = f"records-{at:020d}.warc.gz"
                     temporary, count, size = f".{name}.{uuid.uuid4().hex}", 0, 0
@@ -103,12 +108,14 @@ def write_archive(
         F.sha1(F.coalesce(F.col(payload), F.lit("")).cast("binary")).alias("digest"),
         F.coalesce(F.octet_length(payload), F.lit(0)).alias("size"),
     )
-    # Only keys and digests are grouped and joined; payloads move once for that join and once to be sorted.
+    # Only keys and digests are grouped and joined.  What a revisit refers to is sorted in as a row
+    # of its own, just before the page, so that payloads move only once.
     small = rows.where(F.col("size") >= least_revisit).select("id", "digest")
     first = small.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = small.join(first, "digest").where("id <> refers_to").select("id", "refers_to")
-    joined = rows.select("id", "url", "payload").join(again, "id", "left")
-    manifest = joined.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, "file string, records bigint, bytes bigint")
+    both = rows.selectExpr("id", "CAST(NULL AS BIGINT) AS refers_to", "url", "payload").unionByName(again, allowMissingColumns=True)
+    order = [F.col("id"), F.col("refers_to").asc_nulls_last()]
+    manifest = both.repartitionByRange("id").sortWithinPartitions(*order).mapInArrow(run, "file string, records bigint, bytes bigint")
     manifest.write.mode("errorifexists").parquet(f"{folder}/manifest")
 
 

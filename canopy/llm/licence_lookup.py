@@ -13,48 +13,57 @@ empty result.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm.licence_texts import KNOWN
 from canopy.session import prepare
 
-COPYRIGHT = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|all rights reserved)[^\n]*$"
+COPYRIGHT = r"^[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©).*(?:\d{4}|\(c\)|©|all rights reserved)"
 
-#: Spellings, as patterns on lower-case text, and the one that stands for all.
-SPELLINGS = [
-    (r"\blicence", "license"), (r"\bsub[ -]license", "sublicense"), (r"\bnon[ -]?infring", "noninfring"), (r"&", " and "),
-    (r"\borganis", "organiz"), (r"\bauthoris", "authoriz"), (r"\bper cent\b", "percent"), (r"\bcopyright (?:owner|holder)", "copyright holder"),
-    (r"\bv(?:ersion|er\.|\.)? ?(?=\d)", "version "), (r"\bhttps?://", ""),
-]
+#: Spellings in lower-case texts without spaces and signs, and the one that stands for all.
+SPELLINGS = [("licence", "license"), ("organis", "organiz"), ("authoris", "authoriz"),
+             ("copyrightowner", "copyrightholder"), ("version", "v")]
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text."""
-    out = F.lower(F.regexp_replace(text, COPYRIGHT, ""))
-    for pattern, word in SPELLINGS:
-        out = F.regexp_replace(out, pattern, word)
-    return F.regexp_replace(out, r"[^\p{L}\p{N}]+", "")
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of each line that isn't a copyright line."""
+
+    def form(line: Column) -> Column:
+        out = F.regexp_replace(F.replace(line, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}]+", "")
+        for old, new in SPELLINGS:
+            out = F.replace(out, F.lit(old), F.lit(new))
+        return out
+
+    def owned(line: Column) -> Column:
+        marked = line.contains("copyright") | line.contains("(c)") | line.contains("©")
+        return F.when(marked, line.rlike(COPYRIGHT)).otherwise(False)
+
+    return F.transform(F.filter(F.split(F.lower(text), "\n"), lambda line: ~owned(line)), form)
+
+
+def _digest(form: Column) -> Column:
+    return F.when(form != "", F.sha2(form, 256))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The licences that come with the library, as ``licence`` and ``text``."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    names, texts = zip(*KNOWN, strict=True)
+    return spark.createDataFrame(pa.table({"licence": names, "text": texts}))
 
 
 def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``licence``, and ``whole``: whether the whole text is the licence, or else ``n_lines`` of it are."""
-    digests = known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(
-        F.col("digest") != F.sha2(F.lit(""), 256)
-    ).distinct()
+    whole = _digest(F.array_join(canonical_lines(F.col("text")), ""))
+    digests = known.select("licence", whole.alias("digest")).where("digest IS NOT NULL").distinct()
     prepare(docs.sparkSession)
-    # A text of several lines is one more candidate beside its lines.
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
-    parts = docs.select(F.col(key).alias("id"), F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col(text).alias("part"))),
-        F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part"))),
-    )).alias("found")).select("id", "found.*")
-    matched = parts.withColumn("digest", F.sha2(canonical(F.col("part")), 256)).drop("part").join(digests, "digest")
+    # The lines are bound to a name in a one-element array, so that they are made only once.
+    found = F.transform(F.array(canonical_lines(F.col(text))), lambda lines: F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), _digest(F.array_join(lines, "")).alias("digest"))),
+        F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), _digest(line).alias("digest"))),
+    ))
+    matched = docs.select(F.col(key).alias("id"), F.explode(F.flatten(found)).alias("f")).select("id", "f.*").join(digests, "digest")
     return matched.groupBy(F.col("id").alias(key), "licence").agg(
         F.max("whole").alias("whole"), F.sum((~F.col("whole")).cast("long")).alias("n_lines")
     )

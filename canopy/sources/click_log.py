@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.sources.topics import spread
 
 #: Schema of a stored click-line table.
 CLICK_LINE_SCHEMA = "file STRING, line_no INT, ts TIMESTAMP, value STRING"
@@ -18,8 +17,8 @@ CLICK_TABLE = "click_lines"
 
 
 def read_click_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored click lines (Parquet), spread over all cores when small."""
-    return spread(spark.read.schema(CLICK_LINE_SCHEMA).parquet(path))
+    """Read stored click lines (Parquet) over all cores when small."""
+    return spark.read.schema(CLICK_LINE_SCHEMA).parquet(path)
 
 
 def read_click_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

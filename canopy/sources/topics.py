@@ -8,7 +8,7 @@ topic is read from Kafka with the same envelope.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Envelope of every topic message.
@@ -23,22 +23,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when it has fewer splits than cores.
-
-    Decoding is CPU-bound; a small table stored as one row group would
-    otherwise be parsed by a single task.  Large inputs already have many
-    splits and are returned untouched, so they are never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored topic (Parquet) with its envelope schema."""
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def read_topic_stream(
@@ -51,14 +38,24 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
+def broker_position(timestamp: Column, partition: Column, offset: Column) -> Column:
+    """One order over all records of a broker: by time, then partition, then offset.
+
+    Kafka orders records only within a partition.  The three numbers stand
+    side by side in a DECIMAL(38, 0), with room for every offset, so no two
+    records of a topic share a position.
+    """
+    parts = [(F.unix_millis(timestamp), 13), (partition, 6), (offset, 19)]
+    return F.concat(*(F.lpad(part.cast("string"), width, "0") for part, width in parts)).cast("decimal(38, 0)")
+
+
 def read_kafka_topic(
     spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True
 ) -> DataFrame:
     """Read a Kafka topic into the envelope schema.
 
-    Kafka orders records only within a partition, so ``seq`` is built from
-    the broker timestamp, then the partition and offset.  Needs the Kafka
-    connector on the classpath.
+    ``seq`` is the :func:`broker_position`, wider than that of stored topics.
+    Needs the Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
     raw = (
@@ -68,11 +65,7 @@ def read_kafka_topic(
         .option("startingOffsets", "earliest")
         .load()
     )
-    seq = (
-        F.unix_micros(F.col("timestamp")) * F.lit(1 << 20)
-        + F.col("partition") * F.lit(1 << 14)
-        + (F.col("offset") % F.lit(1 << 14))
-    )
+    seq = broker_position(F.col("timestamp"), F.col("partition"), F.col("offset"))
     return raw.select(seq.alias("seq"), F.col("timestamp").alias("ts"), F.col("value"))
 
 

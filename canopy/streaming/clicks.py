@@ -10,9 +10,7 @@ source with its own checkpoint.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,7 +43,7 @@ def start_side_outputs(lines: DataFrame, output: str, checkpoint: str, available
     return _start(lines, sink, f"{checkpoint.rstrip('/')}/side", "append", available_now, "click-side-outputs")
 
 
-def window_aggregate(lines: DataFrame, watermark: str | None = None, with_stats: bool = False) -> DataFrame:
+def window_aggregate(lines: DataFrame, with_stats: bool = False) -> DataFrame:
     """Streaming counts per US window and website.
 
     With ``with_stats`` the state is kept per window, website *and user*
@@ -53,8 +51,6 @@ def window_aggregate(lines: DataFrame, watermark: str | None = None, with_stats:
     without gathering a user set per window: every state row is bounded,
     and the report sums these rows when read (:func:`window_stats`).
     """
-    if watermark:
-        lines = lines.withWatermark("ts", watermark)
     us = C.for_country(C.parsed(C.classify(lines)))
     w = F.window("ts", C.WINDOW)
     keys = [w.alias("w"), "website"] + (["user_id"] if with_stats else [])
@@ -78,7 +74,7 @@ def window_stats(per_user: DataFrame) -> DataFrame:
 
 def start_window_counts(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-    watermark: str | None = None, with_stats: bool = False,
+    with_stats: bool = False,
 ) -> StreamingQuery:
     """Keep window counts current: each micro-batch stores the windows it updated."""
     table = f"{output.rstrip('/')}/windows"
@@ -86,7 +82,7 @@ def start_window_counts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(batch, table, batch_id)
 
-    agg = window_aggregate(lines, watermark, with_stats)
+    agg = window_aggregate(lines, with_stats)
     return _start(agg, sink, f"{checkpoint.rstrip('/')}/windows", "update", available_now, "click-windows")
 
 
@@ -126,29 +122,60 @@ def run_us_reports_stream(spark: SparkSession, lines: DataFrame, output: str, ch
     return saved
 
 
+def start_late_window_counts(
+    lines: DataFrame, output: str, checkpoint: str, lateness: str = "10 minutes", available_now: bool = True
+) -> StreamingQuery:
+    """Count US clicks per window and website, without those that come too late.
+
+    Before a micro-batch the watermark is the largest ``ts`` of all earlier
+    lines, good or bad, minus ``lateness``.  A click counts if its window
+    ends after that.  Each micro-batch writes its own part of two tables, from
+    its lines and the parts of the micro-batch before it, so a replay
+    replaces them: ``marks`` (largest ``ts`` so far, clicks dropped) and
+    ``windows`` (counts so far of the windows that were open).  A window is
+    marked ``closed`` once, when the watermark has passed it, and then leaves
+    the state.
+    """
+    out = output.rstrip("/")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = 0
+        if batch_id:
+            newest = spark.read.parquet(batches.batch_path(f"{out}/marks", batch_id - 1)).first()["newest"]
+        batch = batch.persist()
+
+        def watermark(micros: int) -> Column:
+            return F.timestamp_micros(F.lit(micros)) - F.expr(f"INTERVAL {lateness}")
+
+        window = F.window("ts", C.WINDOW)
+        us = C.for_country(C.parsed(C.classify(batch))).select(
+            window["start"].alias("window_start"), window["end"].alias("window_end"), "website"
+        )
+        counts = us.groupBy(*WINDOW_KEYS).agg(F.count("*").alias("clicks")).withColumn("late", F.col("window_end") <= watermark(newest))
+        late = counts.where("late").agg(F.coalesce(F.sum("clicks"), F.lit(0)).alias("dropped_late_clicks"))
+        seen = F.coalesce(F.unix_micros(F.max("ts")), F.lit(0))
+        marks = batch.agg(F.greatest(seen, F.lit(newest)).cast("bigint").alias("newest")).crossJoin(late)  # one row each
+        batches.write_batch(marks, f"{out}/marks", batch_id)
+        newest = spark.read.parquet(batches.batch_path(f"{out}/marks", batch_id)).first()["newest"]
+        open_ = counts.where("NOT late").drop("late")
+        if batch_id:
+            before = spark.read.parquet(batches.batch_path(f"{out}/windows", batch_id - 1))
+            open_ = open_.unionByName(before.where("NOT closed").drop("closed"))
+        total = open_.groupBy(*WINDOW_KEYS).agg(F.sum("clicks").alias("clicks"))
+        batches.write_batch(total.withColumn("closed", F.col("window_end") <= watermark(newest)), f"{out}/windows", batch_id)
+        batch.unpersist()
+
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/late-windows", "append", available_now, "click-late-windows")
+
+
 def run_late_window_counts(
     spark: SparkSession, lines: DataFrame, output: str, checkpoint: str, lateness: str = "10 minutes"
 ) -> tuple[DataFrame, int]:
-    """Window counts that drop clicks whose window closed ``lateness`` before they arrived.
-
-    The watermark follows the largest ``ts`` of all lines seen in earlier
-    micro-batches.  The query has a single stateful operator, so late rows
-    are filtered with the same watermark that closes windows (Spark's
-    multi-operator mode would filter with the previous batch's watermark).
-    Returns the current window counts and the number of rows the watermark
-    dropped; the count is also written to ``output/dropped``.
-    """
+    """Process every available click file; return all window counts, open windows included, and the clicks dropped so far."""
     session.prepare(spark)
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
-    q = start_window_counts(lines, output, checkpoint, watermark=lateness)
-    q.awaitTermination()
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in q.recentProgress
-        for op in (json.loads(p.json).get("stateOperators") or [])
-    )
-    spark.createDataFrame([(dropped,)], "dropped_late_clicks BIGINT").write.mode("overwrite").parquet(
-        f"{output.rstrip('/')}/dropped"
-    )
-    return current_windows(spark, output).select(*WINDOW_KEYS, "clicks"), dropped
+    start_late_window_counts(lines, output, checkpoint, lateness).awaitTermination()
+    out = output.rstrip("/")
+    marks = batches.read_batches(spark, f"{out}/marks").agg(F.sum("dropped_late_clicks").alias("n"), F.max("batch_id").alias("last")).first()
+    windows = batches.read_batches(spark, f"{out}/windows").where(F.col("closed") | (F.col("batch_id") == F.lit(marks["last"])))
+    return windows.select(*WINDOW_KEYS, "clicks"), int(marks["n"] or 0)

@@ -1,107 +1,62 @@
-"""Streaming keyed state: the latest node per id, with a lifetime reset on every write.
+"""Streaming keyed state: the latest node per id, with a lifetime that each write resets.
 
-Each valid node message replaces the state of its id and passes through
-unchanged.  The state expires ``lifetime`` after its last write, measured on
-message time: an event-time timeout is set to ``ts + lifetime`` on every
-write and fires once the watermark passes it, emitting an ``expired`` event
-and dropping the state.  Keys are spread over tasks by Spark's hash
-partitioning; each group call sees one id's rows of one micro-batch only.
+Every micro-batch passes its valid node messages through unchanged and stores
+the latest one of each id, both by built-in aggregates under the batch's own
+id, so a replay replaces them and no message is lost for coming out of order.
+An id is alive while its latest message is younger than the lifetime, measured
+against the largest ``ts`` of all messages, valid or not.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canopy import session
 from canopy.operators import messages
+from canopy.operators.latest import latest_per_key
 from canopy.streaming import batches
 
-EVENT_SCHEMA = "event STRING, id STRING, seq BIGINT, ts TIMESTAMP, parent_id STRING, doc STRING"
-STATE_SCHEMA = "seq BIGINT, ts_ms BIGINT, parent_id STRING, doc STRING"
-EVENTS = "events"
-
-
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
+COLUMNS = ["id", "seq", "ts", "parent_id", "doc"]
 
-def _keep_latest(lifetime_ms: int):
-    def step(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (node_id,) = key
-        if state.hasTimedOut:
-            seq, ts_ms, parent_id, doc = state.get
-            state.remove()
-            yield pd.DataFrame([{
-                "event": "expired", "id": node_id, "seq": seq,
-                "ts": pd.Timestamp(ts_ms, unit="ms"), "parent_id": parent_id, "doc": doc,
-            }])
-            return
-        # Stream through the id's Arrow chunks: pass each one through and keep
-        # only the newest row, so a hot id never sits in memory all at once.
-        newest = None
-        for pdf in rows:
-            if pdf.empty:
-                continue
-            yield pdf.assign(event="message")[["event", "id", "seq", "ts", "parent_id", "doc"]]
-            top = pdf.loc[pdf["seq"].idxmax()]
-            if newest is None or top["seq"] > newest["seq"]:
-                newest = top
-        if newest is None:
-            return
-        if not state.exists or state.get[0] < newest["seq"]:
-            state.update((int(newest["seq"]), _ms(newest["ts"]), newest["parent_id"], newest["doc"]))
-        seq, ts_ms, parent_id, doc = state.get
-        deadline = ts_ms + lifetime_ms
-        if deadline <= state.getCurrentWatermarkMs():
-            state.remove()
-            yield pd.DataFrame([{
-                "event": "expired", "id": node_id, "seq": seq,
-                "ts": pd.Timestamp(ts_ms, unit="ms"), "parent_id": parent_id, "doc": doc,
-            }])
-        else:
-            state.setTimeoutTimestamp(deadline)
 
-    return step
+def _latest(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    stored = batches.read_batches(spark, f"{out}/latest", before=None if upto is None else upto + 1)
+    return latest_per_key(stored.select(*COLUMNS), "id")
 
 
-def node_state_events(topic: DataFrame, lifetime: _dt.timedelta = _dt.timedelta(hours=24),
-                      delay: str = "1 second") -> DataFrame:
-    """Stream of pass-through ``message`` events and ``expired`` events per node id."""
-    nodes = messages.node_rows(messages.classify_nodes(topic))
-    lifetime_ms = int(lifetime.total_seconds() * 1000)
-    return nodes.withWatermark("ts", delay).groupBy("id").applyInPandasWithState(
-        _keep_latest(lifetime_ms), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def start_node_state(topic: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run :func:`node_state_events` and store each micro-batch's events."""
-    table = f"{output.rstrip('/')}/{EVENTS}"
+def start_node_state(
+    topic: DataFrame, output: str, checkpoint: str, lifetime: str = "24 hours", available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``messages``, ``latest``, ``newest`` and ``expired`` tables of each micro-batch in ``output``."""
+    out = output.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch, table, batch_id)
-
-    writer = node_state_events(topic).writeStream.outputMode("append").option(
-        "checkpointLocation", checkpoint).foreachBatch(sink)
+        spark = batch.sparkSession
+        batches.write_batch(batch.agg(F.max("ts").alias("newest")), f"{out}/newest", batch_id)
+        batches.write_batch(messages.node_rows(messages.classify_nodes(batch)).select(*COLUMNS), f"{out}/messages", batch_id)
+        passed = spark.read.parquet(batches.batch_path(f"{out}/messages", batch_id))
+        batches.write_batch(latest_per_key(passed, "id"), f"{out}/latest", batch_id)
+        newest = batches.read_batches(spark, f"{out}/newest", "newest TIMESTAMP", before=batch_id + 1)
+        start = F.lit("0001-01-01").cast("timestamp")
+        earlier = F.coalesce(newest.where(F.col("batch_id") < batch_id).agg(F.max("newest")).scalar(), start)
+        life = F.expr(f"INTERVAL {lifetime}")
+        gone = _latest(spark, out, batch_id).where(
+            (F.col("ts") <= newest.agg(F.max("newest")).scalar() - life) & (F.col("ts") + life > earlier)
+        )
+        batches.write_batch(gone, f"{out}/expired", batch_id)
+
+    writer = topic.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.queryName("node-state").start()
 
 
 def alive_nodes(spark: SparkSession, output: str, lifetime: str = "24 hours") -> DataFrame:
-    """Ids whose latest passed-through message is younger than ``lifetime`` at the newest message."""
-    events = batches.read_batches(spark, f"{output.rstrip('/')}/{EVENTS}").where("event = 'message'")
-    newest = events.agg(F.max("ts")).scalar()
-    latest = batches.current(events.drop("event", "batch_id").withColumn("_o", F.col("seq")), ["id"], "_o")
-    return latest.where(F.col("ts") > newest - F.expr(f"INTERVAL {lifetime}")).select(
-        "id", "seq", "ts", "parent_id", "doc"
-    )
+    """Ids whose latest message is younger than ``lifetime`` at the newest message."""
+    out = output.rstrip("/")
+    newest = batches.read_batches(spark, f"{out}/newest").agg(F.max("newest")).scalar()
+    return _latest(spark, out).where(F.col("ts") > newest - F.expr(f"INTERVAL {lifetime}")).select(*COLUMNS)
 
 
 def run_node_state(spark: SparkSession, topic: DataFrame, output: str, checkpoint: str) -> DataFrame:

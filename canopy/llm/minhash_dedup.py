@@ -14,8 +14,9 @@ Large groups stay cheap without losing links:
 
 * documents with equal sets are one vertex;
 * each band's bucket first links its members to the smallest one only;
-* members that this leaves outside the bucket's largest group are then
-  compared with the members of other groups, in blocks of bounded size.
+* a member that this leaves outside the bucket's largest group, though its
+  sketch is close to a member of another group, is then compared with all of
+  that largest group and its other strays, in blocks of bounded size.
 
 Null texts and texts without words have an empty set and link with nothing.
 A text with fewer words than a shingle is one shingle.  An empty table gives
@@ -134,16 +135,23 @@ def _plausible(pairs: DataFrame, vertices: DataFrame, similarity: float) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "sa", "sb").mapInArrow(run, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
-    """Pairs with 100 * intersection >= percent * union, on full sets."""
+def _shingles(docs: DataFrame, ids: DataFrame, words: int, key: str, text: str) -> DataFrame:
+    """``(id, shingles)`` of the documents in ``ids``, written once."""
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = _sets(Texts(part["text"], lower=True), words)
             yield pa.RecordBatch.from_arrays(
                 [part["id"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"]
             )
 
+    wanted = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
+    return cut_lineage(wanted.mapInArrow(run, "id bigint, shingles binary"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs with 100 * intersection >= percent * union, on full sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             linked = []
@@ -154,50 +162,101 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, key:
                 linked.append(100 * common >= percent * (len(both) - common))
             yield x.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.selectExpr("a AS id").union(pairs.selectExpr("b AS id")).distinct()
-    wanted = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
-    sets = cut_lineage(wanted.mapInArrow(shingles, "id bigint, shingles binary"), "shingles")
     both = pairs.join(sets.selectExpr("id AS a", "shingles AS sa"), "a").join(sets.selectExpr("id AS b", "shingles AS sb"), "b")
     return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _leftover_pairs(buckets: DataFrame, vertices: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Plausible pairs inside a bucket that lie in different groups and weren't compared through the smallest member."""
-    floor = _least_estimate(similarity)
-    labelled = cut_lineage(
-        buckets.join(groups, "id", "left").selectExpr("band", "bucket", "id", "coalesce(component, id) AS label"), "buckets"
+def _blocks(rows: DataFrame, sizes: DataFrame, group: list[str]) -> DataFrame:
+    """Deal the rows of each group into block pairs ``(i, j)``, so that each row outside meets every row of the group.
+
+    ``sizes`` has the numbers of blocks, ``out_blocks`` and ``all_blocks``, of the groups to compare.
+    """
+    dealt = rows.join(sizes, group)
+    outside = dealt.where("outside").withColumns(
+        {"i": F.expr("CAST(pmod(xxhash64(id), out_blocks) AS INT)"), "j": F.expr("explode(sequence(0, all_blocks - 1))")}
+    )
+    everyone = dealt.withColumns(
+        {"outside": F.lit(False), "j": F.expr("CAST(pmod(xxhash64(id), all_blocks) AS INT)"),
+         "i": F.expr("explode(sequence(0, out_blocks - 1))")}
     )
-    sizes = labelled.groupBy("band", "bucket", "label").agg(F.count("*").alias("n"), F.min("id").alias("hub"))
+    return outside.unionByName(everyone).drop("out_blocks", "all_blocks")
+
+
+def _strays(buckets: DataFrame, vertices: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Members of a bucket outside its largest group that may link with a member of another group.
+
+    Returned as ``(id, family)``, with the label of that largest group.
+    """
+    floor = _least_estimate(similarity)
+    labelled = cut_lineage(buckets.join(labels, "id"), "buckets")
     mixed = (
-        sizes.groupBy("band", "bucket")
-        .agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n"), F.min("hub").alias("hub"), F.count("*").alias("labels"))
+        labelled.groupBy("band", "bucket", "label").agg(F.count("*").alias("n"))
+        .groupBy("band", "bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("labels"))
         .where("labels > 1 AND n > 2")
-        .selectExpr("band", "bucket", "hub", "top.label AS main", f"CAST(ceil(n / {BLOCK}) AS INT) AS all_blocks",
+        .selectExpr("band", "bucket", "top.label AS family", f"CAST(ceil(n / {BLOCK}) AS INT) AS all_blocks",
                     f"CAST(ceil((n - top.n) / {BLOCK}) AS INT) AS out_blocks")
     )
-    members = labelled.join(mixed, ["band", "bucket"]).where("id <> hub")
-    outside = members.where("label <> main").selectExpr(
-        "band", "bucket", "id", "label", "true AS outside",
-        "CAST(pmod(xxhash64(id), out_blocks) AS INT) AS i", "explode(sequence(0, all_blocks - 1)) AS j",
+    sizes = mixed.select("band", "bucket", "all_blocks", "out_blocks")
+    rows = labelled.join(mixed.select("band", "bucket", "family"), ["band", "bucket"]).withColumn("outside", F.expr("label <> family"))
+    blocks = _blocks(rows, sizes, ["band", "bucket"]).join(vertices.select("id", "n_shingles", "sketch"), "id")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        out, every = group[group["outside"]], group[~group["outside"]]
+        registers, sizes, labels = _registers(every["sketch"]), every["n_shingles"].to_numpy(), every["label"].to_numpy()
+        near = [
+            bool(((labels != label) & (_estimate(registers, s, sizes, n) >= floor)).any())
+            for label, n, s in zip(out["label"], out["n_shingles"], _registers(out["sketch"]), strict=True)
+        ]
+        return out.loc[near, ["id", "family"]]
+
+    return blocks.groupBy("band", "bucket", "i", "j").applyInPandas(compare, "id bigint, family bigint").distinct()
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Sizes of the intersections of all sets of ``left`` with all of ``right``."""
+    sizes = [len(s) for s in left + right]
+    _, column, times = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    row, again = np.repeat(np.arange(len(sizes)), sizes), times[column] > 1
+    row, column = row[again], column[again]
+    column = np.unique(column, return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(left), len(right)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, (first, first + width))
+        has = np.zeros((len(sizes), width), dtype=np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        total += has[: len(left)] @ has[len(left) :].T
+    return total
+
+
+def _stray_links(strays: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links of each stray with its family's members and other strays, one for each group that it reaches."""
+    inside = labels.join(strays.select(F.col("family").alias("label")).distinct(), "label", "left_semi")
+    rows = inside.selectExpr("id", "label", "label AS family", "false AS outside").unionByName(
+        strays.join(labels, "id").selectExpr("id", "label", "family", "true AS outside")
     )
-    everyone = members.where("out_blocks > 0").selectExpr(
-        "band", "bucket", "id", "label", "false AS outside",
-        "explode(sequence(0, out_blocks - 1)) AS i", "CAST(pmod(xxhash64(id), all_blocks) AS INT) AS j",
+    rows = rows.join(sets, "id")
+    blocks = "CAST(ceil(greatest(count({0}) / {1}, sum({2}) / {3})) AS INT)"
+    length = "length(shingles) / 8"
+    sizes = rows.groupBy("family").agg(
+        F.expr(blocks.format("*", BLOCK, length, 2000 * BLOCK)).alias("all_blocks"),
+        F.expr(blocks.format("CASE WHEN outside THEN 1 END", BLOCK, f"CASE WHEN outside THEN {length} END", 2000 * BLOCK)).alias("out_blocks"),
     )
-    rows = outside.unionByName(everyone).join(vertices.select("id", "n_shingles", "sketch"), "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        out, all_ = group[group["outside"]], group[~group["outside"]]
-        registers, sizes, ids, labels = (
-            _registers(all_["sketch"]), all_["n_shingles"].to_numpy(), all_["id"].to_numpy(), all_["label"].to_numpy()
-        )
+        out, every = group[group["outside"]], group[~group["outside"]].sort_values("id")
         found = []
-        for i, label, n, s in zip(out["id"], out["label"], out["n_shingles"], _registers(out["sketch"]), strict=True):
-            near = (labels != label) & (_estimate(registers, s, sizes, n) >= floor)
-            found.append(np.stack((np.minimum(ids[near], i), np.maximum(ids[near], i)), axis=1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+        if len(out) and len(every):
+            left, right = ([np.frombuffer(x, dtype=np.uint64) for x in side["shingles"]] for side in (out, every))
+            common = _common(left, right)
+            union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - common
+            linked = (100 * common >= percent * union) & (out["label"].to_numpy()[:, None] != every["label"].to_numpy())
+            for i, row in zip(out["id"], linked, strict=True):
+                found += [(i, b) for b in every[row].drop_duplicates("label")["id"]]
+        return pd.DataFrame(np.array(found, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
 
-    return rows.groupBy("band", "bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    return _blocks(rows, sizes, ["family"]).groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -208,10 +267,11 @@ def near_duplicates(
     Documents are linked if their sets of ``words``-word shingles have
     ``100 * intersection >= percent * union``.  Returns ``key``,
     ``n_shingles``, ``component_id`` (the smallest key reachable over links)
-    and ``kept`` (whether that is the document itself).  Keys are distinct
-    and not null.
+    and ``kept`` (whether that is the document itself).  Keys are distinct;
+    rows without a key are left out.
     """
     similarity = percent / 100
+    docs = docs.where(F.col(key).isNotNull())
     sketched = cut_lineage(sketch(docs, words, key, text), "sketches")
     sets = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("vertex"))
     member = cut_lineage(
@@ -226,11 +286,15 @@ def near_duplicates(
     shared = cut_lineage(buckets.join(hubs, ["band", "bucket"]), "buckets")
     pairs = shared.where("id <> hub").selectExpr("hub AS a", "id AS b").distinct()
     near = cut_lineage(_plausible(pairs, vertices, similarity), "pairs")
-    links = cut_lineage(_confirmed(near, docs, words, percent, key, text), "links")
+    sets = _shingles(docs, shared.select("id").distinct(), words, key, text)
+    links = cut_lineage(_confirmed(near, sets, percent), "links")
     groups = connected_components(links)
-    rest = cut_lineage(_leftover_pairs(shared.drop("hub", "n"), vertices, groups, similarity), "pairs")
-    if not rest.isEmpty():
-        groups = connected_components(links.union(_confirmed(rest, docs, words, percent, key, text)))
+    labels = cut_lineage(
+        vertices.select("id").join(groups, "id", "left").selectExpr("id", "coalesce(component, id) AS label"), "labels"
+    )
+    strays = cut_lineage(_strays(shared.drop("hub", "n"), vertices, labels, similarity), "strays")
+    if not strays.isEmpty():
+        groups = connected_components(links.union(_stray_links(strays, sets, labels, percent)))
     named = member.join(groups.selectExpr("id AS vertex", "component"), "vertex", "left")
     return named.selectExpr(
         f"id AS `{key}`", "n_shingles", "coalesce(component, vertex) AS component_id", "coalesce(component, vertex) = id AS kept"

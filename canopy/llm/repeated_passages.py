@@ -105,13 +105,14 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
     return docs.mapInArrow(run, "hash bigint, id bigint, pos int")
 
 
-def _equal_neighbours(rows: DataFrame, with_first: bool) -> DataFrame:
-    """Sort ``(hash, id, pos)`` and return ``(id, pos, first_id)`` of the rows with an equal neighbour.
+def _equal_neighbours(rows: DataFrame, with_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Sort ``(hash, id, pos)`` and return the rows with an equal neighbour as ``(id, pos, first_id, open)``.
 
-    ``first_id`` belongs to the first row of that hash, which itself is
+    ``first_id`` belongs to the first row of the same hash, which itself is
     returned only if ``with_first``.  A run of equal hashes that reaches the
-    edge of a partition may go on in the next one; those are settled through
-    the first rows of such runs, two for each partition.
+    edge of a partition may go on in the next one.  For its rows ``open`` is
+    the hash, and the second result, ``(open, true_first)``, names the first
+    of all.  It has two rows for each partition at most.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,25 +124,28 @@ def _equal_neighbours(rows: DataFrame, with_first: bool) -> DataFrame:
         start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         size = np.diff(np.append(start, len(key)))
         first = np.repeat(start, size)
+        leads = first == np.arange(len(key))
         edge = (first == start[0]) | (first == start[-1])
-        wanted = np.repeat(size > 1, size) if with_first else first != np.arange(len(key))
-        out = np.flatnonzero(wanted | edge)
+        settled = np.repeat(size > 1, size) if with_first else ~leads
+        out = np.flatnonzero(settled | (edge & leads))
         yield from pa.table(
-            {"hash": key[out], "id": ids[out], "pos": pos[out], "first_id": ids[first[out]], "first_pos": pos[first[out]],
-             "edge": edge[out]}
+            {"id": ids[out], "pos": pos[out], "first_id": ids[first[out]], "open": pa.array(key[out], mask=~edge[out]),
+             "leads": (edge & leads)[out], "settled": settled[out]}
         ).to_batches(1 << 16)
 
     order = ["hash", "id", "pos"]
     near = cut_lineage(
         rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(run, "hash bigint, id bigint, pos int, first_id bigint, first_pos int, edge boolean"),
+        .mapInArrow(run, "id bigint, pos int, first_id bigint, open bigint, leads boolean, settled boolean"),
         "neighbours",
     )
-    runs = near.where("edge").groupBy("hash").agg(F.min(F.struct("first_id", "first_pos")).alias("first"), F.count("*").alias("n"))
-    edges = near.where("edge").select("hash", "id", "pos").join(runs.where("n > 1"), "hash")
+    leads = near.where("leads")
+    runs = leads.groupBy("open").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    late = leads.where("NOT settled").join(runs, "open")
     if not with_first:
-        edges = edges.where("id <> first.first_id OR pos <> first.first_pos")
-    return near.where("NOT edge").select("id", "pos", "first_id").union(edges.select("id", "pos", "first.first_id"))
+        late = late.where("id <> first.id OR pos <> first.pos")
+    columns = ["id", "pos", "first_id", "open"]
+    return near.where("settled").select(columns).union(late.select(columns)), runs.selectExpr("open", "first.id AS true_first")
 
 
 def repeated_spans(docs: DataFrame, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,9 +159,9 @@ def repeated_spans(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
         raise ValueError(f"a passage has at least {PREFIX} words")
     prepare(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    places = _equal_neighbours(cut_lineage(_suffixes(texts, least), "suffixes"), True)
+    places = _equal_neighbours(cut_lineage(_suffixes(texts, least), "suffixes"), True)[0]
     places = places.groupBy("id").agg(F.collect_list("pos").alias("places"))
-    windows = _equal_neighbours(_windows(texts.join(places, "id"), least), False)
+    windows, firsts = _equal_neighbours(_windows(texts.join(places, "id"), least), False)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
@@ -166,18 +170,21 @@ def repeated_spans(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
             n = x["found"].value_lengths().to_numpy(zero_copy_only=False)
             found = x["found"].flatten()
             pos, first = (found.field(f).to_numpy() for f in ("pos", "first_id"))
+            unsettled = found.field("open")
             row = np.repeat(np.arange(len(n)), n)
             start = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (pos[1:] > pos[:-1] + least))))
             end = np.append(start[1:], len(pos)) - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v) for v in (x["id"].to_numpy()[row[start]], pos[start].astype(np.int64),
-                                       (pos[end] - pos[start] + least).astype(np.int64), first[start])],
-                names=["id", "start_word", "n_words", "first_id"],
+                [*(pa.array(v) for v in (x["id"].to_numpy()[row[start]], pos[start].astype(np.int64),
+                                         (pos[end] - pos[start] + least).astype(np.int64), first[start])),
+                 unsettled.take(pa.array(start))],
+                names=["id", "start_word", "n_words", "first_id", "open"],
             )
 
-    spans = windows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "first_id"))).alias("found"))
-    return spans.mapInArrow(merge, "id bigint, start_word bigint, n_words bigint, first_id bigint").withColumnsRenamed(
-        {"id": key, "first_id": f"first_{key}"}
+    spans = windows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "first_id", "open"))).alias("found"))
+    merged = spans.mapInArrow(merge, "id bigint, start_word bigint, n_words bigint, first_id bigint, open bigint")
+    return merged.join(firsts, "open", "left").selectExpr(
+        f"id AS `{key}`", "start_word", "n_words", f"coalesce(true_first, first_id) AS `first_{key}`"
     )
 
 

@@ -6,17 +6,17 @@ from tests.llm.texts import documents, odd_texts, prose, words
 LEAST = 20
 
 
-def repeated_words(texts):
+def repeated_words(texts, with_first=False):
     """Words of each text inside a window of LEAST words that occurred before, by comparing all windows."""
-    seen, out = set(), {}
+    seen, out = {}, {}
     for i, text in enumerate(texts):
         w = words(text)
         for k in range(len(w) - LEAST + 1):
             window = tuple(w[k : k + LEAST])
             if window in seen:
                 out.setdefault(i, set()).update(range(k, k + LEAST))
-            seen.add(window)
-    return out
+            seen.setdefault(window, i)
+    return (out, seen) if with_first else out
 
 
 def made(rng):
@@ -35,13 +35,14 @@ def made(rng):
 
 def test_spans_equal_a_comparison_of_all_windows(spark):
     texts = made(random.Random(5))
+    want, first = repeated_words(texts, with_first=True)
     found = {}
     for r in passages.repeated_spans(documents(spark, texts), LEAST).collect():
-        assert r.n_words >= LEAST and r.first_doc_id <= r.doc_id
+        assert r.n_words >= LEAST and r.first_doc_id == first[tuple(words(texts[r.doc_id])[r.start_word :][:LEAST])]
         covered = found.setdefault(r.doc_id, set())
         assert not covered & set(range(r.start_word, r.start_word + r.n_words))
         covered.update(range(r.start_word, r.start_word + r.n_words))
-    assert found == repeated_words(texts)
+    assert found == want
 
 
 def test_cutting_leaves_the_first_occurrence_and_other_columns(spark):

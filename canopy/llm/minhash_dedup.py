@@ -44,6 +44,8 @@ _REST_BITS, _MANTISSA, _EMPTY = 57, 10, np.uint16(0xFFFF)
 _SLACK = 5
 #: Members of a bucket that are compared with each other at a time.
 BLOCK = 512
+#: Bits of a filter that is sent to all tasks: 8 MB, however many rows there are.
+FILTER_BITS = 1 << 26
 _order = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1)
 
 
@@ -135,6 +137,23 @@ def _plausible(pairs: DataFrame, vertices: DataFrame, similarity: float) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "sa", "sb").mapInArrow(run, "a bigint, b bigint")
 
 
+def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` may be in ``wanted``: all that are, and some others whose hash agrees.
+
+    Joining rows with the few keys that are wanted would shuffle all of them.
+    Here a bitmap of the wanted hashes, whose size is fixed, goes to the rows
+    instead, so that the join that follows moves little more than it keeps.
+    """
+    part = 1 << 15  # bits in one value of bitmap_construct_agg
+    at = f"pmod(xxhash64({key}), {FILTER_BITS})"
+    maps = wanted.selectExpr(f"{at} AS at").groupBy(F.expr(f"at DIV {part}").alias("_part")).agg(
+        F.expr(f"bitmap_construct_agg(at % {part})").alias("_map")
+    )
+    byte = f"CAST(conv(hex(substring(_map, CAST({at} % {part} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+    found = F.expr(f"_part = {at} DIV {part} AND getbit({byte}, CAST({at} % 8 AS INT)) = 1")
+    return rows.join(F.broadcast(maps), found, "left_semi")
+
+
 def _shingles(docs: DataFrame, ids: DataFrame, words: int, key: str, text: str) -> DataFrame:
     """``(id, shingles)`` of the documents in ``ids``, written once."""
 
@@ -145,7 +164,7 @@ def _shingles(docs: DataFrame, ids: DataFrame, words: int, key: str, text: str)
                 [part["id"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"]
             )
 
-    wanted = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
+    wanted = _among(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), ids, "id").join(ids, "id", "left_semi")
     return cut_lineage(wanted.mapInArrow(run, "id bigint, shingles binary"), "shingles")
 
 
@@ -166,7 +185,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _blocks(rows: DataFrame, sizes: DataFrame, group: list[str]) -> DataFrame:
+def _blocks(rows: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
     """Deal the rows of each group into block pairs ``(i, j)``, so that each row outside meets every row of the group.
 
     ``sizes`` has the numbers of blocks, ``out_blocks`` and ``all_blocks``, of the groups to compare.
@@ -190,15 +209,15 @@ def _strays(buckets: DataFrame, vertices: DataFrame, labels: DataFrame, similari
     floor = _least_estimate(similarity)
     labelled = cut_lineage(buckets.join(labels, "id"), "buckets")
     mixed = (
-        labelled.groupBy("band", "bucket", "label").agg(F.count("*").alias("n"))
-        .groupBy("band", "bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("labels"))
+        labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("labels"))
         .where("labels > 1 AND n > 2")
-        .selectExpr("band", "bucket", "top.label AS family", f"CAST(ceil(n / {BLOCK}) AS INT) AS all_blocks",
+        .selectExpr("bucket", "top.label AS family", f"CAST(ceil(n / {BLOCK}) AS INT) AS all_blocks",
                     f"CAST(ceil((n - top.n) / {BLOCK}) AS INT) AS out_blocks")
     )
-    sizes = mixed.select("band", "bucket", "all_blocks", "out_blocks")
-    rows = labelled.join(mixed.select("band", "bucket", "family"), ["band", "bucket"]).withColumn("outside", F.expr("label <> family"))
-    blocks = _blocks(rows, sizes, ["band", "bucket"]).join(vertices.select("id", "n_shingles", "sketch"), "id")
+    sizes = mixed.select("bucket", "all_blocks", "out_blocks")
+    rows = labelled.join(mixed.select("bucket", "family"), "bucket").withColumn("outside", F.expr("label <> family"))
+    blocks = _blocks(rows, sizes, "bucket").join(vertices.select("id", "n_shingles", "sketch"), "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         out, every = group[group["outside"]], group[~group["outside"]]
@@ -209,7 +228,7 @@ def _strays(buckets: DataFrame, vertices: DataFrame, labels: DataFrame, similari
         ]
         return out.loc[near, ["id", "family"]]
 
-    return blocks.groupBy("band", "bucket", "i", "j").applyInPandas(compare, "id bigint, family bigint").distinct()
+    return blocks.groupBy("bucket", "i", "j").applyInPandas(compare, "id bigint, family bigint").distinct()
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -236,7 +255,7 @@ def _stray_links(strays: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     rows = inside.selectExpr("id", "label", "label AS family", "false AS outside").unionByName(
         strays.join(labels, "id").selectExpr("id", "label", "family", "true AS outside")
     )
-    rows = rows.join(sets, "id")
+    rows = rows.join(_among(sets, rows, "id"), "id")
     blocks = "CAST(ceil(greatest(count({0}) / {1}, sum({2}) / {3})) AS INT)"
     length = "length(shingles) / 8"
     sizes = rows.groupBy("family").agg(
@@ -256,7 +275,7 @@ def _stray_links(strays: DataFrame, sets: DataFrame, labels: DataFrame, percent:
                 found += [(i, b) for b in every[row].drop_duplicates("label")["id"]]
         return pd.DataFrame(np.array(found, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
 
-    return _blocks(rows, sizes, ["family"]).groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    return _blocks(rows, sizes, "family").groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -279,20 +298,24 @@ def near_duplicates(
         .selectExpr("id", "n_shingles", "CASE WHEN n_shingles > 0 THEN vertex ELSE id END AS vertex"),
         "set-members",
     )
-    vertices = sketched.where("n_shingles > 0").join(member.where("id = vertex").select("id"), "id", "left_semi")
+    vertices = cut_lineage(
+        sketched.where("n_shingles > 0").join(member.where("id = vertex").select("id"), "id", "left_semi").drop("set_key"), "vertices"
+    )
     bands = ", ".join(f"substring(sketch, {2 * BAND * i + 1}, {2 * BAND})" for i in range(REGISTERS // BAND))
-    buckets = vertices.selectExpr("id", f"posexplode(array({bands})) AS (band, bucket)")
-    hubs = buckets.groupBy("band", "bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(buckets.join(hubs, ["band", "bucket"]), "buckets")
+    buckets = vertices.selectExpr("id", f"posexplode(array({bands})) AS (band, part)").selectExpr("id", "xxhash64(band, part) AS bucket")
+    hubs = cut_lineage(buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
+    shared = cut_lineage(_among(buckets, hubs, "bucket").join(hubs, "bucket"), "buckets")
+    candidates = cut_lineage(shared.select("id").distinct(), "candidates")
+    vertices = cut_lineage(_among(vertices, candidates, "id"), "sketches")
     pairs = shared.where("id <> hub").selectExpr("hub AS a", "id AS b").distinct()
     near = cut_lineage(_plausible(pairs, vertices, similarity), "pairs")
-    sets = _shingles(docs, shared.select("id").distinct(), words, key, text)
+    sets = _shingles(docs, candidates, words, key, text)
     links = cut_lineage(_confirmed(near, sets, percent), "links")
     groups = connected_components(links)
     labels = cut_lineage(
-        vertices.select("id").join(groups, "id", "left").selectExpr("id", "coalesce(component, id) AS label"), "labels"
+        candidates.join(groups, "id", "left").selectExpr("id", "coalesce(component, id) AS label"), "labels"
     )
-    strays = cut_lineage(_strays(shared.drop("hub", "n"), vertices, labels, similarity), "strays")
+    strays = cut_lineage(_strays(shared.drop("hub"), vertices, labels, similarity), "strays")
     if not strays.isEmpty():
         groups = connected_components(links.union(_stray_links(strays, sets, labels, percent)))
     named = member.join(groups.selectExpr("id AS vertex", "component"), "vertex", "left")

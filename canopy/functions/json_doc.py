@@ -67,6 +67,22 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def number(value: Column) -> Column:
+    """A JSON number as DOUBLE; null for anything else."""
+    is_number = variant_type(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+
+
+def whole_number(value: Column) -> Column:
+    """A JSON number written without fraction or exponent as BIGINT; null for anything else."""
+    return F.when(variant_type(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
+def string(value: Column) -> Column:
+    """A JSON string; null for anything else."""
+    return F.when(variant_type(value) == "STRING", as_text(value))
+
+
 def text_list(value: Column) -> Column:
     """Elements of a VARIANT array as text; JSON null elements become ``"null"``.
 

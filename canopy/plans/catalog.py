@@ -9,9 +9,10 @@ the product edges.
 
 from __future__ import annotations
 
+import string
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import session
@@ -172,6 +173,23 @@ def node_moves(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid product message that changed price, currency or stock, with the values before and after.
+
+    Compared with the product's previous valid message; a missing value counts as a value.
+    """
+    offer = F.struct(
+        J.number(J.field(F.col("doc"), "price")).alias("price"),
+        J.string(J.field(F.col("doc"), "currency")).alias("currency"),
+        J.whole_number(J.field(F.col("doc"), "stock")).alias("stock"),
+    )
+    sent = _catalog(spark, tables).valid_products.select("seq", "ts", "id", offer.alias("offer"))
+    changed = latest.value_changes(session.cut_lineage(sent, "offers"), "id", "offer")
+    values = [F.col(f"{side}.{name}").alias(f"{age}_{name}") for name in ("price", "currency", "stock")
+              for age, side in (("old", "old_offer"), ("new", "offer"))]
+    return changed.select("seq", "ts", F.col("id").alias("product_id"), *values)
+
+
 # -- hierarchy ---------------------------------------------------------------------
 
 def hierarchy_resolve(spark: SparkSession, tables: str) -> DataFrame:
@@ -383,6 +401,26 @@ def catalog_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def parent_repairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Parent ids that name no node, with resolved nodes whose id differs only in letter case or outer white space.
+
+    ``nodes`` and ``products`` count the latest versions that hold the reference.  References are
+    counted before they are matched, so one that very many products hold is a single row.
+    """
+    cat = _catalog(spark, tables)
+    products = latest.latest_per_key(cat.valid_products.select("id", "seq", "parent_ids"), "id")
+    held = cat.latest_nodes.where("parent_id IS NOT NULL").selectExpr("parent_id AS reference", "1L AS node", "0L AS product")
+    held = held.union(products.selectExpr("explode(array_distinct(parent_ids)) AS reference", "0L AS node", "1L AS product"))
+    counts = held.groupBy("reference").agg(F.sum("node").alias("nodes"), F.sum("product").alias("products"))
+    broken = counts.join(cat.latest_nodes.select(F.col("id").alias("reference")), "reference", "left_anti")
+
+    def folded(name: str) -> Column:
+        return F.translate(F.btrim(F.col(name), F.lit(" \t\r\n")), string.ascii_uppercase, string.ascii_lowercase).alias("folded")
+
+    candidates = cat.paths.select(F.col("id").alias("candidate_id"), folded("id"))
+    return broken.select("*", folded("reference")).join(candidates, "folded").select("reference", "candidate_id", "nodes", "products")
+
+
 def write_keyed(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
     """Write a table keyed by ``key``: hash-partitioned on the key and sorted within files.
 

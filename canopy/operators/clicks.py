@@ -167,3 +167,43 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return marked.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.coalesce("_rep", F.lit(False))).alias("repeated")
     )
+
+
+def sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits of each user: a click more than ``gap`` after the one before begins a new one.
+
+    Clicks are ordered by ts, file and line_no.  They are first joined to
+    stretches within each user's hour and added up per stretch and website;
+    only these sums are then put in order for each user.  So a crawler that
+    clicks all the time has a few rows an hour there, not all its clicks.
+    """
+    micros = F.unix_micros("ts")
+    gap_micros = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {gap})")
+    hour = Window.partitionBy("user_id", "_hour").orderBy("_at")
+    pause = F.col("_at") - F.lag("_at").over(hour)
+    stretches = (
+        clicks.withColumns({"_at": micros, "_hour": F.floor(micros / F.lit(3_600_000_000))})
+        .withColumn("_begins", F.when(pause.isNull() | (pause > gap_micros), F.col("_at")))
+        .withColumn("_stretch", F.max("_begins").over(hour))
+    )
+    place = F.struct("ts", "file", "line_no", "website")
+    sites = stretches.groupBy("user_id", "_stretch", "website").agg(
+        F.min(place).alias("_first"), F.max(place).alias("_last"),
+        F.count("*").alias("clicks"), F.sum("time_spent").alias("time_spent"),
+    )
+    user = Window.partitionBy("user_id").orderBy("_stretch")
+    pause = F.col("_stretch") - F.max(F.unix_micros("_last.ts")).over(user.rangeBetween(Window.unboundedPreceding, -1))
+    visits = sites.withColumn("_begins", F.when(pause.isNull() | (pause > gap_micros), F.col("_stretch"))).withColumn(
+        "_visit", F.max("_begins").over(user.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_site = visits.groupBy("user_id", "_visit", "website").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("clicks").alias("clicks"), F.sum("time_spent").alias("time_spent"),
+    )
+    return per_site.groupBy("user_id", "_visit").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("clicks").alias("clicks"),
+        F.count("*").alias("websites"), F.sum("time_spent").alias("time_spent"),
+    ).select(
+        "user_id", F.col("_first.ts").alias("session_start"), F.col("_last.ts").alias("session_end"), "clicks", "websites",
+        F.col("_first.website").alias("entry_site"), F.col("_last.website").alias("exit_site"), "time_spent",
+    )

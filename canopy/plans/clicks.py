@@ -35,11 +35,6 @@ def click_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return C.quarantined(_classified(spark, tables))
 
 
-def click_window_counts(clicks: DataFrame) -> DataFrame:
-    """US clicks per website per 10-second window."""
-    return C.window_counts(C.for_country(clicks))
-
-
 def click_report(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks per website in 10-second windows, over US clicks only."""
     return C.window_counts(_us(spark, tables))
@@ -101,6 +96,21 @@ def click_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return C.repeated_lines(click_log.read_click_table(spark, table_path(tables, click_log.CLICK_TABLE)))
 
 
+def click_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits of every user, over good clicks of all countries: length, websites, entry, exit and time spent."""
+    return C.sessions(C.parsed(_classified(spark, tables)))
+
+
+def report_on_folder(spark: SparkSession, source: str, output: str, raw: bool = False) -> dict:
+    """Batch click report from one location to another.
+
+    ``source`` holds stored click lines, or with ``raw`` the text log files
+    themselves.  Outputs are those of :func:`run_click_report`.
+    """
+    read = click_log.read_text_logs if raw else click_log.read_click_table
+    return run_click_report(spark, read(spark, source), output)
+
+
 def run_click_report(spark: SparkSession, lines: DataFrame, output: str) -> dict:
     """Batch click report over click lines; writes every output, replacing earlier ones.
 

@@ -24,6 +24,7 @@ _PREFIX = {
     "click_bottom_site": "us_clicks.sql",
     "click_distinct_users": "us_clicks.sql",
     "click_avg_time": "us_clicks.sql",
+    "click_sessions": "us_clicks.sql",
 }
 
 

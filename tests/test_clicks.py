@@ -184,3 +184,30 @@ def test_text_log_stream(spark, tmp_path):
     q.stop()
     got = sorted((r.file, r.line_no, r.value) for r in spark.read.parquet(str(out / "rows")).collect())
     assert got == [("web03-20261102-07.log", 1, "u1,n,ip,US,a.example,3"), ("web03-20261102-07.log", 2, "bad line")]
+
+
+def test_sessions_cross_hours_and_split_after_the_gap(spark):
+    # Made-up clicks: a visit over the full hour, a pause of exactly 30 minutes, and one a second longer.
+    rows = [(3500, "u1,n,ip,US,a.example,1"), (3700, "u1,n,ip,NZ,b.example,2"), (5500, "u1,n,ip,US,a.example,-1"),
+            (7301, "u1,n,ip,US,c.example,5"), (7301, "u1,n,ip,US,d.example,5"), (3600, "u2,n,ip,US,a.example,7"), (3601, "bad")]
+    got = sorted(
+        (r.user_id, _secs(r.session_start), _secs(r.session_end), r.clicks, r.websites, r.entry_site, r.exit_site, r.time_spent)
+        for r in C.sessions(C.parsed(C.classify(_lines(spark, rows)))).collect()
+    )
+    assert got == [
+        ("u1", 3500, 5500, 3, 2, "a.example", "a.example", 2),
+        ("u1", 7301, 7301, 2, 2, "c.example", "d.example", 10),
+        ("u2", 3600, 3600, 1, 1, "a.example", "a.example", 7),
+    ]
+
+
+def test_report_from_a_folder_of_raw_logs(spark, tmp_path):
+    # Made-up log files.
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "web01-19700101-00.log").write_text("u1,n,ip,US,a.example,3\nbad line\n")
+    (tmp_path / "logs" / "web02-19700101-00.log").write_text("u2,n,ip,NZ,a.example,3\nu3,n,ip,US,b.example,4\n")
+    found = CQ.report_on_folder(spark, str(tmp_path / "logs"), str(tmp_path / "out"), raw=True)
+    assert sorted(r.value for r in spark.read.text(found["us_clicks"]).collect()) == [
+        "(u1,n,ip,US,a.example,3)", "(u3,n,ip,US,b.example,4)"
+    ]
+    assert spark.read.parquet(found["quarantine"]).count() == 1

@@ -31,6 +31,8 @@ buckets that hold a changed parent (dynamic partition pruning).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,10 +82,16 @@ def _latest_snapshot(spark: SparkSession, table: str, schema: str, before: int)
 
 
 class EnrichmentState:
-    """Locations of the durable state and outputs under one folder."""
+    """Locations of the durable state and outputs under one folder.
+
+    ``publish`` is called with the enriched messages of each micro-batch, in
+    ``value``, once they are stored; after a restart it may see the last ones
+    again.
+    """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, publish: Callable[[DataFrame], None] | None = None):
         self.folder = folder.rstrip("/")
+        self.publish = publish
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -147,6 +155,8 @@ class EnrichmentState:
         batches.write_batch(rows, self.path(TABLE), batch_id)
         written = batches.read_batches(spark, self.path(TABLE), TABLE_SCHEMA).where(F.col("batch_id") == batch_id)
         batches.write_batch(written.select("value"), self.path(MESSAGES), batch_id, "text")
+        if self.publish:
+            self.publish(written.select("value"))
         batch.unpersist()
 
     def _resettle(self, spark: SparkSession, batch_id: int, previous: DataFrame | None) -> DataFrame:
@@ -221,10 +231,15 @@ class EnrichmentState:
 
 
 def start_enrichment(
-    stream: DataFrame, state_folder: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, state_folder: str, checkpoint: str, available_now: bool = True,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the enrichment over a tagged topic stream (see :func:`tagged_topics`)."""
-    state = EnrichmentState(state_folder)
+    """Start the enrichment over a tagged topic stream (see :func:`tagged_topics`).
+
+    To send the enriched messages to a broker as well, let ``publish`` call
+    :func:`canopy.sources.topics.write_kafka_topic`.
+    """
+    state = EnrichmentState(state_folder, publish)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(state.process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.queryName("catalogue-enrichment").start()

@@ -20,6 +20,7 @@ from canopy.operators import clicks as C
 from canopy.streaming import batches
 
 WINDOW_KEYS = ["window_start", "window_end", "website"]
+USERS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, website STRING, user_id STRING, clicks BIGINT, time_spent BIGINT"
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
@@ -43,24 +44,10 @@ def start_side_outputs(lines: DataFrame, output: str, checkpoint: str, available
     return _start(lines, sink, f"{checkpoint.rstrip('/')}/side", "append", available_now, "click-side-outputs")
 
 
-def window_aggregate(lines: DataFrame, with_stats: bool = False) -> DataFrame:
-    """Streaming counts per US window and website.
-
-    With ``with_stats`` the state is kept per window, website *and user*
-    (clicks and summed time spent), so distinct users are counted exactly
-    without gathering a user set per window: every state row is bounded,
-    and the report sums these rows when read (:func:`window_stats`).
-    """
-    us = C.for_country(C.parsed(C.classify(lines)))
-    w = F.window("ts", C.WINDOW)
-    keys = [w.alias("w"), "website"] + (["user_id"] if with_stats else [])
-    aggs = [F.count(F.lit(1)).alias("clicks")]
-    if with_stats:
-        aggs.append(F.sum("time_spent").alias("time_spent"))
-    out = us.groupBy(*keys).agg(*aggs)
-    cols = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "website"]
-    cols += ["user_id", "clicks", "time_spent"] if with_stats else ["clicks"]
-    return out.select(*cols)
+def window_aggregate(lines: DataFrame, *keys: str) -> DataFrame:
+    """Streaming clicks and time spent per US window and website (and any extra ``keys``)."""
+    us = C.windowed(C.for_country(C.parsed(C.classify(lines))))
+    return us.groupBy(*WINDOW_KEYS, *keys).agg(F.count(F.lit(1)).alias("clicks"), F.sum("time_spent").alias("time_spent"))
 
 
 def window_stats(per_user: DataFrame) -> DataFrame:
@@ -72,24 +59,59 @@ def window_stats(per_user: DataFrame) -> DataFrame:
     )
 
 
-def start_window_counts(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-    with_stats: bool = False,
-) -> StreamingQuery:
+def start_window_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep window counts current: each micro-batch stores the windows it updated."""
     table = f"{output.rstrip('/')}/windows"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(batch, table, batch_id)
 
-    agg = window_aggregate(lines, with_stats)
+    agg = window_aggregate(lines).drop("time_spent")
     return _start(agg, sink, f"{checkpoint.rstrip('/')}/windows", "update", available_now, "click-windows")
 
 
-def current_windows(spark: SparkSession, output: str, keys: list[str] | None = None) -> DataFrame:
-    """The current window table: latest stored row per window and website (and ``keys``)."""
-    table = f"{output.rstrip('/')}/windows"
-    return batches.current(batches.read_batches(spark, table), WINDOW_KEYS + (keys or []))
+def current_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The current window table: latest stored row per window and website."""
+    return batches.current(batches.read_batches(spark, f"{output.rstrip('/')}/windows"), WINDOW_KEYS)
+
+
+def start_us_reports(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the US reports current while the stream runs; read them with :func:`us_report`.
+
+    The state is kept per window, website and user, so distinct users are
+    exact without gathering the users of a window.  Each micro-batch stores
+    the rows it changed by the hour of their window, and from these and
+    earlier rows of the same hours it writes the reports of all windows that
+    changed.
+    """
+    out = output.rstrip("/")
+    table = f"{out}/users"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        hour = F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000)).cast("bigint")
+        batches.write_batch(batch.withColumn("hour", hour), table, batch_id, partition_by="hour")
+        stored = batches.read_batches(batch.sparkSession, table, USERS_SCHEMA, partitions="batch_id BIGINT, hour BIGINT")
+        changed = stored.where(F.col("batch_id") == batch_id).select("hour", "window_start").distinct()
+        rows = stored.where(F.col("batch_id") <= batch_id).join(changed, ["hour", "window_start"], "left_semi").drop("hour")
+        stats = window_stats(batches.current(rows, [*WINDOW_KEYS, "user_id"]))
+        batches.write_batch(C.mark_extremes(stats), f"{out}/reports", batch_id)
+
+    agg = window_aggregate(lines, "user_id")
+    return _start(agg, sink, f"{checkpoint.rstrip('/')}/users", "update", available_now, "click-us-reports")
+
+
+def us_report(spark: SparkSession, output: str, name: str = "all") -> DataFrame:
+    """One of the US reports as it stands: clicks, top_site, bottom_site, distinct_users, avg_time, or all in one table."""
+    now = batches.current(batches.read_batches(spark, f"{output.rstrip('/')}/reports"), WINDOW_KEYS)
+    reports = {
+        "all": now,
+        "clicks": now.select(*WINDOW_KEYS, "clicks"),
+        "top_site": now.where("most_clicked").select(*WINDOW_KEYS, "clicks"),
+        "bottom_site": now.where("least_clicked").select(*WINDOW_KEYS, "clicks"),
+        "distinct_users": now.select(*WINDOW_KEYS, "users"),
+        "avg_time": now.select(*WINDOW_KEYS, "avg_time_spent"),
+    }
+    return reports[name]
 
 
 def run_click_report_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -101,25 +123,10 @@ def run_click_report_stream(spark: SparkSession, lines: DataFrame, output: str,
 
 
 def run_us_reports_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Process every available click file, write the five reports, return the combined table."""
+    """Process every available click file, then return the US reports in one table."""
     session.prepare(spark)
-    q = start_window_counts(lines, output, checkpoint, with_stats=True)
-    q.awaitTermination()
-    stats = window_stats(current_windows(spark, output, ["user_id"]))
-    combined = C.mark_extremes(stats)
-    out = output.rstrip("/")
-    combined.write.mode("overwrite").parquet(f"{out}/reports/all")
-    saved = spark.read.parquet(f"{out}/reports/all")
-    reports = {
-        "clicks": saved.select(*WINDOW_KEYS, "clicks"),
-        "top_site": saved.where("most_clicked").select(*WINDOW_KEYS, "clicks"),
-        "bottom_site": saved.where("least_clicked").select(*WINDOW_KEYS, "clicks"),
-        "distinct_users": saved.select(*WINDOW_KEYS, "users"),
-        "avg_time": saved.select(*WINDOW_KEYS, "avg_time_spent"),
-    }
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out}/reports/{name}")
-    return saved
+    start_us_reports(lines, output, checkpoint).awaitTermination()
+    return us_report(spark, output)
 
 
 def start_late_window_counts(

@@ -26,10 +26,14 @@ PRODUCT_REASONS = NODE_REASONS + ("no_parent_ids", "bad_parent_ids")
 
 
 def _parsed(topic: DataFrame) -> DataFrame:
-    """Add ``_text`` and the wrapped VARIANT parse ``_wrapped`` (computed once)."""
+    """Add ``_text`` and the wrapped VARIANT parse ``_wrapped``.
+
+    The parse is exploded from an array of one, which filters and projections
+    don't cross, so each body is parsed once however often the result is used.
+    """
     text = F.col("value").cast("string")
-    return topic.select("seq", "ts", "value", text.alias("_text")).withColumn(
-        "_wrapped", J.wrapped_parse(F.col("_text"))
+    return topic.select("seq", "ts", "value", text.alias("_text")).select(
+        "*", F.explode_outer(F.array(J.wrapped_parse(F.col("_text")))).alias("_wrapped")
     )
 
 

@@ -9,8 +9,9 @@ apportionment: each next block goes to the source with the highest quotient of
 target and odd divisor.  A source's blocks are spread over its shards in the
 same way: with a common divisor, the highest quotients amount to rounding, so
 every shard finds its own quota.  A shard then lays its documents out in a
-seeded order and takes each block as often as the quota allows, and some once
-more, chosen by the seed.
+seeded order, takes all of them as often as the quota allows, and the first ones
+once more until it is met.  So at most one document of a shard is cut, and its
+beginning is what comes once more.
 
 Texts that are null or without words have size 0 and give nothing; a null
 source is a source of its own, last in order; equal inputs and seeds give
@@ -85,29 +86,21 @@ def _plan(sources: list, weights: Sequence[float]) -> pa.Table:
 
 
 def _take(shard: pd.DataFrame) -> pd.DataFrame:
-    """Choose the blocks of one shard."""
-    shard = shard.sort_values(["place", "id"])
+    """Take a shard's documents equally often, and the first ones in its order once more."""
+    shard = shard.sort_values(["place", "id", "size"])
     size, block = shard["size"].to_numpy(), int(shard["block"].iloc[0])
     end = np.cumsum(size)
     words = int(end[-1])
-    blocks = -(-words // block)
-    quota = int(words * int(shard["quota"].iloc[0]) / max(1, int(shard["source_size"].iloc[0])) + 0.5)
-    times = np.full(blocks, quota // max(1, blocks), dtype=np.int64)
-    seed = np.random.default_rng([int(shard["place"].iloc[0]) & 0xFFFFFFFF, words])
-    times[seed.permutation(blocks)[: quota % max(1, blocks)]] += 1
-    # Runs of blocks that are taken equally often, cut at the documents' ends.
-    change = np.flatnonzero(np.concatenate(([True], times[1:] != times[:-1]))) * block if blocks else np.zeros(0, int)
-    cuts = np.unique(np.concatenate((change, end - size, [words])))
-    start, stop = cuts[:-1], cuts[1:]
-    doc, often = np.searchsorted(end, start, side="right"), times[start // block]
-    runs: list[list[dict]] = [[] for _ in range(len(shard))]
-    taken = np.zeros(len(shard), dtype=np.int64)
-    np.add.at(taken, doc, (stop - start) * often)
-    for d, a, b, t in zip(doc, start, stop, often, strict=True):
-        if t:
-            at = int(end[d] - size[d])
-            runs[d].append({"start_word": int(a) - at, "end_word": int(b) - at, "times": int(t)})
-    return shard[["id", "size", "source_size", "target"]].assign(taken=taken, runs=runs)
+    wanted = int(words * int(shard["quota"].iloc[0]) * block / max(1, int(shard["source_size"].iloc[0])) + 0.5)
+    often, extra = divmod(min(wanted, MOST_REPEATS * words), max(1, words))
+    if min(extra if often else words, words - extra) < block:  # no document is cut for less than a block
+        often, extra = often + (2 * extra > words), 0
+    more = np.clip(extra - (end - size), 0, size)
+    runs = [
+        [{"start_word": a, "end_word": b, "times": t} for a, b, t in ((0, m, often + 1), (m, n, often)) if a < b and t]
+        for m, n in zip(more.tolist(), size.tolist(), strict=True)
+    ]
+    return shard[["id", "size", "source_size", "target"]].assign(taken=size * often + more, runs=runs)
 
 
 def choose(

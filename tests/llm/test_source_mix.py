@@ -59,3 +59,11 @@ def test_mixed_texts_hold_the_words_taken(mixed):
         assert set(words(r.text)) <= set(words(texts[r.doc_id]))
     assert found == taken
     assert source_mix.choose(docs.limit(0)).count() == 0 and source_mix.mix(docs.limit(0)).count() == 0
+
+
+def test_a_tiny_source_does_not_cut_the_texts_of_others(spark):
+    texts = ["a few words"] + [" ".join(f"w{i}-{j}" for j in range(40)) for i in range(300)]
+    docs = documents(spark, texts, ["a"] + ["b", "c", "c"] * 100)
+    whole = set(texts)
+    cut = [r for r in source_mix.mix(docs).collect() if r.text.strip() not in whole]
+    assert len(cut) <= 3 and all(texts[r.doc_id].startswith(r.text.strip()) for r in cut)

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm.components import connected_components
+from canopy.llm.row_keys import with_row_keys
 from canopy.llm.word_arrays import Texts, mix, slices
 from canopy.session import cut_lineage, prepare
 
@@ -324,6 +325,17 @@ def near_duplicates(
     )
 
 
+def without_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest key of their group; of rows that share a key and text one stays.
+
+    Rows without a key, or with the same one, are documents of their own.
+    """
+    names = docs.columns
+    docs, key = with_row_keys(docs, key)
+    kept = near_duplicates(docs, words, percent, key, text).where("kept").select(key)
+    return docs.join(kept, key, "left_semi").select(names)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table of ``folder``, on two-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=2)

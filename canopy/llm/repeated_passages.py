@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.row_keys import with_row_keys
 from canopy.llm.word_arrays import Texts, slices
 from canopy.session import cut_lineage, prepare
 
@@ -121,6 +122,9 @@ def _equal_neighbours(rows: DataFrame, with_first: bool) -> tuple[DataFrame, Dat
             return
         table = pa.Table.from_batches(parts)
         key, ids, pos = (table[c].to_numpy() for c in ("hash", "id", "pos"))
+        # Equal rows are one place, read from a row that the table repeats; they are always in one partition.
+        new = np.concatenate(([True], (key[1:] != key[:-1]) | (ids[1:] != ids[:-1]) | (pos[1:] != pos[:-1])))
+        key, ids, pos = key[new], ids[new], pos[new]
         start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         size = np.diff(np.append(start, len(key)))
         first = np.repeat(start, size)
@@ -152,8 +156,8 @@ def repeated_spans(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
     """Spans of at least ``least`` words that occurred before.
 
     Returns ``key``, ``start_word`` (from 0), ``n_words`` and
-    ``first_<key>``, where the span's first window occurs first.  Keys are
-    distinct; rows without a key are left out.
+    ``first_<key>``, where the span's first window occurs first.  Rows that
+    share key and text are one document; rows without a key are left out.
     """
     if least < PREFIX:
         raise ValueError(f"a passage has at least {PREFIX} words")
@@ -193,9 +197,11 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
 
     A cut reaches from the first word of the span to the next word that
     stays, or the end of the text.  Other texts are unchanged, nulls included.
+    Rows without a key, or with the same one, are documents of their own.
     """
 
-    names = docs.columns
+    names, schema = docs.columns, docs.schema
+    docs, key = with_row_keys(docs, key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
@@ -216,7 +222,7 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
     spans = repeated_spans(docs, least, key, text).groupBy(F.col(key).alias("_id")).agg(
         F.collect_list(F.struct("start_word", "n_words")).alias("_spans")
     )
-    return docs.join(spans, docs[key] == spans["_id"], "left").drop("_id").mapInArrow(cut, docs.schema)
+    return docs.join(spans, docs[key] == spans["_id"], "left").drop("_id").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.llm.row_keys import with_row_keys
 from canopy.llm.word_arrays import Texts, slices
 from canopy.session import cut_lineage, prepare
 
@@ -138,9 +139,11 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) ->
     """The mixed texts, with the columns of ``docs``.
 
     A document comes once for each time that any of its words is taken; each
-    copy holds the words that are taken at least so often.
+    copy holds the words that are taken at least so often.  Rows without a key,
+    or with the same one, are documents of their own.
     """
-    names = docs.columns
+    names, schema = docs.columns, docs.schema
+    docs, key = with_row_keys(docs, key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
@@ -158,7 +161,7 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) ->
             )
 
     taken = choose(docs, key=key, text=text, **options).where("taken > 0").select(F.col(key).alias("_id"), F.col("runs").alias("_runs"))
-    return docs.join(taken, docs[key] == taken["_id"]).drop("_id").mapInArrow(run, docs.schema)
+    return docs.join(taken, docs[key] == taken["_id"]).drop("_id").mapInArrow(run, schema)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 import os
+import random
 
 import pytest
 
 import corpus_pipeline
+from canopy.llm import repeated_passages
 from canopy.session import cut_lineage
+from tests.llm.texts import SCHEMA, prose
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
@@ -25,3 +28,12 @@ def test_an_empty_table_runs_through(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = cut_lineage(stage(spark, docs, ""), name)
     assert docs.isEmpty()
+
+
+def test_repeated_rows_leave_one_text(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 80), "en", "s", 1) for i in range(6)]
+    docs = spark.createDataFrame(rows + rows[:3], SCHEMA).repartition(3)
+    assert repeated_passages.repeated_spans(docs).isEmpty()
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.distinct_passages):
+        assert sorted(r.text for r in stage(spark, docs, "").collect() if r.text) == sorted(r[1] for r in rows)

@@ -1,4 +1,4 @@
-"""A key for each row of a table whose ids may be repeated."""
+"""A key for each row of a table whose ids may be missing or repeated."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def with_row_keys(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, str]
     numbers in :data:`ROW`, so that every later use sees the same ones.  Equal
     tables get equal numbers, however they are partitioned.
     """
-    if docs.groupBy(key).count().where("count > 1").isEmpty():
+    if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
         return docs, key
     # Equal rows are told apart by where they were read, so that many of them don't meet in one task.
     order = [F.col(key).asc_nulls_last(), F.col("_content"), F.col("_read")]

@@ -37,3 +37,13 @@ def test_repeated_rows_leave_one_text(spark):
     assert repeated_passages.repeated_spans(docs).isEmpty()
     for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.distinct_passages):
         assert sorted(r.text for r in stage(spark, docs, "").collect() if r.text) == sorted(r[1] for r in rows)
+
+
+def test_documents_without_an_id_or_with_the_same_one_stay(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 80), "en", "s", 1) for i in (None, None, None, 1, 2, 2)]
+    docs = spark.createDataFrame([*rows, (None, rows[3][1], "en", "s", 1)], SCHEMA).repartition(3)
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.distinct_passages, corpus_pipeline.mixed_sources):
+        docs = cut_lineage(stage(spark, docs, ""))
+        assert sorted((str(r.doc_id), r.text) for r in docs.collect() if r.text) == sorted((str(r[0]), r[1]) for r in rows)
+        docs = docs.where("text <> ''")

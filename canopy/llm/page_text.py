@@ -5,11 +5,13 @@ their tags and classes, with digits generalised, such as
 ``body/div.post-#/article``.  Menus, footers, adverts, comments and the like
 are left out by tag or class.
 
-1. Each page proposes the container that holds most of its text.
-2. The proposals are counted per host.
-3. Each page is read again, and the blocks inside the first of its host's
-   containers that the page has are its text.  A page that has none of them
-   keeps its own proposal.
+1. Each page proposes its containers of article text: it goes inward to where
+   most of the text is, up to an article or main element, and on the way takes
+   along what stands beside it and has a headline or a fair share of the text.
+2. The proposals are counted per host, for and against each container.
+3. Each page is read again.  Its text is in the containers that at least half of
+   the host's pages with them propose, and in those of its own proposal that
+   the host has no opinion on.  A page that has none of them keeps its proposal.
 
 Character references are decoded, white space in a block becomes one space, and
 blocks are joined by line feeds in page order.  A null or empty page has an
@@ -33,8 +35,10 @@ from canopy.session import cut_lineage, prepare
 
 #: A container keeps this share of the text of the one around it, or that one is proposed.
 MOST = 0.6
-#: Containers of a host that are tried.
-WINNERS = 5
+#: A container beside it with this share belongs to the article, too.
+FAIR = 0.1
+#: Lists, tables and quotes are parts of an article, never all of it, if other text stands beside them.
+_PARTS = {"ul", "ol", "dl", "table", "blockquote", "figure", "details"}
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -54,9 +58,9 @@ _ASIDE = re.compile(
 )
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """Path and text of each block outside the parts that are left out."""
-    out: list[tuple[str, str]] = []
+def blocks(page: str) -> list[tuple[str, str, bool]]:
+    """Path and text of each block outside the parts that are left out, and whether it is a headline."""
+    out: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
     text: list[str] = []
 
@@ -66,7 +70,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
             text.clear()
             if value and not stack[-1][2]:
                 path = next(p for t, p, _ in reversed(stack) if t not in _TEXT)
-                out.append((path, value))
+                out.append((path, value, any(t == "h1" for t, _, _ in stack[-3:])))
 
     at, size = 0, len(page)
     while at < size:
@@ -116,24 +120,47 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return out
 
 
-def proposal(found: list[tuple[str, str]]) -> str | None:
-    """The innermost container that holds most of the text."""
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
+def _holders(path: str) -> list[str]:
+    """The containers around a block at ``path``; the last one, with a slash at its end, is the text directly in it."""
+    steps = path.split("/")
+    return ["/".join(steps[:i]) for i in range(1, len(steps) + 1)] + [path + "/"]
+
+
+def proposal(found: list[tuple[str, str, bool]]) -> dict[str, bool]:
+    """The containers that were looked at, and whether they hold article text."""
     size: Counter[str] = Counter()
-    for path, text in found:
-        steps = path.split("/")
-        for i in range(1, len(steps) + 1):
-            size["/".join(steps[:i])] += len(text)
-    best = ""
-    while inner := [p for p in size if p.rpartition("/")[0] == best and p != best and size[p] >= MOST * size[best]]:
-        best = max(inner, key=lambda p: (size[p], p))
-    return best if size else None
-
-
-def main_text(page: str, winners: list[str]) -> str:
-    """Text of the first of ``winners`` that the page has, or of its own proposal."""
+    inner: dict[str, set[str]] = {}
+    titled = set()
+    for path, text, headline in found:
+        holders = _holders(path)
+        for outer, at in zip([None, *holders], holders, strict=False):
+            size[at] += len(text)
+            inner.setdefault(outer, set()).add(at)
+            if headline:
+                titled.add(at)
+    if not size:
+        return {}
+    best, seen = "", {}
+    while _tag(best) not in ("article", "main"):
+        top = max(inner[best], key=lambda p: (size[p], p))
+        if top.endswith("/") or size[top] < MOST * size[best] or _tag(top) in _PARTS and size[top] < size[best]:
+            break
+        seen[best] = False
+        seen |= {p: p in titled or size[p] >= FAIR * size[best] for p in inner[best] if p != top}
+        best = top
+    return seen | {best: True}
+
+
+def main_text(page: str, wanted: list[str], others: list[str]) -> str:
+    """Text in the containers that the host wants, and in those of the page's proposal that aren't among its ``others``."""
     found = blocks(page)
-    for path in [*winners, proposal(found)]:
-        if path is not None and (kept := [text for at, text in found if at == path or at.startswith(path + "/")]):
+    own = {path for path, holds in proposal(found).items() if holds}
+    for paths in ({*wanted, *own.difference(others)}, own):
+        if kept := [text for at, text, _ in found if not paths.isdisjoint(_holders(at))]:
             return "\n".join(kept)
     return ""
 
@@ -143,12 +170,20 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "page"):
-            paths = [proposal(blocks(x or "")) for x in part["page"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([part["host"], pa.array(paths, pa.string())], names=["host", "path"])
+            pages, votes = Counter(), Counter()
+            for at, x in zip(part["host"].to_pylist(), part["page"].to_pylist(), strict=True):
+                for path, holds in proposal(blocks(x or "")).items():
+                    pages[at, path] += 1
+                    votes[at, path] += holds
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[i] for k in pages], pa.string()) for i in (0, 1)]
+                + [pa.array(list(pages.values()), pa.int64()), pa.array([votes[k] for k in pages], pa.int64())],
+                names=["host", "path", "pages", "votes"],
+            )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "page"):
-            texts = [main_text(x or "", w or []) for x, w in zip(part["page"].to_pylist(), part["paths"].to_pylist(), strict=True)]
+            texts = [main_text(x or "", w or [], o or []) for x, w, o in zip(*(part[c].to_pylist() for c in ("page", "wanted", "others")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part["id"], part["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=["id", "url", "text", "n_chars"],
@@ -157,15 +192,16 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     prepare(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][^:/]*://(?:[^/?#]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("page"))
-    votes = rows.select("host", "page").mapInArrow(propose, "host string, path string").where("path IS NOT NULL")
-    votes = cut_lineage(votes.groupBy("host", "path").agg(F.count("*").alias("n")), "votes")
-    # Only a host's leading containers are gathered; a lone odd page doesn't speak for its host.
-    top = votes.groupBy("host").agg(F.max("n").alias("top"))
-    leading = votes.join(top, "host").where("10 * n >= top")
-    winners = leading.groupBy("host").agg(
-        F.expr(f"transform(slice(sort_array(collect_list(struct(-n AS n, path))), 1, {WINNERS}), x -> x.path)").alias("paths")
+    votes = rows.select("host", "page").mapInArrow(propose, "host string, path string, pages bigint, votes bigint")
+    votes = cut_lineage(votes.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes")), "votes")
+    # Only containers of a tenth of a host's pages are gathered; a lone odd page doesn't speak for its host.
+    top = votes.groupBy("host").agg(F.max("pages").alias("top"))
+    leading = votes.join(top, "host").where("pages > 1 AND 10 * pages >= top")
+    judged = leading.groupBy("host").agg(
+        F.expr("collect_list(path) FILTER (WHERE 2 * votes >= pages)").alias("wanted"),
+        F.expr("collect_list(path) FILTER (WHERE 2 * votes < pages)").alias("others"),
     )
-    return rows.join(winners, "host", "left").select("id", "url", "page", "paths").mapInArrow(
+    return rows.join(judged, "host", "left").select("id", "url", "page", "wanted", "others").mapInArrow(
         read, f"id {rows.schema['id'].dataType.simpleString()}, url string, text string, n_chars bigint"
     ).withColumnsRenamed({"id": key, "url": url})
 

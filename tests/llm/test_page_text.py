@@ -31,3 +31,19 @@ def test_the_host_decides_where_a_page_alone_would_not(spark):
     rows = [(i, "http://h/", page.format("article " * 20, "box")) for i in range(20)] + [(20, "http://h/", page.format("short", "box " * 50))]
     found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found[20] == "short"
+
+
+def texts(spark, pages):
+    rows = [(i, "http://h/" if len(pages) > 9 else f"http://h{i}/", p) for i, p in enumerate(pages)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_all_containers_of_an_article_are_kept(spark):
+    long, list_ = "text " * 99, "<li>" + "item " * 99
+    nested = "<article><header><h1>Title {}</h1></header><div class=entry-content><p>" + long + "</p></div></article>"
+    split = "<div class=page><div class=title><h1>Title {}</h1></div><div class=lead><p>" + "lead " * 30 + "</p></div><div class=text><p>" + long + "</p></div></div>"
+    for page in (nested, split):
+        found = texts(spark, [page.format(i) for i in range(12)])
+        assert all(t.startswith(f"Title {i}\n") and long.strip() in t and ("lead" in t) == (page is split) for i, t in enumerate(found))
+    assert texts(spark, [f"<div class=text><p>before</p><ul>{list_}</ul><p>after</p></div>"])[0].split("\n")[::2] == ["before", "after"]

@@ -56,12 +56,49 @@ _ASIDE = re.compile(
     r"|breadcrumbs?|sidebar|side-bar|widget|footer|header|masthead|comments?|replies|disqus|share|sharing|social|related|recommended"
     r"|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|skip-link|complementary|contentinfo)(?:$|[\s_\-\d])", re.I
 )
+#: Classes that tell about the layout or topic of an element, or mark an article's own header.
+_LAYOUT = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|category|tag)[_-]\S+|(?:comments?|pings?|sharing)[_-](?:open|closed|enabled|disabled)"
+    r"|(?:entry|post|article|story|content)[_-]+header)(?!\S)", re.I
+)
+_HEADER = re.compile(r"(?:^|(?<=[\s_-]))(?:header|masthead)(?=$|[\s_\-\d])", re.I)
+#: A comment may be an article element as well.
+_REPLY = re.compile(r"(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])", re.I)
+
+
+def _is_aside(tag: str, names: str, inside: bool) -> bool:
+    """Whether class, id and role say that an element isn't part of the article; ``inside`` one, headers are."""
+    names = _LAYOUT.sub(" ", names)
+    if tag in ("article", "main"):
+        return bool(_REPLY.search(names))
+    return bool(_ASIDE.search(_HEADER.sub(" ", names) if inside else names))
 
 
 def blocks(page: str) -> list[tuple[str, str, bool]]:
-    """Path and text of each block outside the parts that are left out, and whether it is a headline."""
+    """Path and text of each block outside the parts that are left out, and whether it is a headline.
+
+    If all articles of a page are in elements that are left out by class, and
+    hold more text than the rest, those elements are read after all.
+    """
+    found, around = _read(page, frozenset())
+    if around:
+        again, _ = _read(page, around)
+        if sum(len(b[1]) for b in again) > 2 * sum(len(b[1]) for b in found):
+            return again
+    return found
+
+
+def _read(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, str, bool]], frozenset[int]]:
+    """The blocks, with the elements that start at ``spared`` not left out by class.
+
+    Also where the elements start that are left out by class and hold an
+    article, if there is no article outside them.
+    """
     out: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+    starts: list[int | None] = [None]  # of the elements on the stack that are left out by class; -1: by tag
+    around: set[int] = set()
+    free = False
     text: list[str] = []
 
     def end() -> None:
@@ -97,7 +134,9 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             continue
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(match[3])) if "=" in match[3] else ""
         inside = any(t in ("article", "main") for t, _, _ in stack)
-        away = tag in _OUTSIDE or tag == "header" and not inside or bool(names and tag not in ("html", "body") and _ASIDE.search(names))
+        outside = tag in _OUTSIDE or tag == "header" and not inside
+        aside = bool(names) and tag not in ("html", "body") and match.start() not in spared and _is_aside(tag, names, inside)
+        away = outside or aside
         if tag in _RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = close.end() if close else size
@@ -115,9 +154,15 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
                 else:
                     break
         classes = sorted(set(re.sub(r"\d+", "#", " ".join(a or b or c for k, a, b, c in _NAMES.findall(match[3]) if k.lower() == "class")).split()))
+        del starts[len(stack):]
+        if tag in ("article", "main") and not away:
+            free = free or not stack[-1][2]
+            if -1 not in starts:
+                around.update(x for x in starts if x is not None)
+        starts.append(-1 if outside else match.start() if aside else None)
         stack.append((tag, f"{stack[-1][1]}/{'.'.join([tag, *classes])}", stack[-1][2] or away))
     end()
-    return out
+    return out, frozenset() if free else frozenset(around)
 
 
 def _tag(path: str) -> str:

@@ -47,3 +47,14 @@ def test_all_containers_of_an_article_are_kept(spark):
         found = texts(spark, [page.format(i) for i in range(12)])
         assert all(t.startswith(f"Title {i}\n") and long.strip() in t and ("lead" in t) == (page is split) for i, t in enumerate(found))
     assert texts(spark, [f"<div class=text><p>before</p><ul>{list_}</ul><p>after</p></div>"])[0].split("\n")[::2] == ["before", "after"]
+
+
+def test_class_words_do_not_leave_out_an_article(spark):
+    body, talk = "<h1>Title</h1><p>Some text</p>", "<div class=comments><article class=comment><p>" + "talk " * 50 + "</p></article></div>"
+    pages = [
+        f"<div class='content has-sidebar'>{body}</div>", f"<article class='post comments-open'>{body}</article>{talk}",
+        f"<article class='post category-social'>{body}</article>", f"<div class='header-wide'><article>{body}</article></div>",
+        "<article><div class='entry-header'><h1>Title</h1></div><p>Some text</p></article>", f"<div class=post>{body}</div>{talk}",
+        f"<main>{body}</main><div class=sidebar><article><p>{'other ' * 50}</p></article></div>",
+    ]
+    assert texts(spark, pages) == ["Title\nSome text"] * len(pages)

@@ -1,7 +1,8 @@
 """Find known licences by digests of whole texts in a canonical form.
 
 The canonical form has lower-case letters and digits only, one spelling of
-words that are written in several ways, and no copyright lines.  Texts that
+words that are written in several ways, and no copyright lines.  Where a licence
+goes on in such a line, only the copyright statement is left out.  Texts that
 differ only in such details have equal digests, so a hash join finds them among
 any number of known licences.
 
@@ -21,6 +22,10 @@ from canopy.llm.licence_texts import KNOWN
 from canopy.session import prepare
 
 COPYRIGHT = r"^[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©).*(?:\d{4}|\(c\)|©|all rights reserved)"
+#: How licences and notices begin, which may follow a copyright statement in its line.
+OPENING = (r"(?:permission is hereby granted|permission to use, copy|redistribution and use in|everyone is permitted to copy"
+           r"|(?:(?:this|the) \w+ is )?(?:licen[cs]ed|released|distributed) under )")
+STATEMENT = rf"(?:copyright\b|\(c\)|©).{{0,40}}?(?:\d{{4}}|\(c\)|©).{{0,200}}?(?={OPENING})"
 
 #: Spellings in lower-case texts without spaces and signs, and the one that stands for all.
 SPELLINGS = [("licence", "license"), ("organis", "organiz"), ("authoris", "authoriz"),
@@ -36,11 +41,16 @@ def canonical_lines(text: Column) -> Column:
             out = F.replace(out, F.lit(old), F.lit(new))
         return out
 
+    def marked(line: Column) -> Column:
+        return line.contains("copyright") | line.contains("(c)") | line.contains("©")
+
+    def bare(line: Column) -> Column:
+        return F.when(marked(line), F.regexp_replace(line, STATEMENT, "")).otherwise(line)
+
     def owned(line: Column) -> Column:
-        marked = line.contains("copyright") | line.contains("(c)") | line.contains("©")
-        return F.when(marked, line.rlike(COPYRIGHT)).otherwise(False)
+        return F.when(marked(line), line.rlike(COPYRIGHT)).otherwise(False)
 
-    return F.transform(F.filter(F.split(F.lower(text), "\n"), lambda line: ~owned(line)), form)
+    return F.transform(F.filter(F.transform(F.split(F.lower(text), "\n"), bare), lambda line: ~owned(line)), form)
 
 
 def _digest(form: Column) -> Column:

@@ -1,4 +1,11 @@
-"""Texts of short public licences, and common notices that stand for longer ones."""
+"""Texts of public licences, and common notices that stand for them.
+
+Long texts are in the folder ``licences``, each in a file that is named after
+its licence.
+"""
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
 (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -20,6 +27,52 @@ MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPEC
 WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR
 IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+
+{0}Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+{1}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+
+"""
+_BSD_NAMES = """{2}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+
+"""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_2, BSD_3 = _BSD_START + _BSD_END, _BSD_START + _BSD_NAMES + _BSD_END
+
+
+def _bsd() -> list[tuple[str, str]]:
+    """Both licences with numbered and with other clauses, and with and without a title."""
+    return [
+        (name, title + text.format(*marks))
+        for name, text, titles in (
+            ("BSD-2-Clause", BSD_2, ["", "BSD 2-Clause License\n", 'BSD 2-Clause "Simplified" License\n']),
+            ("BSD-3-Clause", BSD_3, ["", "BSD 3-Clause License\n", 'BSD 3-Clause "New" or "Revised" License\n']),
+        )
+        for title in titles for marks in (("1. ", "2. ", "3. "), ("* ",) * 3)
+    ]
+
+
+def _long() -> list[tuple[str, str]]:
+    """The texts in files, with and without what follows the terms, and as lines of a column, a paragraph or the whole text."""
+    out = []
+    for file in sorted(files(__package__).joinpath("licences").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            terms = re.match(r".*END OF TERMS AND CONDITIONS", text, re.S)
+            for part in [text, *([terms[0]] if terms else [])]:
+                out += [(file.name.removesuffix(".txt"), x) for x in (part, re.sub(r"(?<!\n)\n(?!\n)", " ", part), part.replace("\n", " "))]
+    return out
+
+
 #: Licence name and text.
 KNOWN = [
     ("MIT", MIT),
@@ -34,4 +87,6 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_bsd(),
+    *_long(),
 ]

@@ -1,5 +1,7 @@
+from importlib.resources import files
+
 from canopy.llm import licence_lookup
-from canopy.llm.licence_texts import ISC, MIT
+from canopy.llm.licence_texts import BSD_3, ISC, MIT
 from tests.llm.texts import documents
 
 
@@ -13,3 +15,15 @@ def test_texts_match_in_any_spelling_and_only_as_a_whole(spark):
     found = {tuple(r) for r in licence_lookup.find_licences(documents(spark, texts), known).collect()}
     assert found == {(0, "MIT", True, 0), (1, "ISC", True, 0), (6, "Apache-2.0", False, 1), (7, "CC-BY-NC-4.0", True, 1), (9, "MIT", False, 3)}
     assert licence_lookup.find_licences(documents(spark, texts).limit(0), known).count() == 0
+
+
+def test_full_texts_and_a_copyright_statement_in_the_same_line(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    full = [files("canopy.llm").joinpath("licences", f"{n}.txt").read_text(encoding="utf-8") for n in names]
+    one_line = " ".join(MIT.split())
+    texts = full + [" ".join(t.split()) for t in full] + [
+        f"Copyright (c) 2020 A {one_line}", f"MIT License Copyright (c) 2020 A, B and C. {one_line}",
+        "Copyright 2001 A. All rights reserved.\n" + BSD_3.format("1. ", "2. ", "3. "), "© 2020 A. Licensed under CC BY 4.0.",
+    ]
+    found = licence_lookup.find_licences(documents(spark, texts), licence_lookup.known_licences(spark)).where("whole").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*names, *names, "MIT", "MIT", "BSD-3-Clause", "CC-BY-4.0"]))

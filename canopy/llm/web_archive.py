@@ -10,8 +10,10 @@ manifest; files that it doesn't name don't belong to the archive.
 Of records with equal payloads the one with the smallest key is a response with
 the payload, and the others are revisits that refer to it.  Headers, lengths
 and digests are made anew from the payload.  A null payload counts as empty,
-and a record without a URL is named by its key.  An empty table gives an empty
-archive.
+and a record without a URL is named by its key.  A record without a key is named
+by its digest and number among equal ones, and is always a response.  Where a
+key is repeated, the digest tells which record a revisit refers to.  An empty
+table gives an empty archive.
 
 The folder must be one that all tasks reach, on any store that Arrow can write.
 """
@@ -35,6 +37,8 @@ from canopy.session import prepare, scratch_path
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "urn:record:"
+#: Begins the names of records without a key.
+NO_KEY = "none-"
 
 
 def _store(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -45,7 +49,7 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(key: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(key: int | str, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record of an HTTP response, or a revisit without its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
@@ -71,7 +75,8 @@ def write_archive(
         store, base = _store(folder)
         out, temporary, name, count, size = None, "", "", 0, 0
         done: list[tuple[str, int, int]] = []
-        earlier: tuple[int | None, int | None] = (None, None)  # a revisit's key, and the record it refers to
+        earlier: tuple[tuple, int | None] = ((), None)  # a revisit's key and digest, and the record it refers to
+        last, serial = (), 0  # key and digest of the record before, and how many had the same
 
         def close() -> None:
             out.close()
@@ -79,14 +84,17 @@ def write_archive(
             done.append((name, count, size))
 
         for x in batches:
-            for row in zip(*(x[c] for c in ("id", "refers_to", "url", "payload")), strict=True):
-                at, first, target, data = (v.as_py() for v in row)
+            for row in zip(*(x[c] for c in ("id", "digest", "refers_to", "url", "payload")), strict=True):
+                at, digest, first, target, data = (v.as_py() for v in row)
                 if first is not None:
-                    earlier = (at, first)
+                    earlier = ((at, digest), first)
                     continue
-                refers_to = earlier[1] if earlier[0] == at else None
+                refers_to = earlier[1] if earlier[0] == (at, digest) else None
+                last, serial = (at, digest), serial + 1 if last == (at, digest) else 0
+                if at is None:
+                    at = f"{NO_KEY}{digest}-{serial}"
                 if out is None:
-                    name = f"records-{at:020d}.warc.gz"
+                    name = f"records-{at:020d}-{digest}-{serial}.warc.gz" if isinstance(at, int) else f"records-{at}.warc.gz"
                     temporary, count, size = f".{name}.{uuid.uuid4().hex}", 0, 0
                     out = store.open_output_stream(f"{base}/{temporary}")
                 member = gzip.compress(record(at, target, (data or "").encode(), refers_to, date), 6, mtime=0)
@@ -112,17 +120,17 @@ def write_archive(
     # of its own, just before the page, so that payloads move only once.
     small = rows.where(F.col("size") >= least_revisit).select("id", "digest")
     first = small.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = small.join(first, "digest").where("id <> refers_to").select("id", "refers_to")
-    both = rows.selectExpr("id", "CAST(NULL AS BIGINT) AS refers_to", "url", "payload").unionByName(again, allowMissingColumns=True)
-    order = [F.col("id"), F.col("refers_to").asc_nulls_last()]
-    manifest = both.repartitionByRange("id").sortWithinPartitions(*order).mapInArrow(run, "file string, records bigint, bytes bigint")
+    again = small.join(first, "digest").where("id <> refers_to").select("id", "digest", "refers_to")
+    both = rows.selectExpr("id", "digest", "CAST(NULL AS BIGINT) AS refers_to", "url", "payload").unionByName(again, allowMissingColumns=True)
+    order = [F.col("id"), F.col("digest"), F.col("refers_to").asc_nulls_last()]
+    manifest = both.repartitionByRange("id", "digest").sortWithinPartitions(*order).mapInArrow(run, "file string, records bigint, bytes bigint")
     manifest.write.mode("errorifexists").parquet(f"{folder}/manifest")
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
     """Records of the files that the manifest names.
 
-    Returns ``id``, ``url``, ``record_type``, ``refers_to``,
+    Returns ``id`` (null for records without a key), ``url``, ``record_type``, ``refers_to``,
     ``payload_bytes``, ``payload_digest`` and, with ``payloads``, ``payload``
     (null for revisits).  Files are read as streams, a record at a time.  A
     payload that doesn't match its digest is an error.
@@ -145,7 +153,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = False) -> Da
                     digest, full = head["WARC-Payload-Digest"].removeprefix("sha1:"), head["WARC-Type"] == "response"
                     if full and _digest(payload) != digest:
                         raise ValueError(f"{name}: {head['WARC-Record-ID']} doesn't match its digest")
-                    number = [int(v[1:-1].removeprefix(RECORD)) if (v := head.get(f)) else None for f in ("WARC-Record-ID", "WARC-Refers-To")]
+                    names = [head.get(f, "")[1:-1].removeprefix(RECORD) for f in ("WARC-Record-ID", "WARC-Refers-To")]
+                    number = [int(v) if v and not v.startswith(NO_KEY) else None for v in names]
                     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                     kept = payload.decode() if payloads and full else None
                     rows.append((number[0], head["WARC-Target-URI"], head["WARC-Type"], number[1], size, digest, kept))

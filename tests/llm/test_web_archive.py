@@ -32,3 +32,13 @@ def test_an_empty_table_gives_an_empty_archive(spark, scratch):
     table = spark.createDataFrame([], "page_id bigint, url string, html string")
     web_archive.write_archive(table, f"{scratch}/none")
     assert web_archive.read_archive(spark, f"{scratch}/none").count() == 0
+
+
+def test_missing_and_repeated_keys_lose_no_payload(spark, scratch):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "b"), (None, "a"), (None, "c"), (None, "c"), (None, None)]
+    table = spark.createDataFrame([(i, None, p) for i, p in rows], "page_id bigint, url string, html string").repartition(4)
+    web_archive.write_archive(table, f"{scratch}/keys", file_bytes=1)
+    found = web_archive.read_archive(spark, f"{scratch}/keys", payloads=True).collect()
+    want = [(1, None, "a"), (2, 1, None), (2, None, "b"), (2, None, "b"), (3, 2, None), (None, None, "a"), (None, None, "c"), (None, None, "c"), (None, None, "")]
+    assert sorted(map(str, want)) == sorted(str((r.id, r.refers_to, r.payload)) for r in found)
+    assert len({r.url for r in found if r.id is None}) == 4

@@ -132,7 +132,9 @@ def choose(
         .withColumn("place", place)
     )
     schema = f"id {sized.schema['id'].dataType.simpleString()}, size bigint, source_size bigint, target double, taken bigint, runs {RUNS}"
-    return dealt.groupBy("source", "shard").applyInPandas(_take, schema).withColumnRenamed("id", key)
+    taken = dealt.where("size > 0").groupBy("source", "shard").applyInPandas(_take, schema)
+    nothing = dealt.where("size = 0").selectExpr("id", "size", "source_size", "target", "0L AS taken", f"CAST(array() AS {RUNS}) AS runs")
+    return taken.union(nothing).withColumnRenamed("id", key)
 
 
 def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:

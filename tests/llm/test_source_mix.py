@@ -67,3 +67,14 @@ def test_a_tiny_source_does_not_cut_the_texts_of_others(spark):
     whole = set(texts)
     cut = [r for r in source_mix.mix(docs).collect() if r.text.strip() not in whole]
     assert len(cut) <= 3 and all(texts[r.doc_id].startswith(r.text.strip()) for r in cut)
+
+
+def test_texts_without_words_do_not_meet_in_one_task(spark, monkeypatch):
+    def take(shard):
+        assert shard["size"].all()
+        return _take(shard)
+
+    _take = source_mix._take
+    monkeypatch.setattr(source_mix, "_take", take)
+    rows = source_mix.choose(documents(spark, [None, "", " ", "a b"] * 5, ["a", "b", "b", "b"] * 5)).collect()
+    assert len(rows) == 20 and all((r.taken > 0) == (r["size"] > 0) == bool(r.runs) for r in rows)

@@ -8,7 +8,7 @@ topic is read from Kafka with the same envelope.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Envelope of every topic message.
@@ -38,35 +38,43 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
-def broker_position(timestamp: Column, partition: Column, offset: Column) -> Column:
-    """One order over all records of a broker: by time, then partition, then offset.
+#: Place of a broker record in one arrival order over all topics and partitions.
+POSITION = "STRUCT<ms: BIGINT, topic: INT, partition: INT, offset: BIGINT>"
 
-    Kafka orders records only within a partition.  The three numbers stand
-    side by side in a DECIMAL(38, 0), with room for every offset, so no two
-    records of a topic share a position.
+
+def read_records(records: DataFrame, rank: int) -> DataFrame:
+    """Broker records as topic messages, in the envelope schema with ``seq`` as a :data:`POSITION`.
+
+    ``records`` has ``timestamp``, ``partition``, ``offset`` and ``value``, as
+    the Kafka connector gives them.  A broker orders records only within a
+    partition, so the order is by time, then topic (``rank``), partition and
+    offset.  Structs compare field by field, so every offset has room.
     """
-    parts = [(F.unix_millis(timestamp), 13), (partition, 6), (offset, 19)]
-    return F.concat(*(F.lpad(part.cast("string"), width, "0") for part, width in parts)).cast("decimal(38, 0)")
+    position = F.struct(
+        F.unix_millis("timestamp").alias("ms"), F.lit(rank).alias("topic"), F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+    )
+    return records.select(position.cast(POSITION.lower()).alias("seq"), F.col("timestamp").alias("ts"), "value")
 
 
 def read_kafka_topic(
-    spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True
+    spark: SparkSession, bootstrap_servers: str, topic: str, rank: int = 0, streaming: bool = True
 ) -> DataFrame:
-    """Read a Kafka topic into the envelope schema.
+    """Read a Kafka topic with :func:`read_records`.
 
-    ``seq`` is the :func:`broker_position`, wider than that of stored topics.
-    Needs the Kafka connector on the classpath.
+    ``rank`` places the topic among others whose records come in the same
+    millisecond: 0 for nodes and 1 for products lets products find their
+    parents.  Needs the Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
-    raw = (
+    records = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .load()
     )
-    seq = broker_position(F.col("timestamp"), F.col("partition"), F.col("offset"))
-    return raw.select(seq.alias("seq"), F.col("timestamp").alias("ts"), F.col("value"))
+    return read_records(records, rank)
 
 
 def write_json_lines(df: DataFrame, path: str, column: str = "value") -> None:

@@ -49,13 +49,15 @@ CHANGES = "resolved_changes"
 TABLE = "table"
 MESSAGES = "messages"
 
-NODE_SCHEMA = "id STRING, seq BIGINT, ts TIMESTAMP, parent_id STRING, doc STRING"
-EDGE_SCHEMA = "seq BIGINT, pos INT, product_id STRING, parent_id STRING, opened STRING"
+#: Columns of the state tables.  ``{seq}`` is the type of an arrival position: a
+#: number, or the place of a broker record.
+NODE_SCHEMA = "id STRING, seq {seq}, ts TIMESTAMP, parent_id STRING, doc STRING"
+EDGE_SCHEMA = "seq {seq}, pos INT, product_id STRING, parent_id STRING, opened STRING"
 CHAIN_SCHEMA = (
-    "id STRING, parent_id STRING, seq BIGINT, root_id STRING, depth INT, path ARRAY<STRING>, chain STRING,"
-    " status STRING, mx BIGINT"
+    "id STRING, parent_id STRING, seq {seq}, root_id STRING, depth INT, path ARRAY<STRING>, chain STRING,"
+    " status STRING, mx {seq}"
 )
-TABLE_SCHEMA = "seq BIGINT, pos INT, product_id STRING, parent_id STRING, value STRING"
+TABLE_SCHEMA = "seq {seq}, pos INT, product_id STRING, parent_id STRING, value STRING"
 
 #: Stored edges are partitioned by a hash bucket of their parent id, so the
 #: edges of changed parents are read through dynamic partition pruning.
@@ -86,12 +88,16 @@ class EnrichmentState:
 
     ``publish`` is called with the enriched messages of each micro-batch, in
     ``value``, once they are stored; after a restart it may see the last ones
-    again.
+    again.  ``position`` is the type of ``seq`` in the topics, which all state
+    carries: :data:`canopy.sources.topics.POSITION` for those of a broker.
     """
 
-    def __init__(self, folder: str, publish: Callable[[DataFrame], None] | None = None):
+    def __init__(self, folder: str, publish: Callable[[DataFrame], None] | None = None, position: str = "BIGINT"):
         self.folder = folder.rstrip("/")
         self.publish = publish
+        self.node_schema, self.edge_schema, self.chain_schema, self.table_schema = (
+            schema.format(seq=position) for schema in (NODE_SCHEMA, EDGE_SCHEMA, CHAIN_SCHEMA, TABLE_SCHEMA)
+        )
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -106,14 +112,14 @@ class EnrichmentState:
         # 1. node state and an incrementally settled hierarchy
         new_nodes = nodes.select("id", "seq", "ts", "parent_id", J.to_json_text(F.col("doc")).alias("doc"))
         batches.write_batch(new_nodes, self.path(NODE_STATE), batch_id)
-        previous = _latest_snapshot(spark, self.path(CHAINS), CHAIN_SCHEMA, before=batch_id)
+        previous = _latest_snapshot(spark, self.path(CHAINS), self.chain_schema, before=batch_id)
         unchanged = previous is not None and new_nodes.isEmpty()
         if unchanged:
             chains = previous
         else:
             chains = self._resettle(spark, batch_id, previous)
             batches.write_batch(chains, self.path(CHAINS), batch_id)
-            chains = batches.read_batches(spark, self.path(CHAINS), CHAIN_SCHEMA).where(
+            chains = batches.read_batches(spark, self.path(CHAINS), self.chain_schema).where(
                 F.col("batch_id") == batch_id
             ).drop("batch_id")
 
@@ -140,7 +146,7 @@ class EnrichmentState:
             partition_by="pbucket",
         )
         stored = batches.read_batches(
-            spark, self.path(EDGE_STATE), EDGE_SCHEMA, partitions="batch_id BIGINT, pbucket INT"
+            spark, self.path(EDGE_STATE), self.edge_schema, partitions="batch_id BIGINT, pbucket INT"
         )
         this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "pbucket")
         earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
@@ -153,7 +159,7 @@ class EnrichmentState:
             "seq", "pos", "product_id", "parent_id", "value"
         )
         batches.write_batch(rows, self.path(TABLE), batch_id)
-        written = batches.read_batches(spark, self.path(TABLE), TABLE_SCHEMA).where(F.col("batch_id") == batch_id)
+        written = batches.read_batches(spark, self.path(TABLE), self.table_schema).where(F.col("batch_id") == batch_id)
         batches.write_batch(written.select("value"), self.path(MESSAGES), batch_id, "text")
         if self.publish:
             self.publish(written.select("value"))
@@ -168,10 +174,10 @@ class EnrichmentState:
         chains are rebuilt.  Returns the full snapshot (resolved rows with
         chains, pending rows with ``status`` and no chain).
         """
-        stored = batches.read_batches(spark, self.path(NODE_STATE), NODE_SCHEMA).where(
+        stored = batches.read_batches(spark, self.path(NODE_STATE), self.node_schema).where(
             F.col("batch_id") <= batch_id
         ).drop("batch_id")
-        new_ids = batches.read_batches(spark, self.path(NODE_STATE), NODE_SCHEMA).where(
+        new_ids = batches.read_batches(spark, self.path(NODE_STATE), self.node_schema).where(
             F.col("batch_id") == batch_id
         ).select("id").distinct()
         if previous is None:
@@ -217,12 +223,12 @@ class EnrichmentState:
     # -- readers --------------------------------------------------------------
     def table(self, spark: SparkSession) -> DataFrame:
         """Current enriched-edge table: one row per (seq, pos)."""
-        df = batches.read_batches(spark, self.path(TABLE), TABLE_SCHEMA)
+        df = batches.read_batches(spark, self.path(TABLE), self.table_schema)
         return batches.current(df, ["seq", "pos"])
 
     def resolved(self, spark: SparkSession) -> DataFrame:
         """Current resolved-node table (latest snapshot)."""
-        snap = _latest_snapshot(spark, self.path(CHAINS), CHAIN_SCHEMA, before=1 << 62)
+        snap = _latest_snapshot(spark, self.path(CHAINS), self.chain_schema, before=1 << 62)
         return snap.where("status = 'resolved'").drop("status", "mx")
 
     def messages(self, spark: SparkSession) -> DataFrame:
@@ -239,7 +245,7 @@ def start_enrichment(
     To send the enriched messages to a broker as well, let ``publish`` call
     :func:`canopy.sources.topics.write_kafka_topic`.
     """
-    state = EnrichmentState(state_folder, publish)
+    state = EnrichmentState(state_folder, publish, stream.schema["seq"].dataType.simpleString())
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(state.process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.queryName("catalogue-enrichment").start()

@@ -24,6 +24,11 @@ SENTINEL_VALUE = "\u001fend-of-message"
 #: Types a document id may have: a string or any JSON number.
 _ID_TYPES = "^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
+#: From the end of one number to the next: what lies between, whole strings
+#: included, and the number.  All repeats are possessive, so long messages
+#: need no backtracking.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+
 
 def wrapped_parse(text: Column) -> Column:
     """VARIANT array ``[body, sentinel]``; null when the array is not valid JSON."""
@@ -63,10 +68,40 @@ def is_id_value(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Text of a scalar VARIANT: strings as they are, numbers as their JSON text."""
+    """Text of a scalar VARIANT: strings as they are, numbers in plain form (``10.0`` gives ``10``)."""
     return F.try_variant_get(value, "$", "string")
 
 
+def with_quoted_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string of the same characters."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
+
+
+def respelled(value: Column) -> Column:
+    """True for a number that a VARIANT may spell in another way than the message, such as ``10.0``."""
+    kind = variant_type(value)
+    return F.coalesce(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((kind == "BIGINT") & (as_text(value) == "0")), F.lit(False))
+
+
+def field_as_written(doc: Column, text: Column, name: str) -> Column:
+    """Text of a top-level scalar field, numbers exactly as ``text`` spells them.
+
+    ``text`` is the message that ``doc`` was parsed from.  It is parsed again
+    only if the field holds a number that isn't a plain integer.
+    """
+    value = field(doc, name)
+    exact = field(document(wrapped_parse(with_quoted_numbers(text))), name)
+    return F.when(respelled(value), as_text(exact)).otherwise(as_text(value))
+
+
+def list_as_written(doc: Column, text: Column, name: str) -> Column:
+    """Elements of a top-level array as in :func:`text_list`, numbers as ``text`` spells them."""
+    value = field(doc, name)
+    exact = field(document(wrapped_parse(with_quoted_numbers(text))), name)
+    items = F.try_variant_get(value, "$", "array<variant>")
+    return F.when(F.exists(items, respelled), text_list(exact)).otherwise(text_list(value))
+
+
 def number(value: Column) -> Column:
     """A JSON number as DOUBLE; null for anything else."""
     is_number = variant_type(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
@@ -120,14 +155,6 @@ def open_object_for_key(object_json: Column, key: str) -> Column:
     return F.concat(without_brace, sep, F.lit(f'"{key}":'))
 
 
-def set_key(doc: Column, key: str, value_json: Column) -> Column:
-    """JSON text of ``doc`` with ``key`` set to the JSON text ``value_json``.
-
-    An existing ``key`` is replaced; every other field is kept.
-    """
-    return F.concat(open_object_for_key(json_without_key(doc, key), key), value_json, F.lit("}"))
-
-
 def encode_message(*cols: Column) -> Column:
     """Message body bytes: the columns as one compact UTF-8 JSON object, nulls kept."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

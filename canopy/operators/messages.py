@@ -61,8 +61,8 @@ def classify_nodes(topic: DataFrame) -> DataFrame:
         "ts",
         "value",
         reason.alias("reason"),
-        J.as_text(J.field(F.col("doc"), "id")).alias("id"),
-        J.as_text(J.field(F.col("doc"), "parentId")).alias("parent_id"),
+        J.field_as_written(F.col("doc"), F.col("_text"), "id").alias("id"),
+        J.field_as_written(F.col("doc"), F.col("_text"), "parentId").alias("parent_id"),
         "doc",
     )
 
@@ -85,8 +85,8 @@ def classify_products(topic: DataFrame) -> DataFrame:
         "ts",
         "value",
         reason.alias("reason"),
-        J.as_text(J.field(F.col("doc"), "id")).alias("id"),
-        J.text_list(F.col("_pids")).alias("parent_ids"),
+        J.field_as_written(F.col("doc"), F.col("_text"), "id").alias("id"),
+        J.list_as_written(F.col("doc"), F.col("_text"), "parentIds").alias("parent_ids"),
         "doc",
     )
 

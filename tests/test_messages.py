@@ -168,3 +168,14 @@ def test_encode_round_trip(spark):
     encoded = df.select("seq", F.current_timestamp().alias("ts"), J.encode_message(F.col("id"), F.col("parentId")).alias("value"))
     back = {r.seq: (r.id, r.parent_id, json.loads(r.doc)) for r in M.node_rows(M.classify_nodes(encoded)).collect()}
     assert back == {1: ("a", None, {"id": "a", "parentId": None}), 2: ("b", "a", {"id": "b", "parentId": "a"})}
+
+
+def test_numeric_ids_keep_their_spelling(spark):
+    long = '"' + '\\u00e9 1.0, \\" 2e5 ' * 3000 + '"'
+    spellings = ["10", "10.0", "10.00", "12.50", "1e3", "1E+3", "-0", "0", "0.0", "123456789012345678901234567890.10", "1E400"]
+    nodes = [(i, f'{{"x": {{"id": 10.000, "y": [1.0, "id"]}}, "t": {long}, "id" :\n{n}, "parentId":{n} , "z": -1.50}}') for i, n in enumerate(spellings)]
+    found = M.valid(M.classify_nodes(topic(spark, nodes))).select("seq", "id", "parent_id").collect()
+    assert sorted((r.seq, r.id, r.parent_id) for r in found) == [(i, n, n) for i, n in enumerate(spellings)]
+    products = [(1, f'{{"id": 7.0, "price": 12.50, "parentIds": [{", ".join(spellings)}, "1.0", "a, 2.0", null]}}'), (2, '{"id": 7, "parentIds": [1, 2]}')]
+    found = {r.seq: (r.id, r.parent_ids) for r in M.valid(M.classify_products(topic(spark, products))).collect()}
+    assert found == {1: ("7.0", [*spellings, "1.0", "a, 2.0", "null"]), 2: ("7", ["1", "2"])}

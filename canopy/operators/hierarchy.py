@@ -13,7 +13,7 @@ the loop test is a folder listing.  Settled rows are never rewritten.
 A node settles as
   * ``resolved``: its ancestor reached a root; ``path`` runs root -> node;
   * ``missing``: following parents reaches an id that has no node
-    (``blocking_id`` is that id);
+    (``blocking_id`` is that id, and the segment starts just below it);
   * ``cycle``: following parents enters a cycle (``blocking_id`` is the cycle's
     smallest id).  A node finds itself in its ancestor's segment exactly when
     it lies on a cycle; the cycle's smallest member lists it in ``members``.
@@ -64,7 +64,7 @@ _ROUND_EXPRS = [
              WHEN t_status = '{ACTIVE}' AND pos > 0 THEN '{CYCLE}'
              ELSE t_status END AS status""",
     f"CASE WHEN t_status = '{ACTIVE}' AND pos = 0 THEN t_anc END AS anc",
-    f"CASE WHEN t_status IN ('{ACTIVE}', '{RESOLVED}') AND pos = 0 THEN concat(t_seg, seg) ELSE seg END AS seg",
+    f"CASE WHEN t_status <> '{CYCLE}' AND pos = 0 THEN concat(t_seg, seg) ELSE seg END AS seg",
     f"CASE WHEN t_status IN ('{ACTIVE}', '{RESOLVED}') AND pos = 0 THEN greatest(mx, t_mx) ELSE mx END AS mx",
     f"""CASE WHEN t_id IS NULL THEN anc
              WHEN t_status = '{ACTIVE}' AND pos > 0 THEN array_min(slice(t_seg, CAST(pos + 1 AS INT), CAST(size(t_seg) - pos AS INT)) || seg)
@@ -206,13 +206,20 @@ def chain_parts(nodes: DataFrame) -> DataFrame:
 
 
 def chains(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Nested parent chain per resolved node: (id, chain).
+    """Nested parent chain per resolved node: (id, chain)."""
+    return chains_of_parts(paths, chain_parts(nodes))
+
+
+def chains_of_parts(paths: DataFrame, parts: DataFrame) -> DataFrame:
+    """Nested chains from the :func:`chain_parts` of all nodes on the paths: (id, chain).
+
+    A path may start below the root, at a node whose ``doc_json`` is its chain.
 
     Joins the closure table to every ancestor's document once and concatenates
     the pieces in distance order: the node opened at ``"parent":``, then its
     parent, ..., the root's document, then one ``}`` per level.
     """
-    parts = chain_parts(nodes).withColumnRenamed("id", "ancestor_id")
+    parts = parts.withColumnRenamed("id", "ancestor_id")
     exploded = paths.select("id", "depth", F.posexplode("path").alias("_i", "ancestor_id"))
     rows = exploded.join(parts, "ancestor_id")
     piece = F.when(F.col("_i") == 0, F.col("doc_json")).otherwise(F.col("opened"))

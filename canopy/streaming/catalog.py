@@ -1,32 +1,26 @@
 """Continuous catalogue enrichment over the node and product topics.
 
 Both topics are read as one stream (tagged and unioned) and every micro-batch
-runs in ``foreachBatch``:
-
-1. valid node versions of the batch are appended to the durable node state;
-   the nodes they can affect are settled again (see below);
-   the latest version per id is settled into paths and nested chains, so a
-   child that arrived before its parent waits, without a time limit, until
-   the parent arrives;
-2. chains are compared with the previous snapshot: new, changed and no
-   longer resolved nodes are this batch's *changed* nodes, written as the
-   batch's resolved-node changes;
-3. valid product edges of the batch are appended to the durable edge state;
-4. the output table receives, keyed by (seq, pos), every new edge and every
-   earlier edge whose parent changed, with the product document and the
-   parent's current chain (or JSON null).  Each such row is also published
-   as an enriched message, as the streaming left join would insert it.
-
-Batch ``N`` reads only batches before ``N`` plus what it wrote itself and
-overwrites only its own ``batch_id=N`` folders, so replaying a batch after a
-restart neither loses nor doubles anything.  Progress is checkpointed each
-micro-batch.
-
-Each batch settles only the nodes it can change: new versions, resolved
-nodes below them and pending nodes, against the unaffected resolved nodes.
-Finding the nodes below scans the stored paths (it grows with the
-catalogue); the edges to re-publish are read only from the parent-id hash
-buckets that hold a changed parent (dynamic partition pruning).
+runs in ``foreachBatch``.  Its work grows with what it changes, not with the
+catalogue:
+
+1. *Affected* nodes are those with a message in the batch, and those that have
+   one of them above themselves.  An index from each node to those below it
+   finds them, so no stored path is read.  A child that came before its parent
+   is filed under the id it waits for, without a time limit.
+2. Affected nodes are settled again, against the stored rows of the parents
+   just outside.  Their chains are built from these parents' chains.
+3. Nodes whose row differs from the stored one are written, with new entries
+   of the index.
+4. New product edges are stored by parent id.  They, and the earlier edges of
+   parents whose chain changed, are written to the output table, keyed by
+   (seq, pos), with the parent's current chain or JSON null.  Each such row is
+   also published as an enriched message, as the streaming left join would
+   insert it.
+
+All tables live in a :class:`canopy.streaming.store.Store`: a reader sees a
+micro-batch as a whole or not at all, and one that is repeated after a restart
+neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -40,32 +34,26 @@ from pyspark.sql.streaming import StreamingQuery
 from canopy import session
 from canopy.functions import json_doc as J
 from canopy.operators import enrich, hierarchy, latest, messages
-from canopy.streaming import batches
+from canopy.streaming.store import Store, Table, Update
 
-NODE_STATE = "nodes"
-EDGE_STATE = "edges"
-CHAINS = "chains"
-CHANGES = "resolved_changes"
-TABLE = "table"
-MESSAGES = "messages"
 
-#: Columns of the state tables.  ``{seq}`` is the type of an arrival position: a
-#: number, or the place of a broker record.
-NODE_SCHEMA = "id STRING, seq {seq}, ts TIMESTAMP, parent_id STRING, doc STRING"
-EDGE_SCHEMA = "seq {seq}, pos INT, product_id STRING, parent_id STRING, opened STRING"
-CHAIN_SCHEMA = (
-    "id STRING, parent_id STRING, seq {seq}, root_id STRING, depth INT, path ARRAY<STRING>, chain STRING,"
-    " status STRING, mx {seq}"
-)
-TABLE_SCHEMA = "seq {seq}, pos INT, product_id STRING, parent_id STRING, value STRING"
+def tables(position: str = "BIGINT") -> dict[str, Table]:
+    """The stream's tables.  ``position`` is the type of an arrival position: a number, or the place of a broker record.
 
-#: Stored edges are partitioned by a hash bucket of their parent id, so the
-#: edges of changed parents are read through dynamic partition pruning.
-EDGE_BUCKETS = 64
-
-
-def parent_bucket(col: str = "parent_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(EDGE_BUCKETS)).cast("int")
+    ``path`` of a pending node runs from just below ``blocking_id``, and an
+    entry of ``below`` without an ``ancestor_id`` is a node on or below a cycle.
+    """
+    return {
+        "nodes": Table(
+            f"id STRING, seq {position}, ts TIMESTAMP, parent_id STRING, doc STRING, status STRING, path ARRAY<STRING>,"
+            f" blocking_id STRING, mx {position}, chain STRING", ("id",), "id"
+        ),
+        "below": Table("ancestor_id STRING, id STRING", ("ancestor_id", "id"), "ancestor_id"),
+        "edges": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, opened STRING", ("seq", "pos"), "parent_id"),
+        "enriched": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, value STRING", ("seq", "pos")),
+        "resolved": Table("id STRING, chain STRING"),
+        "messages": Table("value STRING"),
+    }
 
 
 def tagged_topics(nodes: DataFrame, products: DataFrame) -> DataFrame:
@@ -75,16 +63,40 @@ def tagged_topics(nodes: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _latest_snapshot(spark: SparkSession, table: str, schema: str, before: int) -> DataFrame | None:
-    if not batches.table_exists(spark, table):
-        return None
-    df = batches.read_batches(spark, table, schema, before=before)
-    last = df.agg(F.max("batch_id")).scalar()
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+def _settled(update: Update, sent: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that the messages in ``sent`` change, with the chain that each had before (``old_chain``)."""
+    ids = sent.select("id")
+    below, circular = update.current("below", ids).select("id"), update.without_key("below").select("id")
+    affected = session.cut_lineage(ids.union(below).union(circular).distinct(), "affected-nodes")
+    old = session.cut_lineage(update.current("nodes", affected), "stored-nodes")
+    columns = ["id", "seq", "ts", "parent_id", "doc"]
+    versions = session.cut_lineage(latest.latest_per_key(old.select(*columns).unionByName(sent.select(*columns)), "id"), "node-versions")
+    parents = versions.where("parent_id IS NOT NULL").selectExpr("parent_id AS id").distinct().join(affected, "id", "left_anti")
+    outside = session.cut_lineage(update.current("nodes", parents), "outside-nodes")
+    seeds = outside.selectExpr(
+        "id", "parent_id", "seq", "status", "CAST(NULL AS STRING) AS anc", f"IF(status = '{hierarchy.RESOLVED}', array(id), path) AS seg", "mx",
+        "blocking_id", "CAST(NULL AS ARRAY<STRING>) AS members",
+    )
+    state = hierarchy.settle(versions, seeds=seeds).join(affected, "id", "left_semi")
+    # A path starts at the root or at a parent outside, whose chain and path are known.
+    paths = hierarchy.resolved_paths(state)
+    parts = hierarchy.chain_parts(versions.select("id", F.parse_json("doc").alias("doc"))).unionByName(
+        outside.selectExpr("id", "chain AS doc_json", "CAST(NULL AS STRING) AS opened")
+    )
+    tops = outside.where(F.col("status") == hierarchy.RESOLVED).selectExpr("id AS top", "path AS top_path")
+    rows = (
+        state.selectExpr("id", "status", "blocking_id", "mx", "seg", "seg[0] AS top")
+        .join(tops, "top", "left").join(hierarchy.chains_of_parts(paths, parts), "id", "left").join(versions, "id")
+        .selectExpr(*columns, "status", f"IF(status = '{hierarchy.RESOLVED}' AND top_path IS NOT NULL, concat(top_path, slice(seg, 2, size(seg))), seg) AS path",
+                    "blocking_id", "mx", "chain")
+    )
+    before = old.selectExpr("id", "chain AS old_chain", "struct(seq, status, path, blocking_id, chain) AS old")
+    changed = rows.join(before, "id", "left").where("NOT (old <=> struct(seq, status, path, blocking_id, chain))")
+    return session.cut_lineage(changed.selectExpr("*", "old IS NULL OR NOT (old.path <=> path AND old.status = status) AS elsewhere").drop("old"), "changed-nodes")
 
 
 class EnrichmentState:
-    """Locations of the durable state and outputs under one folder.
+    """The durable state and outputs of the enrichment in one folder.
 
     ``publish`` is called with the enriched messages of each micro-batch, in
     ``value``, once they are stored; after a restart it may see the last ones
@@ -93,147 +105,56 @@ class EnrichmentState:
     """
 
     def __init__(self, folder: str, publish: Callable[[DataFrame], None] | None = None, position: str = "BIGINT"):
-        self.folder = folder.rstrip("/")
-        self.publish = publish
-        self.node_schema, self.edge_schema, self.chain_schema, self.table_schema = (
-            schema.format(seq=position) for schema in (NODE_SCHEMA, EDGE_SCHEMA, CHAIN_SCHEMA, TABLE_SCHEMA)
-        )
+        self.folder, self.publish, self.tables = folder, publish, tables(position)
+        self._store: Store | None = None
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def store(self, spark: SparkSession) -> Store:
+        if self._store is None:
+            self._store = Store(spark, self.folder, self.tables)
+        return self._store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        session.prepare(spark)
+        spark = session.prepare(batch.sparkSession)
+        update = self.store(spark).begin(batch_id)
         batch = batch.persist()
         nodes = messages.valid(messages.classify_nodes(batch.where("topic = 'node'").drop("topic")))
         products = messages.valid(messages.classify_products(batch.where("topic = 'product'").drop("topic")))
-
-        # 1. node state and an incrementally settled hierarchy
-        new_nodes = nodes.select("id", "seq", "ts", "parent_id", J.to_json_text(F.col("doc")).alias("doc"))
-        batches.write_batch(new_nodes, self.path(NODE_STATE), batch_id)
-        previous = _latest_snapshot(spark, self.path(CHAINS), self.chain_schema, before=batch_id)
-        unchanged = previous is not None and new_nodes.isEmpty()
-        if unchanged:
-            chains = previous
-        else:
-            chains = self._resettle(spark, batch_id, previous)
-            batches.write_batch(chains, self.path(CHAINS), batch_id)
-            chains = batches.read_batches(spark, self.path(CHAINS), self.chain_schema).where(
-                F.col("batch_id") == batch_id
-            ).drop("batch_id")
-
-        # 2. changed nodes: new, re-chained, or no longer resolved
-        if previous is None:
-            changed = chains.where("status = 'resolved'").select("id", "chain")
-        elif unchanged:
-            changed = chains.limit(0).select("id", "chain")
-        else:
-            old = previous.where("status = 'resolved'").select("id", F.col("chain").alias("_old"))
-            now = chains.where("status = 'resolved'").select("id", "chain")
-            both = now.join(old, "id", "full_outer")
-            changed = both.where(~F.col("chain").eqNullSafe(F.col("_old"))).select("id", "chain")
-        resolved_now = chains.where("status = 'resolved'").drop("status", "mx")
-        batches.write_batch(
-            resolved_now.join(changed.select("id"), "id", "left_semi"), self.path(CHANGES), batch_id
-        )
-        chains = resolved_now
-
-        # 3. edge state
-        new_edges = enrich.product_edges(products).select("seq", "pos", "product_id", "parent_id", "opened")
-        batches.write_batch(
-            new_edges.withColumn("pbucket", parent_bucket()), self.path(EDGE_STATE), batch_id,
-            partition_by="pbucket",
-        )
-        stored = batches.read_batches(
-            spark, self.path(EDGE_STATE), self.edge_schema, partitions="batch_id BIGINT, pbucket INT"
-        )
-        this_batch = stored.where(F.col("batch_id") == batch_id).drop("batch_id", "pbucket")
-        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-        # 4. upserts and published messages
-        parents = changed.select(F.col("id").alias("parent_id")).withColumn("pbucket", parent_bucket())
-        touched = earlier.join(parents, ["parent_id", "pbucket"], "left_semi").drop("pbucket")
-        edges = this_batch.unionByName(touched)
-        rows = enrich.attach_chains(edges, chains.select("id", "chain")).select(
-            "seq", "pos", "product_id", "parent_id", "value"
-        )
-        batches.write_batch(rows, self.path(TABLE), batch_id)
-        written = batches.read_batches(spark, self.path(TABLE), self.table_schema).where(F.col("batch_id") == batch_id)
-        batches.write_batch(written.select("value"), self.path(MESSAGES), batch_id, "text")
+        sent = session.cut_lineage(latest.latest_per_key(nodes.withColumn("doc", J.to_json_text(F.col("doc"))), "id"), "sent-nodes")
+        new = session.cut_lineage(enrich.product_edges(products).drop("parent_ids"), "sent-edges")
+        edges = new
+        if not sent.isEmpty():
+            changed = _settled(update, sent)
+            rechained = changed.where("NOT (chain <=> old_chain)")
+            edges = new.unionByName(update.current("edges", rechained.select("id")))
+            filed = changed.where("elsewhere").withColumn(
+                "ancestor_id", F.explode(F.expr(f"IF(status = '{hierarchy.CYCLE}', array(CAST(NULL AS STRING)), array_distinct(array_compact(path || array(blocking_id))))"))
+            )
+            update.write("nodes", changed)
+            update.write("below", filed.where("NOT (ancestor_id <=> id)"))
+            update.write("resolved", rechained.where("chain IS NOT NULL"))
+        if not new.isEmpty():
+            update.write("edges", new)
+        chains = update.current("nodes", edges.select("parent_id")).select("id", "chain")
+        rows = update.write("enriched", enrich.attach_chains(edges, chains))
+        sent_on = update.write("messages", rows)
+        update.commit()
         if self.publish:
-            self.publish(written.select("value"))
+            self.publish(sent_on)
         batch.unpersist()
 
-    def _resettle(self, spark: SparkSession, batch_id: int, previous: DataFrame | None) -> DataFrame:
-        """Settle the nodes this batch can change; keep every other resolved node.
-
-        Affected: ids with a new version in this batch, resolved nodes whose
-        path holds one of them, and every pending node.  They are settled
-        against the unaffected resolved nodes (as seeds), and only their
-        chains are rebuilt.  Returns the full snapshot (resolved rows with
-        chains, pending rows with ``status`` and no chain).
-        """
-        stored = batches.read_batches(spark, self.path(NODE_STATE), self.node_schema).where(
-            F.col("batch_id") <= batch_id
-        ).drop("batch_id")
-        new_ids = batches.read_batches(spark, self.path(NODE_STATE), self.node_schema).where(
-            F.col("batch_id") == batch_id
-        ).select("id").distinct()
-        if previous is None:
-            affected = stored.select("id").distinct()
-            seeds = None
-            kept = None
-        else:
-            resolved = previous.where("status = 'resolved'")
-            touched = (
-                resolved.select("id", F.explode("path").alias("_a"))
-                .join(new_ids.withColumnRenamed("id", "_a"), "_a", "left_semi")
-                .select("id")
-            )
-            affected = (
-                touched.unionByName(previous.where("status <> 'resolved'").select("id"))
-                .unionByName(new_ids)
-                .distinct()
-            )
-            kept = resolved.join(affected, "id", "left_anti")
-            seeds = kept.selectExpr(
-                "id", "parent_id", "seq", "'resolved' AS status", "CAST(NULL AS STRING) AS anc",
-                "path AS seg", "mx", "CAST(NULL AS STRING) AS blocking_id", "CAST(NULL AS ARRAY<STRING>) AS members",
-            )
-        todo = latest.latest_per_key(stored.join(affected, "id", "left_semi"), "id")
-        state = hierarchy.settle(todo, seeds=seeds).join(affected, "id", "left_semi")
-        paths = hierarchy.resolved_paths(state)
-        ancestors = paths.select(F.explode("path").alias("id")).distinct()
-        docs = latest.latest_per_key(stored.join(ancestors, "id", "left_semi"), "id").withColumn(
-            "doc", F.parse_json("doc")
-        )
-        rebuilt = paths.join(hierarchy.chains(paths, docs), "id").select(
-            "id", "parent_id", "seq", "root_id", "depth", "path", "chain",
-            F.lit("resolved").alias("status"), F.col("resolved_seq").alias("mx"),
-        )
-        waiting = state.where("status <> 'resolved'").select(
-            "id", "parent_id", "seq", F.lit(None).cast("string").alias("root_id"),
-            F.lit(None).cast("int").alias("depth"), F.lit(None).cast("array<string>").alias("path"),
-            F.lit(None).cast("string").alias("chain"), "status", "mx",
-        )
-        snapshot = rebuilt.unionByName(waiting)
-        return snapshot if kept is None else snapshot.unionByName(kept)
-
     # -- readers --------------------------------------------------------------
     def table(self, spark: SparkSession) -> DataFrame:
         """Current enriched-edge table: one row per (seq, pos)."""
-        df = batches.read_batches(spark, self.path(TABLE), self.table_schema)
-        return batches.current(df, ["seq", "pos"])
+        return self.store(spark).last().current("enriched")
 
     def resolved(self, spark: SparkSession) -> DataFrame:
-        """Current resolved-node table (latest snapshot)."""
-        snap = _latest_snapshot(spark, self.path(CHAINS), self.chain_schema, before=1 << 62)
-        return snap.where("status = 'resolved'").drop("status", "mx")
+        """Current resolved-node table."""
+        nodes = self.store(spark).last().current("nodes").where(F.col("status") == hierarchy.RESOLVED)
+        return nodes.selectExpr("id", "parent_id", "seq", "path[0] AS root_id", "size(path) - 1 AS depth", "path", "chain")
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        """Every published message with the batch that published it."""
-        return spark.read.option("basePath", self.path(MESSAGES)).text(self.path(MESSAGES))
+        """Every published message."""
+        return self.store(spark).last().current("messages")
 
 
 def start_enrichment(

@@ -1,11 +1,10 @@
 """Streaming click reports over a folder of click-line files.
 
-Window counts use Structured Streaming's stateful aggregation in update mode,
-so every micro-batch emits the windows it changed with their new totals; a
-``foreachBatch`` sink stores them per batch id (replay-safe) and the current
-report is the latest row per window and website.  Side outputs (US clicks as
-tuple lines, quarantined lines) come from a second query over the same
-source with its own checkpoint.
+No line is dropped as late, so any window may still change.  Its counts
+therefore lie in tables, not in memory: every micro-batch adds the counts of
+its own lines, and readers see their sums (see :mod:`canopy.streaming.store`).
+Side outputs (US clicks as tuple lines, quarantined lines) come from a second
+query over the same source with its own checkpoint.
 """
 
 from __future__ import annotations
@@ -18,9 +17,20 @@ from canopy import session
 from canopy.functions import click_line as CL
 from canopy.operators import clicks as C
 from canopy.streaming import batches
+from canopy.streaming.store import Store, Table
 
 WINDOW_KEYS = ["window_start", "window_end", "website"]
-USERS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, website STRING, user_id STRING, clicks BIGINT, time_spent BIGINT"
+_WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
+_SITE = f"{_WINDOW}, website STRING"
+COUNT_TABLES = {"windows": Table(f"{_SITE}, clicks BIGINT", tuple(WINDOW_KEYS), sums=True)}
+REPORT_TABLES = {
+    "users": Table(f"{_SITE}, user_id STRING, hour BIGINT, clicks BIGINT, time_spent BIGINT", (*WINDOW_KEYS, "user_id", "hour"), "hour", sums=True),
+    "clicks": Table(f"{_SITE}, clicks BIGINT", tuple(WINDOW_KEYS)),
+    "distinct_users": Table(f"{_SITE}, users BIGINT", tuple(WINDOW_KEYS)),
+    "avg_time": Table(f"{_SITE}, avg_time_spent DOUBLE", tuple(WINDOW_KEYS)),
+    "top_site": Table(f"{_SITE}, clicks BIGINT", ("window_start", "window_end")),
+    "bottom_site": Table(f"{_SITE}, clicks BIGINT", ("window_start", "window_end")),
+}
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
@@ -44,74 +54,69 @@ def start_side_outputs(lines: DataFrame, output: str, checkpoint: str, available
     return _start(lines, sink, f"{checkpoint.rstrip('/')}/side", "append", available_now, "click-side-outputs")
 
 
-def window_aggregate(lines: DataFrame, *keys: str) -> DataFrame:
-    """Streaming clicks and time spent per US window and website (and any extra ``keys``)."""
+def _counts(lines: DataFrame, *keys: str) -> DataFrame:
+    """Clicks and time spent per US window and website (and any extra ``keys``) of one micro-batch."""
     us = C.windowed(C.for_country(C.parsed(C.classify(lines))))
     return us.groupBy(*WINDOW_KEYS, *keys).agg(F.count(F.lit(1)).alias("clicks"), F.sum("time_spent").alias("time_spent"))
 
 
-def window_stats(per_user: DataFrame) -> DataFrame:
-    """Per window and website: clicks, distinct users and mean time, from per-user rows."""
-    return per_user.groupBy(*WINDOW_KEYS).agg(
-        F.sum("clicks").alias("clicks"),
-        F.count(F.lit(1)).alias("users"),
-        (F.sum("time_spent") / F.sum("clicks")).alias("avg_time_spent"),
-    )
-
-
 def start_window_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep window counts current: each micro-batch stores the windows it updated."""
-    table = f"{output.rstrip('/')}/windows"
+    """Keep window counts current: each micro-batch adds its own counts."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch, table, batch_id)
+        update = Store(batch.sparkSession, output, COUNT_TABLES).begin(batch_id)
+        update.write("windows", _counts(batch))
+        update.commit()
 
-    agg = window_aggregate(lines).drop("time_spent")
-    return _start(agg, sink, f"{checkpoint.rstrip('/')}/windows", "update", available_now, "click-windows")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/windows", "append", available_now, "click-windows")
 
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The current window table: latest stored row per window and website."""
-    return batches.current(batches.read_batches(spark, f"{output.rstrip('/')}/windows"), WINDOW_KEYS)
+    """The window table as it stands: one row per window and website."""
+    return Store(spark, output, COUNT_TABLES).last().current("windows")
 
 
 def start_us_reports(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the US reports current while the stream runs; read them with :func:`us_report`.
+    """Keep the five US reports current while the stream runs, each in its own table; read them with :func:`us_report`.
 
-    The state is kept per window, website and user, so distinct users are
-    exact without gathering the users of a window.  Each micro-batch stores
-    the rows it changed by the hour of their window, and from these and
-    earlier rows of the same hours it writes the reports of all windows that
-    changed.
+    Clicks are counted per window, website and user, so distinct users are
+    exact without gathering the users of a window.  Each micro-batch adds its
+    counts, and writes the reports of the windows that it changed, from the
+    stored counts of their hours.
     """
-    out = output.rstrip("/")
-    table = f"{out}/users"
+    stores: list[Store] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = session.prepare(batch.sparkSession)
+        if not stores:
+            stores.append(Store(spark, output, REPORT_TABLES))
+        update = stores[0].begin(batch_id)
         hour = F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000)).cast("bigint")
-        batches.write_batch(batch.withColumn("hour", hour), table, batch_id, partition_by="hour")
-        stored = batches.read_batches(batch.sparkSession, table, USERS_SCHEMA, partitions="batch_id BIGINT, hour BIGINT")
-        changed = stored.where(F.col("batch_id") == batch_id).select("hour", "window_start").distinct()
-        rows = stored.where(F.col("batch_id") <= batch_id).join(changed, ["hour", "window_start"], "left_semi").drop("hour")
-        stats = window_stats(batches.current(rows, [*WINDOW_KEYS, "user_id"]))
-        batches.write_batch(C.mark_extremes(stats), f"{out}/reports", batch_id)
+        new = update.write("users", _counts(batch, "user_id").withColumn("hour", hour))
+        windows = new.select("window_start").distinct()
+        rows = update.current("users", new.select("hour")).join(windows, "window_start", "left_semi")
+        stats = session.cut_lineage(rows.groupBy(*WINDOW_KEYS).agg(
+            F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"), (F.sum("time_spent") / F.sum("clicks")).alias("avg_time_spent")
+        ), "window-stats")
+        for name in ("clicks", "distinct_users", "avg_time"):
+            update.write(name, stats)
+        update.write("top_site", C.top_site(stats))
+        update.write("bottom_site", C.bottom_site(stats))
+        update.commit()
 
-    agg = window_aggregate(lines, "user_id")
-    return _start(agg, sink, f"{checkpoint.rstrip('/')}/users", "update", available_now, "click-us-reports")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/users", "append", available_now, "click-us-reports")
 
 
 def us_report(spark: SparkSession, output: str, name: str = "all") -> DataFrame:
     """One of the US reports as it stands: clicks, top_site, bottom_site, distinct_users, avg_time, or all in one table."""
-    now = batches.current(batches.read_batches(spark, f"{output.rstrip('/')}/reports"), WINDOW_KEYS)
-    reports = {
-        "all": now,
-        "clicks": now.select(*WINDOW_KEYS, "clicks"),
-        "top_site": now.where("most_clicked").select(*WINDOW_KEYS, "clicks"),
-        "bottom_site": now.where("least_clicked").select(*WINDOW_KEYS, "clicks"),
-        "distinct_users": now.select(*WINDOW_KEYS, "users"),
-        "avg_time": now.select(*WINDOW_KEYS, "avg_time_spent"),
-    }
-    return reports[name]
+    now = Store(spark, output, REPORT_TABLES).last()
+    if name != "all":
+        return now.current(name)
+    sites = now.current("clicks").join(now.current("distinct_users"), WINDOW_KEYS).join(now.current("avg_time"), WINDOW_KEYS)
+    for report, flag in (("top_site", "most_clicked"), ("bottom_site", "least_clicked")):
+        sites = sites.join(now.current(report).select("window_start", F.col("website").alias(f"_{flag}")), "window_start")
+        sites = sites.withColumn(flag, F.col("website") == F.col(f"_{flag}"))
+    return sites.select(*WINDOW_KEYS, "clicks", "users", "avg_time_spent", "most_clicked", "least_clicked")
 
 
 def run_click_report_stream(spark: SparkSession, lines: DataFrame, output: str, checkpoint: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming keyed state: the latest node per id, with a lifetime that each write resets.
 
-Every micro-batch passes its valid node messages through unchanged and stores
-the latest one of each id, both by built-in aggregates under the batch's own
-id, so a replay replaces them and no message is lost for coming out of order.
-An id is alive while its latest message is younger than the lifetime, measured
-against the largest ``ts`` of all messages, valid or not.
+Every micro-batch passes its valid node messages through unchanged, and stores
+the latest one of each id if it is newer than the stored one.  Each stored
+message is also entered in a calendar, under the hour in which its lifetime
+ends.  As time goes on, only the entries that fall due are read, and an id has
+expired if its latest message has.  Time is the largest ``ts`` of all messages,
+valid or not.
 """
 
 from __future__ import annotations
@@ -16,36 +17,43 @@ from pyspark.sql.streaming import StreamingQuery
 from canopy import session
 from canopy.operators import messages
 from canopy.operators.latest import latest_per_key
-from canopy.streaming import batches
+from canopy.streaming.store import Store, Table
 
+_NODE = "id STRING, seq BIGINT, ts TIMESTAMP, parent_id STRING, doc STRING"
+TABLES = {
+    "messages": Table(_NODE),
+    "latest": Table(_NODE, ("id",), "id"),
+    "calendar": Table("hour BIGINT, id STRING", ("hour", "id"), "hour"),
+    "expired": Table(_NODE),
+    "clock": Table("micros BIGINT"),
+}
 COLUMNS = ["id", "seq", "ts", "parent_id", "doc"]
-
-
-def _latest(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
-    stored = batches.read_batches(spark, f"{out}/latest", before=None if upto is None else upto + 1)
-    return latest_per_key(stored.select(*COLUMNS), "id")
+HOUR = 3_600_000_000
 
 
 def start_node_state(
     topic: DataFrame, output: str, checkpoint: str, lifetime: str = "24 hours", available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``messages``, ``latest``, ``newest`` and ``expired`` tables of each micro-batch in ``output``."""
-    out = output.rstrip("/")
+    """Keep the tables ``messages``, ``latest`` and ``expired`` current in ``output``."""
+    stores: list[Store] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batches.write_batch(batch.agg(F.max("ts").alias("newest")), f"{out}/newest", batch_id)
-        batches.write_batch(messages.node_rows(messages.classify_nodes(batch)).select(*COLUMNS), f"{out}/messages", batch_id)
-        passed = spark.read.parquet(batches.batch_path(f"{out}/messages", batch_id))
-        batches.write_batch(latest_per_key(passed, "id"), f"{out}/latest", batch_id)
-        newest = batches.read_batches(spark, f"{out}/newest", "newest TIMESTAMP", before=batch_id + 1)
-        start = F.lit("0001-01-01").cast("timestamp")
-        earlier = F.coalesce(newest.where(F.col("batch_id") < batch_id).agg(F.max("newest")).scalar(), start)
-        life = F.expr(f"INTERVAL {lifetime}")
-        gone = _latest(spark, out, batch_id).where(
-            (F.col("ts") <= newest.agg(F.max("newest")).scalar() - life) & (F.col("ts") + life > earlier)
-        )
-        batches.write_batch(gone, f"{out}/expired", batch_id)
+        if not stores:
+            stores.append(Store(spark, output, TABLES))
+        update = stores[0].begin(batch_id)
+        passed = update.write("messages", messages.node_rows(messages.classify_nodes(batch)))
+        stored = update.current("latest", passed.select("id")).selectExpr("id", "seq AS old_seq")
+        newer = latest_per_key(passed.select(*COLUMNS), "id").join(stored, "id", "left").where("old_seq IS NULL OR seq > old_seq")
+        new = update.write("latest", newer)
+        end = f"unix_micros(ts + INTERVAL {lifetime})"
+        update.write("calendar", new.selectExpr(f"{end} DIV {HOUR} AS hour", "id"))
+        before = update.current("clock").agg(F.max("micros")).first()[0] or 0
+        now = max(before, batch.agg(F.max(F.unix_micros("ts"))).first()[0] or 0)
+        update.write("clock", spark.range(1).select(F.lit(now).alias("micros")))
+        due = update.rows("calendar").where(F.col("hour").between(before // HOUR, now // HOUR)).select("id")
+        update.write("expired", update.current("latest", due).where(f"{end} > {before}L AND {end} <= {now}L"))
+        update.commit()
 
     writer = topic.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
@@ -54,9 +62,9 @@ def start_node_state(
 
 def alive_nodes(spark: SparkSession, output: str, lifetime: str = "24 hours") -> DataFrame:
     """Ids whose latest message is younger than ``lifetime`` at the newest message."""
-    out = output.rstrip("/")
-    newest = batches.read_batches(spark, f"{out}/newest").agg(F.max("newest")).scalar()
-    return _latest(spark, out).where(F.col("ts") > newest - F.expr(f"INTERVAL {lifetime}")).select(*COLUMNS)
+    state = Store(spark, output, TABLES).last()
+    newest = state.current("clock").agg(F.max("micros")).scalar()
+    return state.current("latest").where(F.unix_micros(F.expr(f"ts + INTERVAL {lifetime}")) > newest).select(*COLUMNS)
 
 
 def run_node_state(spark: SparkSession, topic: DataFrame, output: str, checkpoint: str) -> DataFrame:

@@ -7,8 +7,8 @@ see all of a micro-batch or nothing.  A micro-batch that is repeated after a
 restart starts from the last commit before it.
 
 Runs are merged like the digits of a counter: once a level has
-:data:`MERGE` runs, they become one run of the next level, with the newest row
-of each key.  So a table has few runs at any time, and a row is copied only a
+:data:`MERGE` runs, they become one run of the next level, with one row for
+each key.  So a table has few runs at any time, and a row is copied only a
 few times however long the stream runs.  Replaced runs are removed if this
 process made them; :meth:`Store.unused` lists those of earlier ones.
 
@@ -32,24 +32,30 @@ BUCKETS = 16
 
 @dataclass(frozen=True)
 class Table:
-    """Columns, the key of a row (none: all rows are kept), and the column that rows are looked up by."""
+    """Columns, the key of a row (none: all rows are kept), and the column that rows are looked up by.
+
+    The rows of a key replace each other, or add up if the table holds ``sums``.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
     lookup: str | None = None
+    sums: bool = False
 
 
 def _bucket(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
 
 
-def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The row of each key that the latest micro-batch wrote."""
-    if not key:
+def _merged(rows: DataFrame, table: Table) -> DataFrame:
+    """One row for each key: the one that the latest micro-batch wrote, or the sum of all."""
+    if not table.key:
         return rows
-    others = [c for c in rows.columns if c not in key]
+    others = [c for c in rows.columns if c not in table.key]
+    if table.sums:
+        return rows.groupBy(*table.key).agg(*(F.max(c).alias(c) if c == "batch" else F.sum(c).alias(c) for c in others)).select(*rows.columns)
     packed = F.max_by(F.struct(*others), "batch").alias("_row")
-    return rows.groupBy(*key).agg(packed).select(*(F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in rows.columns))
+    return rows.groupBy(*table.key).agg(packed).select(*(F.col(c) if c in table.key else F.col(f"_row.{c}").alias(c) for c in rows.columns))
 
 
 @dataclass
@@ -71,12 +77,12 @@ class Update:
         return reader.parquet(*(f"{self.store.folder}/{path}" for path, _ in runs)).drop("run")
 
     def current(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key, or only the rows whose lookup column is among ``keys`` (one column)."""
+        """The row of each key as it stands, or only the rows whose lookup column is among ``keys`` (one column)."""
         table, rows = self.store.tables[name], self.rows(name)
         if keys is not None:
             wanted = keys.toDF(table.lookup).distinct().withColumn("bucket", _bucket(F.col(table.lookup)))
             rows = rows.join(wanted, [table.lookup, "bucket"], "left_semi")
-        return _newest(rows.drop("bucket"), table.key).drop("batch")
+        return _merged(rows.drop("bucket"), table).drop("batch")
 
     def without_key(self, name: str) -> DataFrame:
         """Rows whose lookup column is null."""
@@ -94,7 +100,7 @@ class Update:
         columns = [f.split()[0] for f in table.schema.split(", ")]
         rows = rows.select(*columns, "batch")
         if table.lookup:
-            rows = rows.withColumn("bucket", _bucket(F.col(table.lookup))).repartition("bucket")
+            rows = rows.withColumn("bucket", _bucket(F.col(table.lookup))).repartition("bucket").sortWithinPartitions("bucket", table.lookup)
         writer = rows.write.partitionBy("bucket") if table.lookup else rows.write
         self.store.made.add(path)
         writer.parquet(f"{self.store.folder}/{path}")
@@ -111,7 +117,7 @@ class Update:
 
     def _merge(self, name: str, level: int) -> None:
         old = [run for run in self.runs[name] if run[1] == level]
-        merged = self._run(name, _newest(self.rows(name, old).drop("bucket"), self.store.tables[name].key), level + 1)
+        merged = self._run(name, _merged(self.rows(name, old).drop("bucket"), self.store.tables[name]), level + 1)
         self.runs[name] = [run for run in self.runs[name] if run[1] != level] + [merged]
 
 

@@ -2,7 +2,7 @@
 
 A stored click line has ``file`` (log file name), ``line_no`` (from 1), ``ts``
 (time the click was logged) and ``value`` (the raw line).  Raw text logs are
-read whole per file so that every line keeps its file name and line number.
+read in splits of any size; every line keeps its file name and line number.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.session import cut_lineage
 
 #: Schema of a stored click-line table.
 CLICK_LINE_SCHEMA = "file STRING, line_no INT, ts TIMESTAMP, value STRING"
@@ -29,50 +30,51 @@ def read_click_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _placed_lines(reader, path: str, ts: Column | None) -> DataFrame:
+    """Lines of text files with their file and the split that they were read in."""
+    lines = reader.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"), (ts if ts is not None else F.current_timestamp()).alias("ts"), "value",
+    )
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Click lines with their line numbers, from those of :func:`read_text_log_stream`.
+
+    A file may be read in many splits by many tasks.  Each split counts its
+    lines, and the sums of the counts before it give its first line number.
+    Lines are written once, so that both steps see them in the same places.
+    """
+    placed = cut_lineage(placed.withColumn("place", F.monotonically_increasing_id()), "log-lines")
+    splits = placed.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = "coalesce(sum(n) OVER (PARTITION BY path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    starts = splits.selectExpr("path", "split", f"{before} - first + 1 AS shift")
+    return placed.join(starts, ["path", "split"]).select("file", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "ts", "value")
+
+
 def read_text_logs(spark: SparkSession, path: str, ts: Column | None = None) -> DataFrame:
     """Read raw text log files as click lines with file name and line number.
 
-    Each file is read whole (log files are per server and hour, so bounded),
-    split at ``\\n`` and numbered from 1.  A final empty piece after the last
-    line break is not a line.  ``ts`` defaults to the read time, the clock
-    the click report used when logs carry no timestamp of their own.
+    Lines end at ``\\n`` only and are numbered from 1.  ``ts`` defaults to the
+    read time, the clock the click report used when logs carry no timestamp of
+    their own.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
-        F.split(F.col("value"), "\n", -1).alias("lines"),
-    )
-    lines = files.select("file", "lines", F.posexplode("lines").alias("i", "value"))
-    last_empty = (F.col("i") == F.size("lines") - 1) & (F.col("value") == "")
-    return lines.where(~last_empty).select(
-        "file",
-        (F.col("i") + 1).cast("int").alias("line_no"),
-        (ts if ts is not None else F.current_timestamp()).alias("ts"),
-        "value",
-    )
+    return number_lines(_placed_lines(spark.read, path, ts))
 
 
 def read_text_log_stream(spark: SparkSession, path: str, ts: Column | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw text log files as a stream of click lines, each file read whole.
+    """Raw text log files as a stream of lines with their splits.
 
-    Same columns as :func:`read_text_logs`; ``ts`` defaults to the time the
-    micro-batch reads the file.
+    A file is read within one micro-batch, where :func:`number_lines` gives
+    its lines their numbers; the streaming click reports do that.  ``ts`` defaults
+    to the time the micro-batch reads the file.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
-        F.split(F.col("value"), "\n", -1).alias("lines"),
-    )
-    lines = files.select("file", "lines", F.posexplode("lines").alias("i", "value"))
-    last_empty = (F.col("i") == F.size("lines") - 1) & (F.col("value") == "")
-    return lines.where(~last_empty).select(
-        "file",
-        (F.col("i") + 1).cast("int").alias("line_no"),
-        (ts if ts is not None else F.current_timestamp()).alias("ts"),
-        "value",
-    )
+    return _placed_lines(reader, path, ts)
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canopy import session
 from canopy.functions import click_line as CL
 from canopy.operators import clicks as C
+from canopy.sources.click_log import number_lines
 from canopy.streaming import batches
 from canopy.streaming.store import Store, Table
 
@@ -33,8 +34,11 @@ REPORT_TABLES = {
 }
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    def numbered(batch: DataFrame, batch_id: int) -> None:
+        sink(batch if "line_no" in batch.columns else number_lines(batch), batch_id)
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(numbered)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.queryName(name).start()
 
@@ -51,7 +55,7 @@ def start_side_outputs(lines: DataFrame, output: str, checkpoint: str, available
         batches.write_batch(C.quarantined(classified), f"{out}/quarantine", batch_id)
         classified.unpersist()
 
-    return _start(lines, sink, f"{checkpoint.rstrip('/')}/side", "append", available_now, "click-side-outputs")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/side", available_now, "click-side-outputs")
 
 
 def _counts(lines: DataFrame, *keys: str) -> DataFrame:
@@ -68,7 +72,7 @@ def start_window_counts(lines: DataFrame, output: str, checkpoint: str, availabl
         update.write("windows", _counts(batch))
         update.commit()
 
-    return _start(lines, sink, f"{checkpoint.rstrip('/')}/windows", "append", available_now, "click-windows")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/windows", available_now, "click-windows")
 
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -104,7 +108,7 @@ def start_us_reports(lines: DataFrame, output: str, checkpoint: str, available_n
         update.write("bottom_site", C.bottom_site(stats))
         update.commit()
 
-    return _start(lines, sink, f"{checkpoint.rstrip('/')}/users", "append", available_now, "click-us-reports")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/users", available_now, "click-us-reports")
 
 
 def us_report(spark: SparkSession, output: str, name: str = "all") -> DataFrame:
@@ -178,7 +182,7 @@ def start_late_window_counts(
         batches.write_batch(total.withColumn("closed", F.col("window_end") <= watermark(newest)), f"{out}/windows", batch_id)
         batch.unpersist()
 
-    return _start(lines, sink, f"{checkpoint.rstrip('/')}/late-windows", "append", available_now, "click-late-windows")
+    return _start(lines, sink, f"{checkpoint.rstrip('/')}/late-windows", available_now, "click-late-windows")
 
 
 def run_late_window_counts(

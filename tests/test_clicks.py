@@ -178,8 +178,9 @@ def test_text_log_stream(spark, tmp_path):
     (src / "web03-20261102-07.log").write_text("u1,n,ip,US,a.example,3\nbad line\n")
     out = tmp_path / "out"
     stream = click_log.read_text_log_stream(spark, str(src))
-    q = stream.writeStream.format("parquet").option("checkpointLocation", str(out / "_chk")).trigger(
-        availableNow=True).start(str(out / "rows"))
+    q = stream.writeStream.option("checkpointLocation", str(out / "_chk")).foreachBatch(
+        lambda batch, _: click_log.number_lines(batch).write.mode("append").parquet(str(out / "rows"))
+    ).trigger(availableNow=True).start()
     q.awaitTermination()
     q.stop()
     got = sorted((r.file, r.line_no, r.value) for r in spark.read.parquet(str(out / "rows")).collect())
@@ -211,3 +212,21 @@ def test_report_from_a_folder_of_raw_logs(spark, tmp_path):
         "(u1,n,ip,US,a.example,3)", "(u3,n,ip,US,b.example,4)"
     ]
     assert spark.read.parquet(found["quarantine"]).count() == 1
+
+
+def test_long_logs_are_numbered_across_splits(spark, tmp_path):
+    # Made-up log files that are cut into splits of 500 bytes.
+    files = {f"web{k:02d}-20261102-00.log": [f"line {i} " + "x" * (i * 7 % 90) + "\r" * (i % 2) for i in range(n)] for k, n in enumerate((400, 0, 1, 90))}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n" * (len(lines) % 2))
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(name) for name in sizes]
+    try:
+        spark.conf.set(sizes[0], "500")
+        spark.conf.set(sizes[1], "10")
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        found = click_log.read_text_logs(spark, str(tmp_path)).collect()
+    finally:
+        for name, value in zip(sizes, before):
+            spark.conf.set(name, value)
+    assert sorted((r.file, r.line_no, r.value) for r in found) == sorted((f, i + 1, v) for f, lines in files.items() for i, v in enumerate(lines))

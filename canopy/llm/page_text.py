@@ -21,10 +21,14 @@ an empty result.
 
 from __future__ import annotations
 
+import bisect
+import functools
+import hashlib
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +44,9 @@ FAIR = 0.1
 #: Lists, tables and quotes are parts of an article, never all of it, if other text stands beside them.
 _PARTS = {"ul", "ol", "dl", "table", "blockquote", "figure", "details"}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+_TAG = re.compile(r"<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+_OPENING = re.compile("</?[a-zA-Z]")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content isn't markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -74,29 +80,106 @@ def _is_aside(tag: str, names: str, inside: bool) -> bool:
     return bool(_ASIDE.search(_HEADER.sub(" ", names) if inside else names))
 
 
-def blocks(page: str) -> list[tuple[str, str, bool]]:
+@functools.lru_cache(maxsize=100_000)
+def _key(outer: int, step: str) -> int:
+    """Key of a container from that of the one around it; equal for equal paths in all pages."""
+    return int.from_bytes(hashlib.blake2b(b"%d/%s" % (outer, step.encode("utf-8", "replace")), digest_size=8).digest(), "big", signed=True)
+
+
+class _Paths:
+    """Paths of containers, each stored as its last step and the number of the path before it."""
+
+    def __init__(self):
+        self.outer, self.step, self.key, self.found = [0], [""], [0], {}
+
+    def add(self, outer: int, step: str) -> int:
+        number = self.found.get((outer, step))
+        if number is None:
+            number = self.found[outer, step] = len(self.step)
+            self.outer.append(outer)
+            self.step.append(step)
+            self.key.append(_key(self.key[outer], step))
+        return number
+
+    def tag(self, number: int) -> str:
+        return self.step[number].partition(".")[0]
+
+
+class _Tags:
+    """Finds the tags of a page from left to right, in time that grows with its length only.
+
+    A tag ends at the first ``>`` outside quotes.  On a page where some don't
+    end at all, all possible ends are worked out once, from right to left.
+    """
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        self.marks: list[int] | None = None
+        self.ends: list[bool] = []
+
+    def _work_out(self) -> None:
+        self.marks = [m.start() for m in re.finditer("[>\"']", self.page)]
+        self.ends = [False] * (len(self.marks) + 1)
+        later: dict[str, int] = {}
+        for i in range(len(self.marks) - 1, -1, -1):
+            mark = self.page[self.marks[i]]
+            self.ends[i] = mark == ">" or mark in later and self.ends[later[mark] + 1]
+            later[mark] = i
+
+    def next(self, at: int) -> re.Match | None:
+        while (at := self.page.find("<", at)) >= 0:
+            if self.page.startswith("<!--", at):
+                return _COMMENT.match(self.page, at)
+            if at > self.last:
+                at = self.page.find("<!--", at)
+                return _COMMENT.match(self.page, at) if at >= 0 else None
+            if self.marks is None or self.page[at + 1 : at + 2] in ("!", "?") or self.ends[bisect.bisect_left(self.marks, at)]:
+                if match := _TAG.match(self.page, at):
+                    return match
+                if self.marks is None and _OPENING.match(self.page, at):
+                    self._work_out()
+            at += 1
+        return None
+
+
+class _Element(NamedTuple):
+    """An open element: its tag, the container that its text is in, and how it stands to what is left out."""
+
+    tag: str
+    path: int
+    container: int
+    away: bool
+    #: Whether it is in an article, and in an element that is left out by tag.
+    inside: bool
+    outside: bool
+    #: Where the nearest elements start that are left out by class, from the inner to the outer ones.
+    asides: tuple | None
+
+
+def blocks(page: str) -> tuple[_Paths, list[tuple[int, str, bool]]]:
     """Path and text of each block outside the parts that are left out, and whether it is a headline.
 
     If all articles of a page are in elements that are left out by class, and
     hold more text than the rest, those elements are read after all.
     """
-    found, around = _read(page, frozenset())
+    paths, found, around = _read(page, frozenset())
     if around:
-        again, _ = _read(page, around)
-        if sum(len(b[1]) for b in again) > 2 * sum(len(b[1]) for b in found):
-            return again
-    return found
+        again, more, _ = _read(page, around)
+        if sum(len(b[1]) for b in more) > 2 * sum(len(b[1]) for b in found):
+            return again, more
+    return paths, found
 
 
-def _read(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, str, bool]], frozenset[int]]:
+def _read(page: str, spared: frozenset[int]) -> tuple[_Paths, list[tuple[int, str, bool]], frozenset[int]]:
     """The blocks, with the elements that start at ``spared`` not left out by class.
 
     Also where the elements start that are left out by class and hold an
     article, if there is no article outside them.
     """
-    out: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
-    starts: list[int | None] = [None]  # of the elements on the stack that are left out by class; -1: by tag
+    paths, tags = _Paths(), _Tags(page)
+    out: list[tuple[int, str, bool]] = []
+    stack = [_Element("", 0, 0, False, False, False, None)]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with a tag, on the stack
     around: set[int] = set()
     free = False
     text: list[str] = []
@@ -105,35 +188,39 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, str, bool]
         if text:
             value = " ".join(html.unescape("".join(text)).split())
             text.clear()
-            if value and not stack[-1][2]:
-                path = next(p for t, p, _ in reversed(stack) if t not in _TEXT)
-                out.append((path, value, any(t == "h1" for t, _, _ in stack[-3:])))
+            if value and not stack[-1].away:
+                out.append((stack[-1].container, value, any(e.tag == "h1" for e in stack[-3:])))
+
+    def pop() -> None:
+        places[stack.pop().tag].pop()
 
     at, size = 0, len(page)
     while at < size:
-        match = _TAG.search(page, at)
+        match = tags.next(at)
         text.append(page[at : match.start() if match else size])
         if not match:
             break
         at = match.end()
-        tag = (match[2] or "").lower()
+        tag = (match[2] or "").lower() if match.re is _TAG else ""
         if tag == "br":
             text.append(" ")
         if not tag or tag in _VOID and tag != "hr":
             continue
         if match[1]:
             if tag in _INLINE:
-                if stack[-1][0] == tag:
+                if stack[-1].tag == tag:
                     end()
-                    stack.pop()
+                    pop()
                 continue
             end()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if places[tag]:
+                depth = places[tag][-1]
+                while len(stack) > depth:
+                    pop()
             continue
-        names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(match[3])) if "=" in match[3] else ""
-        inside = any(t in ("article", "main") for t, _, _ in stack)
+        named = _NAMES.findall(match[3]) if "=" in match[3] else []
+        names = " ".join(a or b or c for _, a, b, c in named)
+        inside = stack[-1].inside
         outside = tag in _OUTSIDE or tag == "header" and not inside
         aside = bool(names) and tag not in ("html", "body") and match.start() not in spared and _is_aside(tag, names, inside)
         away = outside or aside
@@ -141,87 +228,95 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[tuple[str, str, bool]
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = close.end() if close else size
             continue
-        if tag in _INLINE:
-            if not away:
-                continue
+        if tag in _INLINE and not away:
+            continue
         end()
         if tag == "hr":
             continue
         if tag not in _INLINE:
-            while stack[-1][0] in _INLINE or stack[-1][0] in _TEXT and (tag in _TEXT or stack[-1][0] == "p"):
-                if stack[-1][0] == tag or tag not in ("ul", "ol", "p") or stack[-1][0] not in ("li", "dd", "td", "th"):
-                    stack.pop()
+            while stack[-1].tag in _INLINE or stack[-1].tag in _TEXT and (tag in _TEXT or stack[-1].tag == "p"):
+                if stack[-1].tag == tag or tag not in ("ul", "ol", "p") or stack[-1].tag not in ("li", "dd", "td", "th"):
+                    pop()
                 else:
                     break
-        classes = sorted(set(re.sub(r"\d+", "#", " ".join(a or b or c for k, a, b, c in _NAMES.findall(match[3]) if k.lower() == "class")).split()))
-        del starts[len(stack):]
+        top = stack[-1]
         if tag in ("article", "main") and not away:
-            free = free or not stack[-1][2]
-            if -1 not in starts:
-                around.update(x for x in starts if x is not None)
-        starts.append(-1 if outside else match.start() if aside else None)
-        stack.append((tag, f"{stack[-1][1]}/{'.'.join([tag, *classes])}", stack[-1][2] or away))
+            free = free or not top.away
+            asides = None if top.outside else top.asides
+            while asides and asides[0] not in around:
+                around.add(asides[0])
+                asides = asides[1]
+        classes = sorted(set(re.sub(r"\d+", "#", " ".join(a or b or c for k, a, b, c in named if k.lower() == "class")).split()))
+        path = paths.add(top.path, ".".join([tag, *classes]))
+        places[tag].append(len(stack))
+        stack.append(_Element(
+            tag, path, top.container if tag in _TEXT else path, top.away or away, inside or tag in ("article", "main"), top.outside or outside,
+            (match.start(), top.asides) if aside and not outside else top.asides,
+        ))
     end()
-    return out, frozenset() if free else frozenset(around)
-
-
-def _tag(path: str) -> str:
-    return path.rpartition("/")[2].partition(".")[0]
+    return paths, out, frozenset() if free else frozenset(around)
 
 
-def _holders(path: str) -> list[str]:
-    """The containers around a block at ``path``; the last one, with a slash at its end, is the text directly in it."""
-    steps = path.split("/")
-    return ["/".join(steps[:i]) for i in range(1, len(steps) + 1)] + [path + "/"]
+def proposal(paths: _Paths, found: list[tuple[int, str, bool]]) -> dict[int, bool]:
+    """Keys of the containers that were looked at, and whether they hold article text.
 
-
-def proposal(found: list[tuple[str, str, bool]]) -> dict[str, bool]:
-    """The containers that were looked at, and whether they hold article text."""
-    size: Counter[str] = Counter()
-    inner: dict[str, set[str]] = {}
-    titled = set()
-    for path, text, headline in found:
-        holders = _holders(path)
-        for outer, at in zip([None, *holders], holders, strict=False):
-            size[at] += len(text)
-            inner.setdefault(outer, set()).add(at)
-            if headline:
-                titled.add(at)
-    if not size:
+    The text directly in a container counts as one more container inside it.
+    """
+    own = [(paths.add(at, ""), len(text), headline) for at, text, headline in found]
+    size, titled = [0] * len(paths.step), [False] * len(paths.step)
+    for at, n, headline in own:
+        size[at] += n
+        titled[at] |= headline
+    inner: defaultdict[int, list[int]] = defaultdict(list)
+    for at in range(len(size) - 1, 0, -1):  # a container is numbered before those inside it
+        if size[at]:
+            outer = paths.outer[at]
+            size[outer] += size[at]
+            titled[outer] |= titled[at]
+            inner[outer].append(at)
+    if not size[0]:
         return {}
-    best, seen = "", {}
-    while _tag(best) not in ("article", "main"):
-        top = max(inner[best], key=lambda p: (size[p], p))
-        if top.endswith("/") or size[top] < MOST * size[best] or _tag(top) in _PARTS and size[top] < size[best]:
+    best, seen = 0, {}
+    while paths.tag(best) not in ("article", "main"):
+        top = max(inner[best], key=lambda p: (size[p], paths.step[p]))
+        if not paths.step[top] or size[top] < MOST * size[best] or paths.tag(top) in _PARTS and size[top] < size[best]:
             break
-        seen[best] = False
-        seen |= {p: p in titled or size[p] >= FAIR * size[best] for p in inner[best] if p != top}
+        seen[paths.key[best]] = False
+        seen |= {paths.key[p]: titled[p] or size[p] >= FAIR * size[best] for p in inner[best] if p != top}
         best = top
-    return seen | {best: True}
+    return seen | {paths.key[best]: True}
 
 
-def main_text(page: str, wanted: list[str], others: list[str]) -> str:
+def main_text(page: str, wanted: list[int], others: list[int]) -> str:
     """Text in the containers that the host wants, and in those of the page's proposal that aren't among its ``others``."""
-    found = blocks(page)
-    own = {path for path, holds in proposal(found).items() if holds}
-    for paths in ({*wanted, *own.difference(others)}, own):
-        if kept := [text for at, text, _ in found if not paths.isdisjoint(_holders(at))]:
+    paths, found = blocks(page)
+    own = {key for key, holds in proposal(paths, found).items() if holds}
+    for keys in ({*wanted, *own.difference(others)}, own):
+        holds = [False] * len(paths.step)
+        for at, key in enumerate(paths.key):
+            holds[at] = key in keys or holds[paths.outer[at]]
+        if kept := [text for at, text, _ in found if holds[paths.add(at, "")]]:
             return "\n".join(kept)
     return ""
 
 
-def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
-    """``key``, ``url``, ``text`` and ``n_chars`` of each page."""
+def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", share: float = 0.1) -> DataFrame:
+    """``key``, ``url``, ``text`` and ``n_chars`` of each page.
+
+    A host has an opinion on a container if several of its pages have it, and
+    at least ``share`` as many as have its most frequent one.  On other
+    containers each page decides for itself.
+    """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "page"):
             pages, votes = Counter(), Counter()
             for at, x in zip(part["host"].to_pylist(), part["page"].to_pylist(), strict=True):
-                for path, holds in proposal(blocks(x or "")).items():
+                for path, holds in proposal(*blocks(x or "")).items():
                     pages[at, path] += 1
                     votes[at, path] += holds
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[i] for k in pages], pa.string()) for i in (0, 1)]
+                [pa.array([k[0] for k in pages], pa.string()), pa.array([k[1] for k in pages], pa.int64())]
                 + [pa.array(list(pages.values()), pa.int64()), pa.array([votes[k] for k in pages], pa.int64())],
                 names=["host", "path", "pages", "votes"],
             )
@@ -237,11 +332,10 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     prepare(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][^:/]*://(?:[^/?#]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("page"))
-    votes = rows.select("host", "page").mapInArrow(propose, "host string, path string, pages bigint, votes bigint")
+    votes = rows.select("host", "page").mapInArrow(propose, "host string, path bigint, pages bigint, votes bigint")
     votes = cut_lineage(votes.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes")), "votes")
-    # Only containers of a tenth of a host's pages are gathered; a lone odd page doesn't speak for its host.
     top = votes.groupBy("host").agg(F.max("pages").alias("top"))
-    leading = votes.join(top, "host").where("pages > 1 AND 10 * pages >= top")
+    leading = votes.join(top, "host").where(f"pages > 1 AND pages >= {share} * top")
     judged = leading.groupBy("host").agg(
         F.expr("collect_list(path) FILTER (WHERE 2 * votes >= pages)").alias("wanted"),
         F.expr("collect_list(path) FILTER (WHERE 2 * votes < pages)").alias("others"),

@@ -1,3 +1,5 @@
+import time
+
 from canopy.llm import page_text
 
 # Pages made up for the test.
@@ -58,3 +60,13 @@ def test_class_words_do_not_leave_out_an_article(spark):
         f"<main>{body}</main><div class=sidebar><article><p>{'other ' * 50}</p></article></div>",
     ]
     assert texts(spark, pages) == ["Title\nSome text"] * len(pages)
+
+
+def test_malformed_pages_take_time_in_proportion_to_their_length():
+    start, text = time.monotonic(), "word"
+    assert page_text.main_text("<a " * 350_000, [], []).startswith("<a <a")
+    assert page_text.main_text("<a '\"" * 200_000 + f"></a><p>{text}</p>", [], []).endswith(text)
+    assert page_text.main_text("<div>x" * 100_000 + f"<article>{text * 50_000}</article>", [], []) == text * 50_000
+    assert page_text.main_text("<div class=sidebar><article>x" * 30_000, [], []).startswith("x\nx")
+    assert page_text.main_text("<div>" * 50_000 + "</p></b>" * 50_000 + text, [], []) == text
+    assert time.monotonic() - start < 60

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.row_keys import with_row_keys
+from canopy.llm.row_keys import unused, with_row_keys
 from canopy.llm.word_arrays import Texts, slices
 from canopy.session import cut_lineage, prepare
 
@@ -202,11 +202,12 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
 
     names, schema = docs.columns, docs.schema
     docs, key = with_row_keys(docs, key)
+    own, found = unused(docs.columns, "_id", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             texts, column = Texts(part[text]), part[text].to_pylist()
-            for i, spans in enumerate(part["_spans"].to_pylist()):
+            for i, spans in enumerate(part[found].to_pylist()):
                 if not spans:
                     continue
                 at, kept, raw = 0, [], column[i].encode()
@@ -219,10 +220,10 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
                 [pa.array(column, part.schema.field(n).type) if n == text else part[n] for n in names], names=names
             )
 
-    spans = repeated_spans(docs, least, key, text).groupBy(F.col(key).alias("_id")).agg(
-        F.collect_list(F.struct("start_word", "n_words")).alias("_spans")
+    spans = repeated_spans(docs, least, key, text).groupBy(F.col(key).alias(own)).agg(
+        F.collect_list(F.struct("start_word", "n_words")).alias(found)
     )
-    return docs.join(spans, docs[key] == spans["_id"], "left").drop("_id").mapInArrow(cut, schema)
+    return docs.join(spans, docs[key] == spans[own], "left").drop(own).mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

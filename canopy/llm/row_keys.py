@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from canopy.session import cut_lineage
 
-ROW = "_row"
+def unused(names: list[str], *wanted: str) -> list[str]:
+    """The ``wanted`` names, with underscores before those that ``names`` has already, in any case."""
+    taken = {name.lower() for name in names}
+    out = []
+    for name in wanted:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
 
 
 def with_row_keys(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, str]:
@@ -15,25 +23,26 @@ def with_row_keys(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, str]
 
     That is ``key`` itself where it will do.  Otherwise the rows are numbered in
     the order of ``key``, those without one last, and written once with their
-    numbers in :data:`ROW`, so that every later use sees the same ones.  Equal
+    numbers in a new column, so that every later use sees the same ones.  Equal
     tables get equal numbers, however they are partitioned.
     """
     if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
         return docs, key
+    row, content, read, at, part, start = unused(docs.columns, "_row", "_content", "_read", "_at", "_part", "_start")
     # Equal rows are told apart by where they were read, so that many of them don't meet in one task.
-    order = [F.col(key).asc_nulls_last(), F.col("_content"), F.col("_read")]
+    order = [F.col(key).asc_nulls_last(), F.col(content), F.col(read)]
     placed = cut_lineage(
-        docs.withColumns({"_content": F.xxhash64(*docs.columns), "_read": F.monotonically_increasing_id()})
-        .repartitionByRange(*order).sortWithinPartitions(*order).drop("_content", "_read")
-        .withColumn("_at", F.monotonically_increasing_id()),
+        docs.withColumns({content: F.xxhash64(*docs.columns), read: F.monotonically_increasing_id()})
+        .repartitionByRange(*order).sortWithinPartitions(*order).drop(content, read)
+        .withColumn(at, F.monotonically_increasing_id()),
         "numbered",
     )
-    part = F.shiftright("_at", 33)
-    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    number = F.shiftright(at, 33)
+    sizes = sorted(placed.groupBy(number.alias("part")).count().collect())
     starts, total = [], 0
-    for number, count in sizes:
-        starts.append((number, total))
+    for task, count in sizes:
+        starts.append((task, total))
         total += count
-    starts = docs.sparkSession.createDataFrame(starts, "_part bigint, _start bigint")
-    numbered = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
-    return numbered.withColumn(ROW, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).drop("_part", "_start", "_at"), ROW
+    starts = docs.sparkSession.createDataFrame(starts, f"{part} bigint, {start} bigint")
+    numbered = placed.withColumn(part, number).join(F.broadcast(starts), part)
+    return numbered.withColumn(row, F.col(start) + F.col(at).bitwiseAND(F.lit((1 << 33) - 1))).drop(part, start, at), row

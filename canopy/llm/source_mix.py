@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm.row_keys import with_row_keys
+from canopy.llm.row_keys import unused, with_row_keys
 from canopy.llm.word_arrays import Texts, slices
 from canopy.session import cut_lineage, prepare
 
@@ -146,12 +146,13 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) ->
     """
     names, schema = docs.columns, docs.schema
     docs, key = with_row_keys(docs, key)
+    own, found = unused(docs.columns, "_id", "_runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             texts, raw = Texts(part[text]), part[text].to_pylist()
             rows, copies = [], []
-            for i, runs in enumerate(part["_runs"].to_pylist()):
+            for i, runs in enumerate(part[found].to_pylist()):
                 data = raw[i].encode()
                 word = np.append(texts.starts[texts.first[i] : texts.first[i + 1]] - texts.offsets[i], len(data))
                 for turn in range(max(r["times"] for r in runs)):
@@ -162,8 +163,8 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) ->
                 [pa.array(copies, again[n].type) if n == text else again[n] for n in names], names=names
             )
 
-    taken = choose(docs, key=key, text=text, **options).where("taken > 0").select(F.col(key).alias("_id"), F.col("runs").alias("_runs"))
-    return docs.join(taken, docs[key] == taken["_id"]).drop("_id").mapInArrow(run, schema)
+    taken = choose(docs, key=key, text=text, **options).where("taken > 0").select(F.col(key).alias(own), F.col("runs").alias(found))
+    return docs.join(taken, docs[key] == taken[own]).drop(own).mapInArrow(run, schema)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,15 @@ def test_documents_without_an_id_or_with_the_same_one_stay(spark):
         docs = cut_lineage(stage(spark, docs, ""))
         assert sorted((str(r.doc_id), r.text) for r in docs.collect() if r.text) == sorted((str(r[0]), r[1]) for r in rows)
         docs = docs.where("text <> ''")
+
+
+def test_columns_with_the_names_of_helpers_pass_through(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 80), "en", "s", 1) for i in (None, 1, 2, 2, 3)]
+    names = ["_id", "_row", "_runs", "_spans", "_text", "_key", "_at", "_part", "host", "id", "n", "size", "runs"]
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *(f"concat('{n}', doc_id) AS {n}" for n in names))
+    columns, want = docs.dtypes, sorted(map(str, docs.drop("n_chars").collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = cut_lineage(stage(spark, docs, ""), name)
+        assert docs.dtypes == columns and sorted(map(str, docs.drop("n_chars").collect())) == want, name
+    assert corpus_pipeline.packed_sequences(spark, docs, "").count() == len(rows)

@@ -199,7 +199,9 @@ def _blocks(rows: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
         {"outside": F.lit(False), "j": F.expr("CAST(pmod(xxhash64(id), all_blocks) AS INT)"),
          "i": F.expr("explode(sequence(0, out_blocks - 1))")}
     )
-    return outside.unionByName(everyone).drop("out_blocks", "all_blocks")
+    # Without this, rows would stay where the join by group left them, and one task would compare a whole group.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return outside.unionByName(everyone).drop("out_blocks", "all_blocks").repartition(tasks, group, "i", "j")
 
 
 def _strays(buckets: DataFrame, vertices: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
@@ -218,7 +220,7 @@ def _strays(buckets: DataFrame, vertices: DataFrame, labels: DataFrame, similari
     )
     sizes = mixed.select("bucket", "all_blocks", "out_blocks")
     rows = labelled.join(mixed.select("bucket", "family"), "bucket").withColumn("outside", F.expr("label <> family"))
-    blocks = _blocks(rows, sizes, "bucket").join(vertices.select("id", "n_shingles", "sketch"), "id")
+    blocks = _blocks(rows.join(vertices.select("id", "n_shingles", "sketch"), "id"), sizes, "bucket")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         out, every = group[group["outside"]], group[~group["outside"]]

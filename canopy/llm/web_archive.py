@@ -172,7 +172,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = False) -> Da
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=list(kinds))
 
     files = spark.read.schema("file string, records bigint, bytes bigint").parquet(f"{folder}/manifest").select("file")
-    found = files.repartition(F.col("file")).mapInArrow(
+    # As many tasks as files: a number of its own keeps small names from being put together.
+    found = files.repartition(max(files.count(), 1), "file").mapInArrow(
         run, "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload string"
     )
     return found if payloads else found.drop("payload")

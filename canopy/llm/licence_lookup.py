@@ -25,7 +25,9 @@ COPYRIGHT = r"^[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©).*(?:\d{4}|\(c\)|©|all rig
 #: How licences and notices begin, which may follow a copyright statement in its line.
 OPENING = (r"(?:permission is hereby granted|permission to use, copy|redistribution and use in|everyone is permitted to copy"
            r"|(?:(?:this|the) \w+ is )?(?:licen[cs]ed|released|distributed) under )")
-STATEMENT = rf"(?:copyright\b|\(c\)|©).{{0,40}}?(?:\d{{4}}|\(c\)|©).{{0,200}}?(?={OPENING})"
+#: The first copyright statement of a line, up to where a licence goes on, however many owners it names.
+STATEMENT = (r"^((?:(?!(?:copyright\b|\(c\)|©).{0,40}?(?:\d{4}|\(c\)|©)).)*+)"
+             rf"(?:copyright\b|\(c\)|©).*?(?={OPENING})")
 
 #: Spellings in lower-case texts without spaces and signs, and the one that stands for all.
 SPELLINGS = [("licence", "license"), ("organis", "organiz"), ("authoris", "authoriz"),
@@ -45,7 +47,7 @@ def canonical_lines(text: Column) -> Column:
         return line.contains("copyright") | line.contains("(c)") | line.contains("©")
 
     def bare(line: Column) -> Column:
-        return F.when(marked(line), F.regexp_replace(line, STATEMENT, "")).otherwise(line)
+        return F.when(marked(line), F.regexp_replace(line, STATEMENT, "$1")).otherwise(line)
 
     def owned(line: Column) -> Column:
         return F.when(marked(line), line.rlike(COPYRIGHT)).otherwise(False)

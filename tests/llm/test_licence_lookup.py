@@ -24,6 +24,7 @@ def test_full_texts_and_a_copyright_statement_in_the_same_line(spark):
     texts = full + [" ".join(t.split()) for t in full] + [
         f"Copyright (c) 2020 A {one_line}", f"MIT License Copyright (c) 2020 A, B and C. {one_line}",
         "Copyright 2001 A. All rights reserved.\n" + BSD_3.format("1. ", "2. ", "3. "), "© 2020 A. Licensed under CC BY 4.0.",
+        f"Copyright (c) 2020 {', '.join(f'Made-up Owner {i}' for i in range(900))} {one_line}",
     ]
     found = licence_lookup.find_licences(documents(spark, texts), licence_lookup.known_licences(spark)).where("whole").collect()
-    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*names, *names, "MIT", "MIT", "BSD-3-Clause", "CC-BY-4.0"]))
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*names, *names, "MIT", "MIT", "BSD-3-Clause", "CC-BY-4.0", "MIT"]))

@@ -15,6 +15,10 @@ The plan follows the linear grouping scheme:
    longest that still fits, which wins back what rounding gave away;
 4. small pieces and the large ones left over go where they fit best, longest
    first, opening new sequences when none has room.
+
+For some lengths, rounding gives away more than the configurations save.  So
+all pieces are planned by best fit alone as well, which needs the same counts
+only, and the plan with fewer sequences is used.
 """
 
 from __future__ import annotations
@@ -134,9 +138,11 @@ def plan(counts: np.ndarray) -> np.ndarray:
                 ranges = filled
             for first, n, free in ranges:
                 out.free[free].append((first, n))
+    plain = _Plan(counts.astype(np.int64), room)
     for length in range(room, 0, -1):
         out.fit(length)
-    return np.array(out.runs, dtype=np.int64).reshape(-1, 6)
+        plain.fit(length)
+    return np.array(min(out, plain, key=lambda p: p.opened).runs, dtype=np.int64).reshape(-1, 6)
 
 
 def place(parts: DataFrame, most: int = 1024) -> DataFrame:

@@ -82,4 +82,4 @@ def test_plans_place_every_piece_once(most):
             placed[length] += count
             rows += [{"sequence_id": sequence + k // each, "offset": offset + k % each * length, "length": length} for k in range(count)]
         assert (placed == counts).all()
-        assert check(rows, most) <= 1.01 * best_fit(lengths, most) + 2
+        assert check(rows, most) <= best_fit(lengths, most)

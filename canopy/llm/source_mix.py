@@ -8,10 +8,11 @@ Targets become whole numbers of equal blocks of words by Sainte-Laguë
 apportionment: each next block goes to the source with the highest quotient of
 target and odd divisor.  A source's blocks are spread over its shards in the
 same way: with a common divisor, the highest quotients amount to rounding, so
-every shard finds its own quota.  A shard then lays its documents out in a
-seeded order, takes all of them as often as the quota allows, and the first ones
-once more until it is met.  So at most one document of a shard is cut, and its
-beginning is what comes once more.
+every shard finds its own quota, a whole number of blocks.  A shard then lays
+its documents out in a seeded order, over and over, and takes its blocks from
+the start of this row.  So at most one document of a shard is cut, and its
+beginning is what comes once more.  Where the last block ends within a block of
+a whole turn, the turn's end counts instead, so that no scraps of texts arise.
 
 Texts that are null or without words have size 0 and give nothing; a null
 source is a source of its own, last in order; equal inputs and seeds give
@@ -87,13 +88,14 @@ def _plan(sources: list, weights: Sequence[float]) -> pa.Table:
 
 
 def _take(shard: pd.DataFrame) -> pd.DataFrame:
-    """Take a shard's documents equally often, and the first ones in its order once more."""
+    """Take a shard's quota of blocks: all documents equally often, and the first ones in its order once more."""
     shard = shard.sort_values(["place", "id", "size"])
     size, block = shard["size"].to_numpy(), int(shard["block"].iloc[0])
     end = np.cumsum(size)
     words = int(end[-1])
-    wanted = int(words * int(shard["quota"].iloc[0]) * block / max(1, int(shard["source_size"].iloc[0])) + 0.5)
-    often, extra = divmod(min(wanted, MOST_REPEATS * words), max(1, words))
+    quota, source_size = int(shard["quota"].iloc[0]), int(shard["source_size"].iloc[0])
+    blocks = (2 * words * quota + source_size) // (2 * source_size)
+    often, extra = divmod(min(blocks * block, MOST_REPEATS * words), words)
     if min(extra if often else words, words - extra) < block:  # no document is cut for less than a block
         often, extra = often + (2 * extra > words), 0
     more = np.clip(extra - (end - size), 0, size)

@@ -1,6 +1,8 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from canopy.llm import source_mix
@@ -78,3 +80,19 @@ def test_texts_without_words_do_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(source_mix, "_take", take)
     rows = source_mix.choose(documents(spark, [None, "", " ", "a b"] * 5, ["a", "b", "b", "b"] * 5)).collect()
     assert len(rows) == 20 and all((r.taken > 0) == (r["size"] > 0) == bool(r.runs) for r in rows)
+
+
+def test_a_shard_takes_whole_blocks_or_all_of_its_documents():
+    rng = np.random.default_rng(12)
+    for _ in range(300):
+        size, block = rng.integers(1, 90, rng.integers(1, 60)), int(rng.integers(1, 40))
+        words = int(size.sum())
+        source_size = words * int(rng.integers(1, 5))
+        quota = int(rng.integers(0, 3 * source_size // block + 1))
+        shard = pd.DataFrame({"id": range(len(size)), "place": rng.permutation(len(size)), "size": size, "source_size": source_size,
+                              "target": 0.0, "quota": quota, "block": block})
+        found = source_mix._take(shard)
+        taken = int(found["taken"].sum())
+        assert taken % block == 0 or taken % words == 0
+        assert abs(taken - quota * block * words / source_size) <= 1.5 * block
+        assert sum(len({r["times"] for r in runs}) > 1 or (found["taken"][i] % size[i] != 0) for i, runs in found["runs"].items()) <= 1

@@ -207,3 +207,48 @@ def sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
         "user_id", F.col("_first.ts").alias("session_start"), F.col("_last.ts").alias("session_end"), "clicks", "websites",
         F.col("_first.website").alias("entry_site"), F.col("_last.website").alias("exit_site"), "time_spent",
     )
+
+
+def site_flows(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Moves from one website to the next within the visits of :func:`sessions`.
+
+    Per pair of websites: moves, the users who made them, their share of all
+    clicks on the first website, and the mean time spent there before.  Only
+    the first and last clicks of a user's hours are put in order over all time,
+    so a crawler's clicks are sorted hour by hour.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("hour")
+    here = F.struct("ts", "file", "line_no", "website", "time_spent").alias("here")
+    placed = clicks.select("user_id", hour, here)
+    following = F.lead("here").over(Window.partitionBy("user_id", "hour").orderBy("here"))
+    hours = placed.groupBy("user_id", "hour").agg(F.max("here").alias("here"), F.min("here").alias("first"))
+    next_hour = F.lead("first").over(Window.partitionBy("user_id").orderBy("hour"))
+    steps = placed.select("user_id", "here", following.alias("next")).union(hours.select("user_id", "here", next_hour.alias("next")))
+    moves = steps.where(F.col("next.ts") <= F.col("here.ts") + F.expr(f"INTERVAL {gap}"))
+    per_user = moves.groupBy(F.col("here.website").alias("from_site"), F.col("next.website").alias("to_site"), "user_id").agg(
+        F.count("*").alias("moves"), F.sum("here.time_spent").alias("time_spent")
+    )
+    flows = per_user.groupBy("from_site", "to_site").agg(
+        F.sum("moves").alias("moves"), F.count("*").alias("users"), F.sum("time_spent").alias("time_spent")
+    )
+    clicked = clicks.groupBy(F.col("website").alias("from_site")).agg(F.count("*").alias("clicks"))
+    return flows.join(clicked, "from_site").select(
+        "from_site", "to_site", "moves", "users", (F.col("moves") / F.col("clicks")).alias("share"),
+        (F.col("time_spent") / F.col("moves")).alias("avg_time_spent"),
+    )
+
+
+def corrections(clicks: DataFrame) -> DataFrame:
+    """What late clicks change in window counts that an hourly load has published before.
+
+    All log files of an hour are loaded together, hour after hour.  One row for
+    each load, window and website where the load adds clicks to a window that
+    ended by the start of the load's hour, with the counts before and after.
+    """
+    loads = windowed(clicks.withColumn("load_hour", file_hour(F.col("file")))).groupBy(
+        "load_hour", "window_start", "window_end", "website"
+    ).agg(F.count("*").alias("added"))
+    so_far = Window.partitionBy("window_start", "website").orderBy("load_hour").rowsBetween(Window.unboundedPreceding, 0)
+    return loads.withColumn("new_clicks", F.sum("added").over(so_far)).where("window_end <= load_hour").select(
+        "load_hour", "window_start", "website", (F.col("new_clicks") - F.col("added")).alias("old_clicks"), "new_clicks"
+    )

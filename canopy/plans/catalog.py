@@ -173,17 +173,21 @@ def node_moves(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def offer(doc: Column) -> Column:
+    """Price, currency and stock of a product document."""
+    return F.struct(
+        J.number(J.field(doc, "price")).alias("price"),
+        J.string(J.field(doc, "currency")).alias("currency"),
+        J.whole_number(J.field(doc, "stock")).alias("stock"),
+    )
+
+
 def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid product message that changed price, currency or stock, with the values before and after.
 
     Compared with the product's previous valid message; a missing value counts as a value.
     """
-    offer = F.struct(
-        J.number(J.field(F.col("doc"), "price")).alias("price"),
-        J.string(J.field(F.col("doc"), "currency")).alias("currency"),
-        J.whole_number(J.field(F.col("doc"), "stock")).alias("stock"),
-    )
-    sent = _catalog(spark, tables).valid_products.select("seq", "ts", "id", offer.alias("offer"))
+    sent = _catalog(spark, tables).valid_products.select("seq", "ts", "id", offer(F.col("doc")).alias("offer"))
     changed = latest.value_changes(session.cut_lineage(sent, "offers"), "id", "offer")
     values = [F.col(f"{side}.{name}").alias(f"{age}_{name}") for name in ("price", "currency", "stock")
               for age, side in (("old", "old_offer"), ("new", "offer"))]

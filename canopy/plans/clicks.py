@@ -101,6 +101,16 @@ def click_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return C.sessions(C.parsed(_classified(spark, tables)))
 
 
+def click_site_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Where visitors go next from each website, how often, and how long they stayed before."""
+    return C.site_flows(C.parsed(_classified(spark, tables)))
+
+
+def click_report_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of earlier windows of the US click report that each hourly load of log files corrects."""
+    return C.corrections(_us(spark, tables))
+
+
 def report_on_folder(spark: SparkSession, source: str, output: str, raw: bool = False) -> dict:
     """Batch click report from one location to another.
 

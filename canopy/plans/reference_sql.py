@@ -25,6 +25,8 @@ _PREFIX = {
     "click_distinct_users": "us_clicks.sql",
     "click_avg_time": "us_clicks.sql",
     "click_sessions": "us_clicks.sql",
+    "click_site_flows": "us_clicks.sql",
+    "click_report_corrections": "us_clicks.sql",
 }
 
 

@@ -1,7 +1,10 @@
+import random
+import re
+from collections import Counter
 from importlib.resources import files
 
 from canopy.llm import licence_lookup
-from canopy.llm.licence_texts import BSD_3, ISC, MIT
+from canopy.llm.licence_texts import BSD_3, ISC, KNOWN, MIT
 from tests.llm.texts import documents
 
 
@@ -28,3 +31,40 @@ def test_full_texts_and_a_copyright_statement_in_the_same_line(spark):
     ]
     found = licence_lookup.find_licences(documents(spark, texts), licence_lookup.known_licences(spark)).where("whole").collect()
     assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*names, *names, "MIT", "MIT", "BSD-3-Clause", "CC-BY-4.0", "MIT"]))
+
+
+def plain_lines(text):
+    """Canonical lines of a text whose copyright lines hold nothing else."""
+    out = []
+    for line in text.lower().split("\n"):
+        if not re.match(r"\W*copyright .*\d{4}", line):
+            line = re.sub(r"[\W_]+", "", line.replace("&", "and"))
+            for old, new in licence_lookup.SPELLINGS:
+                line = line.replace(old, new)
+            out.append(line)
+    return out
+
+
+def test_lookups_equal_a_comparison_with_every_licence(spark):
+    rng = random.Random(15)
+    known = [(name, text) for name, text in KNOWN if len(text) < 2500 and "opyright (" not in text and "©" not in text]
+    texts = []
+    for _ in range(150):
+        text = rng.choice(known)[1]
+        if rng.random() < 0.5:  # other signs and breaks between the words
+            text = "".join(w + rng.choice([" "] * 9 + ["\n", "  ", ", ", " - "]) for w in text.split())
+        text = rng.choice([str, str.upper, str.title])(text).replace("License", rng.choice(["License", "Licence"]))
+        for extra in rng.choices(["Copyright 2020 Made-up Owner", "", "another line", rng.choice(known)[1]], k=rng.randrange(3)):
+            text = rng.choice([f"{extra}\n{text}", f"{text}\n{extra}"])
+        texts.append(text if rng.random() < 0.9 else text[:-9])
+    forms = {}
+    for name, text in known:
+        forms.setdefault("".join(plain_lines(text)), set()).add(name)
+    want = set()
+    for i, text in enumerate(texts):
+        lines = plain_lines(text)
+        whole, single = forms.get("".join(lines), set()), Counter(n for x in lines for n in forms.get(x, ()))
+        want |= {(i, name, name in whole, single[name]) for name in whole | set(single)}
+    assert len(known) > 5 and len({w[2] for w in want}) == 2
+    table = spark.createDataFrame(known, "licence string, text string")
+    assert {tuple(r) for r in licence_lookup.find_licences(documents(spark, texts), table).collect()} == want

@@ -1,5 +1,7 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from canopy.llm import quality_rules as rules
 from tests.llm.texts import documents, odd_texts, prose, words
@@ -41,3 +43,28 @@ def test_symbols_fail_and_an_empty_table_gives_an_empty_result(spark):
     judged = rules.judge_measured(rules.measure(docs, ["doc_id", "source"])).select("doc_id", "kept", "base_failed")
     assert sorted(map(tuple, judged.collect())) == [(0, True, False), (1, False, False)]
     assert rules.judge_measured(rules.measure(docs.limit(0), ["doc_id", "source"])).count() == 0
+
+
+def shrunk_rates(fails):
+    """Failure rates of hosts drawn towards a beta prior, from ``{host: [did each document fail?]}``."""
+    n = sum(map(len, fails.values()))
+    mean = sum(map(sum, fails.values())) / n
+    around = sum(len(f) * (sum(f) / len(f) - mean) ** 2 for f in fails.values()) / n
+    by_chance = mean * (1 - mean) * len(fails) / n
+    weight = min(max(mean * (1 - mean) / max(around - by_chance, 1e-9) - 1, 1), 1000)
+    return {host: (sum(f) + mean * weight) / (len(f) + weight) for host, f in fails.items()}
+
+
+@pytest.mark.parametrize("rates", [[0.1, 0.2, 0.9], [0.3], [0.2] * 6, [0.0, 0.0], [1.0, 0.0, 0.5, 0.7]])
+def test_host_rates_equal_a_plain_calculation(spark, rates):
+    rng = random.Random(13)
+    rows = [(host if host != "h0" else None, rng.random() < rate) for i, rate in enumerate(rates)
+            for host in [f"h{i}"] for _ in range(rng.randrange(1, 200))]
+    fails = defaultdict(list)
+    for host, failed in rows:
+        fails[host].append(failed)
+    found = rules.host_verdicts(spark.createDataFrame(rows, "source string, fails boolean")).collect()
+    want = shrunk_rates(fails)
+    assert {r.host: (r.n_docs, r.n_failing) for r in found} == {h: (len(f), sum(f)) for h, f in fails.items()}
+    assert {r.host: r.host_fail_rate for r in found} == {h: pytest.approx(x, abs=1e-6) for h, x in want.items()}
+    assert all(r.host_rejected == (r.host_fail_rate > rules.MOST_FAILING) for r in found)

@@ -155,6 +155,27 @@ def open_object_for_key(object_json: Column, key: str) -> Column:
     return F.concat(without_brace, sep, F.lit(f'"{key}":'))
 
 
+def with_plain_numbers(text: Column) -> Column:
+    """JSON text of a VARIANT with equal numbers spelled alike, for comparisons.
+
+    A VARIANT prints ``1e3`` as ``1000.0`` but ``1000`` as it is; both become
+    ``1000`` here.  Numbers with an exponent that 38 digits can't hold stay as
+    they are.
+    """
+    number = F.lit(_NUMBER)
+    between, numbers = F.regexp_extract_all(text, number, F.lit(1)), F.regexp_extract_all(text, number, F.lit(2))
+    plain = F.array_join(F.zip_with(between, numbers, lambda a, n: F.concat(a, _plain_number(n))), "")
+    has_double = text.rlike(r"[0-9]E-?[0-9]|[0-9]\.0(?![0-9])")
+    return F.when(has_double, F.concat(plain, F.regexp_replace(text, _NUMBER, ""))).otherwise(text)
+
+
+def _plain_number(number: Column) -> Column:
+    value = number.try_cast("double")
+    kinds = [number.try_cast(kind) for kind in ("decimal(38,18)", "decimal(38,0)")]
+    exact = F.coalesce(*(F.when(kind.cast("double") == value, F.regexp_replace(kind.cast("string"), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")) for kind in kinds))
+    return F.when(number.rlike(r"E|\.0$"), F.coalesce(exact, number)).otherwise(number)
+
+
 def encode_message(*cols: Column) -> Column:
     """Message body bytes: the columns as one compact UTF-8 JSON object, nulls kept."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

@@ -21,6 +21,17 @@ def latest_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
+def latest_before_and_now(df: DataFrame, key: str, since: Column, order: str = "seq", ts: str = "ts") -> DataFrame:
+    """One row per ``key`` with its latest row as ``now``, and the latest with ``ts`` up to ``since`` as ``before``.
+
+    Both are structs of the other columns, found in one pass; ``before`` is
+    null for a key that came later.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns if c != key])
+    early = df.withColumn("_early", F.when(F.col(ts) <= since, F.col(order)))
+    return early.groupBy(key).agg(F.max_by(row, F.col(order)).alias("now"), F.max_by(row, F.col("_early")).alias("before"))
+
+
 def latest_alive(
     df: DataFrame,
     key: str,

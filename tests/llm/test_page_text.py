@@ -1,3 +1,5 @@
+import html
+import random
 import time
 
 from canopy.llm import page_text
@@ -70,3 +72,39 @@ def test_malformed_pages_take_time_in_proportion_to_their_length():
     assert page_text.main_text("<div class=sidebar><article>x" * 30_000, [], []).startswith("x\nx")
     assert page_text.main_text("<div>" * 50_000 + "</p></b>" * 50_000 + text, [], []) == text
     assert time.monotonic() - start < 60
+
+
+WORDS = ["word", "naïve", "a<b", "&", "R&D", "©", '"so"', "日本", "x>y", "&amp;", "it's", "1,000", "<p>", "😀"]
+AROUND = [
+    "<nav><ul><li><a href=/>Menu</a></ul></nav>", "<header><p>Site</p></header>", "<aside><p>See also</p></aside>", "<footer>Imprint</footer>",
+    "<script>if (a < b) document.write('<p>no</p>')</script>", "<style>p > b {}</style>", "<form><label>Search<input></label></form>",
+    "<div class=cookie-notice><p>We use cookies</p></div>", "<div id=comments><p>First!</p></div>", "<div class=sidebar><p>Tags</p></div>", "<!-- <p>old</p> -->",
+]
+
+
+def written(rng, word):
+    """A word with its characters as they are or as references, and perhaps inside inline markup."""
+    forms = [lambda c: html.escape(c), lambda c: f"&#{ord(c)};", lambda c: f"&#x{ord(c):x};"]
+    text = "".join(rng.choices(forms, (8, 1, 1))[0](c) for c in word)
+    return rng.choices(["{}", "<b>{}</b>", "<a href='/?a=1&b=>'>{}</a>", "<span\nclass=x>{}<!-- > --></span>"], (12, 1, 1, 1))[0].format(text)
+
+
+def made_page(rng, container):
+    """A page made up around known blocks, and the text that it holds."""
+    blocks = [rng.choices(WORDS, k=rng.randint(3, 40)) for _ in range(rng.randint(4, 12))]
+    body = []
+    for words in blocks:
+        text = "".join(written(rng, w) + rng.choice([" ", "  ", "\n\t", "&nbsp;", " <br>"]) for w in words)
+        body.append(rng.choice(["<p>{}</p>", "<P class=x> {}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"]).format(text))
+    around = rng.sample(AROUND, 6)
+    page = "".join([*around[:3], container, *body, f"</{container[1:].split()[0].rstrip('>')}>", *around[3:]])
+    return f"<!doctype html><html><head><title>Site</title></head><body>{page}</body></html>", "\n".join(" ".join(b) for b in blocks)
+
+
+def test_known_blocks_come_back_from_pages_written_in_many_ways(spark):
+    rng = random.Random(8)
+    for container in ("<article>", "<main id=m>", "<div class=post-body>"):
+        pages = [made_page(rng, container) for _ in range(60)]
+        found = texts(spark, [page for page, _ in pages])
+        for got, (page, want) in zip(found, pages, strict=True):
+            assert got == want, page

@@ -84,24 +84,6 @@ def _step(active: DataFrame, everyone: DataFrame) -> DataFrame:
     return joined.selectExpr("*", "coalesce(array_position(t_seg, id), 0) AS pos").selectExpr(*_ROUND_EXPRS)
 
 
-def _save(state: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """Materialise a round under the checkpoint folder, split by status.
-
-    Returns the settled rows, the active rows and whether any row is still
-    active, the last read from the folder listing rather than a job.
-    """
-    spark = state.sparkSession
-    path = scratch_path(spark, "hierarchy-round")
-    state.write.partitionBy("is_active").parquet(path)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema.fields if f.name != "is_active")
-    reader = spark.read.schema(f"{schema}, is_active BOOLEAN").option("basePath", path)
-    settled = reader.parquet(path).where("NOT is_active").drop("is_active")
-    active_path = f"{path}/is_active=true"
-    if not _exists(spark, active_path):
-        return settled, settled.limit(0), False
-    return settled, reader.parquet(path).where("is_active").drop("is_active"), True
-
-
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,32 +99,33 @@ def settle(nodes: DataFrame, max_rounds: int = 64, seeds: DataFrame | None = Non
 
     Returns :data:`STATE_COLUMNS`.  Each round rewrites only the rows that
     were still active; settled rows are written once and serve as join
-    targets from then on.  ``seeds`` may hold already-settled rows (in
+    targets from then on.  All rounds are read as one table: Spark would carry
+    a join with a union of them into every round, and broadcast the other side
+    once for each.  ``seeds`` may hold already-settled rows (in
     :data:`STATE_COLUMNS`) that the nodes can resolve against.
     ``max_rounds`` bounds the loop at a depth of 2**max_rounds, far beyond
     any real hierarchy; exceeding it raises instead of returning a partial
     answer.
     """
-    done, active, pending_rows = _save(_flagged(_initial(nodes.select("id", "parent_id", "seq"))))
-    settled = [done]
-    if seeds is not None:
-        settled.append(seeds.select(*STATE_COLUMNS))
-    for _ in range(max_rounds):
-        if not pending_rows:
-            return _union(settled)
-        everyone = _union(settled + [active])
-        done, active, pending_rows = _save(_flagged(_step(active, everyone)))
-        settled.append(done)
+    spark = nodes.sparkSession
+    folder = scratch_path(spark, "hierarchy")
+    state = _initial(nodes.select("id", "parent_id", "seq"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema.fields)
+
+    def rows(which: str) -> DataFrame:
+        return spark.read.schema(f"{schema}, round INT, is_active BOOLEAN").parquet(folder).where(which).select(*STATE_COLUMNS)
+
+    def seeded(settled: DataFrame) -> DataFrame:
+        return settled if seeds is None else settled.unionByName(seeds.select(*STATE_COLUMNS))
+
+    for number in range(max_rounds):
+        _flagged(state).write.partitionBy("is_active").parquet(f"{folder}/round={number}")
+        if not _exists(spark, f"{folder}/round={number}/is_active=true"):
+            return seeded(rows("NOT is_active"))
+        state = _step(rows(f"is_active AND round = {number}"), seeded(rows(f"NOT is_active OR round = {number}")))
     raise RuntimeError(f"hierarchy did not settle within {max_rounds} rounds")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def resolved_paths(state: DataFrame) -> DataFrame:
     """Resolved nodes: id, parent_id, seq, root_id, depth, path, resolved_seq."""
     return state.where(F.col("status") == RESOLVED).select(

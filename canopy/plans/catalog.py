@@ -29,7 +29,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, nodes_path: str, products_path: str, node_filter=None):
-        self.spark = session.prepare(spark)
+        self.spark = session.prepare(spark, session.DOCUMENT_CONF)
         self.nodes_path = nodes_path
         self.products_path = products_path
         self.node_filter = node_filter

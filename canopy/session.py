@@ -25,9 +25,21 @@ REQUIRED_CONF = {
 }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`REQUIRED_CONF` to the session and return it."""
-    for key, value in REQUIRED_CONF.items():
+#: More settings for jobs over nested documents.  Their texts repeat each
+#: other, so a file or a shuffled partition holds many times its size in rows.
+#: Spark measures both as stored: it must not broadcast a table for its small
+#: file, and tasks get smaller partitions.
+DOCUMENT_CONF = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.sources.fileCompressionFactor": "16.0",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
+
+def prepare(spark: SparkSession, more: dict[str, str] | None = None) -> SparkSession:
+    """Apply :data:`REQUIRED_CONF`, and ``more`` settings if given, to the session and return it."""
+    for key, value in (REQUIRED_CONF | (more or {})).items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from canopy.operators import hierarchy
 from canopy.plans import catalog
 from tests import brute_force as B
 from tests.helpers import read_rows, write_topics
@@ -136,3 +137,11 @@ def test_parameters_on_sample(spark, sample):
     assert only == {"boo"}
     assert {r.id for r in catalog.node_latest_ttl(spark, sample).collect()} == {
         "n1", "root", "n2", "root2", "n3", "root3"}
+
+
+def test_settled_nodes_are_one_table(spark):
+    rows = [(str(n), str(n - 1) if n else None, n) for n in range(20)]
+    state = hierarchy.settle(spark.createDataFrame(rows, "id STRING, parent_id STRING, seq BIGINT"))
+    wanted = state.join(spark.range(5).selectExpr("string(id) AS id"), "id", "left_semi")
+    assert wanted._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
+    assert {r.id: len(r.seg) for r in wanted.collect()} == {str(n): n + 1 for n in range(5)}

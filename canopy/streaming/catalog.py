@@ -12,11 +12,13 @@ catalogue:
    just outside.  Their chains are built from these parents' chains.
 3. Nodes whose row differs from the stored one are written, with new entries
    of the index.
-4. New product edges are stored by parent id.  They, and the earlier edges of
-   parents whose chain changed, are written to the output table, keyed by
-   (seq, pos), with the parent's current chain or JSON null.  Each such row is
-   also published as an enriched message, as the streaming left join would
-   insert it.
+4. New product edges, and the earlier edges of parents whose chain changed,
+   are merged into the output table by (seq, pos).  Each such row is also
+   published as an enriched message, with the parent's current chain or JSON
+   null, as the streaming left join would insert it.
+
+A chain is stored once, with its node, though very many products may share it.
+The output table keeps the product's document, and readers get both together.
 
 All tables live in a :class:`canopy.streaming.store.Store`: a reader sees a
 micro-batch as a whole or not at all, and one that is repeated after a restart
@@ -49,8 +51,7 @@ def tables(position: str = "BIGINT") -> dict[str, Table]:
             f" blocking_id STRING, mx {position}, chain STRING", ("id",), "id"
         ),
         "below": Table("ancestor_id STRING, id STRING", ("ancestor_id", "id"), "ancestor_id"),
-        "edges": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, opened STRING", ("seq", "pos"), "parent_id"),
-        "enriched": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, value STRING", ("seq", "pos")),
+        "enriched": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, opened STRING", ("seq", "pos"), "parent_id"),
         "resolved": Table("id STRING, chain STRING"),
         "messages": Table("value STRING"),
     }
@@ -114,7 +115,7 @@ class EnrichmentState:
         return self._store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = session.prepare(batch.sparkSession)
+        spark = session.prepare(batch.sparkSession, session.DOCUMENT_CONF)
         update = self.store(spark).begin(batch_id)
         batch = batch.persist()
         nodes = messages.valid(messages.classify_nodes(batch.where("topic = 'node'").drop("topic")))
@@ -125,18 +126,17 @@ class EnrichmentState:
         if not sent.isEmpty():
             changed = _settled(update, sent)
             rechained = changed.where("NOT (chain <=> old_chain)")
-            edges = new.unionByName(update.current("edges", rechained.select("id")))
+            edges = new.unionByName(update.current("enriched", rechained.select("id")))
             filed = changed.where("elsewhere").withColumn(
                 "ancestor_id", F.explode(F.expr(f"IF(status = '{hierarchy.CYCLE}', array(CAST(NULL AS STRING)), array_distinct(array_compact(path || array(blocking_id))))"))
             )
             update.write("nodes", changed)
             update.write("below", filed.where("NOT (ancestor_id <=> id)"))
             update.write("resolved", rechained.where("chain IS NOT NULL"))
-        if not new.isEmpty():
-            update.write("edges", new)
-        chains = update.current("nodes", edges.select("parent_id")).select("id", "chain")
-        rows = update.write("enriched", enrich.attach_chains(edges, chains))
-        sent_on = update.write("messages", rows)
+        rows = update.write("enriched", edges)
+        chains = update.current("nodes", rows.select("parent_id"), ("chain",))
+        # Messages with the same chain lie together, where they compress well.
+        sent_on = update.write("messages", enrich.attach_chains(rows, chains).sortWithinPartitions("parent_id"))
         update.commit()
         if self.publish:
             self.publish(sent_on)
@@ -145,7 +145,9 @@ class EnrichmentState:
     # -- readers --------------------------------------------------------------
     def table(self, spark: SparkSession) -> DataFrame:
         """Current enriched-edge table: one row per (seq, pos)."""
-        return self.store(spark).last().current("enriched")
+        now = self.store(spark).last()
+        rows = enrich.attach_chains(now.current("enriched"), now.current("nodes", columns=("chain",)))
+        return rows.select("seq", "pos", "product_id", "parent_id", "value")
 
     def resolved(self, spark: SparkSession) -> DataFrame:
         """Current resolved-node table."""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +76,19 @@ class Update:
         reader = spark.read.schema(f"{schema}, run STRING").option("basePath", f"{self.store.folder}/{name}")
         return reader.parquet(*(f"{self.store.folder}/{path}" for path, _ in runs)).drop("run")
 
-    def current(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The row of each key as it stands, or only the rows whose lookup column is among ``keys`` (one column)."""
+    def current(self, name: str, keys: DataFrame | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+        """The row of each key as it stands, or only the rows whose lookup column is among ``keys`` (one column).
+
+        ``columns`` are those wanted besides the key; without any, all are returned.
+        """
         table, rows = self.store.tables[name], self.rows(name)
+        if columns:
+            rows = rows.select(*dict.fromkeys((*table.key, *columns, "batch", *((table.lookup, "bucket") if table.lookup else ()))))
         if keys is not None:
             wanted = keys.toDF(table.lookup).distinct().withColumn("bucket", _bucket(F.col(table.lookup)))
             rows = rows.join(wanted, [table.lookup, "bucket"], "left_semi")
+            if table.lookup in table.key:  # rows of a key share a bucket, so they lie together after the join
+                return _merged(rows, replace(table, key=(*table.key, "bucket"))).drop("bucket", "batch")
         return _merged(rows.drop("bucket"), table).drop("batch")
 
     def without_key(self, name: str) -> DataFrame:

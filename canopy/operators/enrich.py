@@ -29,13 +29,14 @@ def product_edges(products: DataFrame) -> DataFrame:
     return explode_edges(products.select("seq", "id", "parent_ids", opened.alias("opened")), "opened")
 
 
-def join_paths(edges: DataFrame, paths: DataFrame) -> DataFrame:
+def join_paths(edges: DataFrame, paths: DataFrame, *more: str) -> DataFrame:
     """Left join of edges to resolved paths.
 
-    Adds matched, root_id, depth, path and resolved_seq (null without a match).
+    Adds matched, root_id, depth, path, resolved_seq and any ``more`` columns
+    of ``paths`` (null without a match).
     """
     right = paths.select(
-        F.col("id").alias("_node"), "root_id", "depth", "path", "resolved_seq"
+        F.col("id").alias("_node"), "root_id", "depth", "path", "resolved_seq", *more
     )
     joined = edges.join(right, edges["parent_id"] == right["_node"], "left")
     return joined.withColumn("matched", F.col("_node").isNotNull()).drop("_node")

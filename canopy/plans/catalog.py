@@ -299,15 +299,18 @@ def join_changelog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def changelog_inserts(spark: SparkSession, tables: str) -> DataFrame:
-    """Inserts of the join changelog, rendered as published product messages."""
+    """Inserts of the join changelog, rendered as published product messages.
+
+    Edges meet paths and chains in one join, so that Spark can split a popular
+    parent among tasks; a second join by parent would need its edges together.
+    """
     cat = _catalog(spark, tables)
-    joined = enrich.join_paths(cat.edges.drop("parent_ids"), cat.paths)
+    nodes = session.cut_lineage(cat.paths.join(cat.chains, "id"), "resolved-nodes")
+    joined = enrich.join_paths(cat.edges.drop("parent_ids"), nodes, "chain")
     rows = enrich.changelog(joined).where(F.col("op") == "+I")
-    chains = cat.chains.select(F.col("id").alias("_node"), "chain")
-    rows = rows.join(chains, (rows["parent_id"] == chains["_node"]) & rows["matched"], "left")
     return rows.select(
         "at_seq", "seq", "pos", "product_id", "parent_id",
-        enrich.enriched_value(F.col("opened"), F.col("chain")).alias("value"),
+        enrich.enriched_value(F.col("opened"), F.when(F.col("matched"), F.col("chain"))).alias("value"),
     )
 
 

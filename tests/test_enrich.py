@@ -172,3 +172,25 @@ def test_published_tables(spark, tmp_path):
     out = catalog.publish_changelog_inserts(spark, folder, str(tmp_path / "published"))
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert len(lines) == 6 and all("parents" in m for m in lines)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_changelog_inserts_join_edges_once(spark, tmp_path):
+    nodes = [(1, {"id": "a", "parentId": None}), (3, {"id": "b", "parentId": "a"})]
+    folder = write_topics(spark, str(tmp_path), nodes, [(2, {"id": "p", "parentIds": ["a", "b", "ghost"]})])
+    rows = catalog.changelog_inserts(spark, folder)
+    assert _plan(rows).count("Join LeftOuter") == 1
+    found = {(r.at_seq, r.pos): json.loads(r.value)["parents"] for r in rows.collect()}
+    assert found == {(2, 0): nodes[0][1], (2, 1): None, (3, 1): nodes[1][1] | {"parent": nodes[0][1]}, (2, 2): None}
+
+
+def test_products_are_counted_once_per_node_before_counts_are_added_up(spark, tmp_path):
+    nodes = [(1, {"id": "a", "parentId": None}), (2, {"id": "b", "parentId": "a"}), (3, {"id": "c", "parentId": "a"})]
+    products = [(4, {"id": "p", "parentIds": ["b", "c", "b"]}), (5, {"id": "p", "parentIds": ["a"]}), (6, {"id": "q", "parentIds": ["c", "x"]})]
+    counts = catalog.node_product_counts(spark, write_topics(spark, str(tmp_path), nodes, products))
+    plan = _plan(counts)
+    assert plan.index("explode(above") < plan.index("collect_list(path")
+    assert sorted(map(tuple, counts.collect())) == [("a", 1, 2), ("b", 1, 1), ("c", 2, 2)]

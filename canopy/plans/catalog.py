@@ -325,17 +325,20 @@ def product_unmatched_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def node_product_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct products per resolved node: directly and anywhere in its subtree."""
+    """Distinct products per resolved node: directly and anywhere in its subtree.
+
+    The nodes above a product are made distinct in that product's row, so only
+    counts per node are left to add up.
+    """
     cat = _catalog(spark, tables)
-    links = cat.edges.select("parent_id", "product_id").distinct()
+    links = session.cut_lineage(cat.edges.select("parent_id", "product_id").distinct(), "product-links")
     direct = links.groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("direct_products"))
-    below = hierarchy.closure(cat.paths).select("id", "ancestor_id")
+    paths = cat.paths.select(F.col("id").alias("parent_id"), "path")
     under = (
-        links.join(below, links["parent_id"] == below["id"])
-        .select("ancestor_id", "product_id")
-        .distinct()
-        .groupBy(F.col("ancestor_id").alias("id"))
-        .agg(F.count(F.lit(1)).alias("total_products"))
+        links.join(paths, "parent_id").select("product_id", "path").repartition("product_id")
+        .groupBy("product_id").agg(F.array_distinct(F.flatten(F.collect_list("path"))).alias("above"))
+        .select(F.explode("above").alias("id"))
+        .groupBy("id").agg(F.count(F.lit(1)).alias("total_products"))
     )
     return (
         cat.paths.select("id")

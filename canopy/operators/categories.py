@@ -25,9 +25,14 @@ def mentions(products: DataFrame) -> DataFrame:
 
 
 def filed(products: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id`` and ``categories`` of products that have any: rows of ``nodes``, in order of first mention."""
+    """``id`` and ``categories`` of products that have any: rows of ``nodes``, in order of first mention.
+
+    A row of ``nodes`` can be a thousand times as long as its mention.  Rows are
+    dealt out by product right after the join, so no task gathers all that it joined.
+    """
     named = nodes.select(F.col("id").alias("node_id"), F.struct(*nodes.columns).alias("node"))
-    rows = mentions(products).join(named, "node_id").groupBy("id").agg(F.collect_list(F.struct("pos", "node")).alias("found"))
+    found = mentions(products).join(named, "node_id").select("id", F.struct("pos", "node").alias("found")).repartition("id")
+    rows = found.groupBy("id").agg(F.collect_list("found").alias("found"))
     return rows.select("id", F.transform(F.array_sort("found"), lambda f: f["node"]).alias("categories"))
 
 

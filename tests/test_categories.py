@@ -9,6 +9,7 @@ from statistics import median
 
 import pytest
 
+from canopy.operators.categories import filed
 from canopy.plans import categories
 from canopy.sources import console
 from tests import brute_force as B
@@ -108,7 +109,7 @@ def test_console_taps_print_a_bounded_sample(spark, tmp_path, capfd):
 
 def test_long_category_rows_are_dealt_out_before_they_are_gathered(spark):
     products = spark.createDataFrame([("p", ["b", "a", "b"]), ("q", ["x"])], "id STRING, parent_ids ARRAY<STRING>")
-    found = categories.filed(products, spark.createDataFrame([("a", "A"), ("b", "B")], "id STRING, chain STRING"))
+    found = filed(products, spark.createDataFrame([("a", "A"), ("b", "B")], "id STRING, chain STRING"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Join")
     assert [(r.id, [c.chain for c in r.categories]) for r in found.collect()] == [("p", ["B", "A"])]

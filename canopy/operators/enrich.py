@@ -19,14 +19,19 @@ from canopy.functions import json_doc as J
 from canopy.operators.messages import explode_edges
 
 
+def opened_products(products: DataFrame) -> DataFrame:
+    """Valid products with their document opened at ``"parents":``: seq, product_id, parent_ids, opened."""
+    opened = J.open_object_for_key(J.json_without_key(F.col("doc"), "parents"), "parents")
+    return products.select("seq", F.col("id").alias("product_id"), "parent_ids", opened.alias("opened"))
+
+
 def product_edges(products: DataFrame) -> DataFrame:
     """Edges of valid products, each carrying the document opened at ``"parents":``.
 
     ``products`` has seq, id, parent_ids and doc (VARIANT).  Columns: seq, pos,
     product_id, parent_id, parent_ids, opened.
     """
-    opened = J.open_object_for_key(J.json_without_key(F.col("doc"), "parents"), "parents")
-    return explode_edges(products.select("seq", "id", "parent_ids", opened.alias("opened")), "opened")
+    return explode_edges(opened_products(products).withColumnRenamed("product_id", "id"), "opened")
 
 
 def join_paths(edges: DataFrame, paths: DataFrame, *more: str) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,4 +89,29 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for job outputs."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/canopy-{name}-{uuid.uuid4().hex}"
+    path = f"{base}/canopy-{name}-{uuid.uuid4().hex}"
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+#: Folders given out inside :func:`passing_scratch`.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`scratch_path` gives out inside the block when it ends.
+
+    For the steps of a micro-batch: a stream would fill the disk with them.
+    """
+    made: list[str] = []
+    token = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -17,8 +17,10 @@ catalogue:
    published as an enriched message, with the parent's current chain or JSON
    null, as the streaming left join would insert it.
 
-A chain is stored once, with its node, though very many products may share it.
-The output table keeps the product's document, and readers get both together.
+A product's document is stored once for all its edges, and each state of a
+node's chain once for all products under it.  Rows of the output table and of
+published messages only name both, by ``seq`` and by the micro-batch that made
+the chain (``chain_at``), and readers put them together.
 
 All tables live in a :class:`canopy.streaming.store.Store`: a reader sees a
 micro-batch as a whole or not at all, and one that is repeated after a restart
@@ -48,12 +50,13 @@ def tables(position: str = "BIGINT") -> dict[str, Table]:
     return {
         "nodes": Table(
             f"id STRING, seq {position}, ts TIMESTAMP, parent_id STRING, doc STRING, status STRING, path ARRAY<STRING>,"
-            f" blocking_id STRING, mx {position}, chain STRING", ("id",), "id"
+            f" blocking_id STRING, mx {position}, chain STRING, chain_at BIGINT", ("id",), "id"
         ),
         "below": Table("ancestor_id STRING, id STRING", ("ancestor_id", "id"), "ancestor_id"),
-        "enriched": Table(f"seq {position}, pos INT, product_id STRING, parent_id STRING, opened STRING", ("seq", "pos"), "parent_id"),
-        "resolved": Table("id STRING, chain STRING"),
-        "messages": Table("value STRING"),
+        "products": Table(f"seq {position}, product_id STRING, parent_ids ARRAY<STRING>, opened STRING", ("seq",), "seq"),
+        "enriched": Table(f"seq {position}, pos INT, parent_id STRING, chain_at BIGINT", ("seq", "pos"), "parent_id"),
+        "resolved": Table("id STRING, chain_at BIGINT, chain STRING", lookup="id"),
+        "messages": Table(f"seq {position}, pos INT, parent_id STRING, chain_at BIGINT"),
     }
 
 
@@ -91,16 +94,26 @@ def _settled(update: Update, sent: DataFrame) -> DataFrame:
         .selectExpr(*columns, "status", f"IF(status = '{hierarchy.RESOLVED}' AND top_path IS NOT NULL, concat(top_path, slice(seg, 2, size(seg))), seg) AS path",
                     "blocking_id", "mx", "chain")
     )
-    before = old.selectExpr("id", "chain AS old_chain", "struct(seq, status, path, blocking_id, chain) AS old")
+    before = old.selectExpr("id", "chain AS old_chain", "chain_at AS old_chain_at", "struct(seq, status, path, blocking_id, chain) AS old")
     changed = rows.join(before, "id", "left").where("NOT (old <=> struct(seq, status, path, blocking_id, chain))")
-    return session.cut_lineage(changed.selectExpr("*", "old IS NULL OR NOT (old.path <=> path AND old.status = status) AS elsewhere").drop("old"), "changed-nodes")
+    return session.cut_lineage(changed.selectExpr(
+        "*", f"CASE WHEN chain = old_chain THEN old_chain_at WHEN chain IS NOT NULL THEN {update.batch}L END AS chain_at",
+        "old IS NULL OR NOT (old.path <=> path AND old.status = status) AS elsewhere",
+    ).drop("old", "old_chain_at"), "changed-nodes")
+
+
+def _with_values(edges: DataFrame, products: DataFrame, chains: DataFrame) -> DataFrame:
+    """Edges with ``product_id`` and ``value``, from the rows of ``products`` and ``resolved`` that they name."""
+    chains = chains.withColumnRenamed("id", "parent_id")
+    found = edges.join(products.drop("parent_ids"), "seq").join(chains, ["parent_id", "chain_at"], "left")
+    return found.withColumn("value", enrich.enriched_value(F.col("opened"), F.col("chain")))
 
 
 class EnrichmentState:
     """The durable state and outputs of the enrichment in one folder.
 
     ``publish`` is called with the enriched messages of each micro-batch, in
-    ``value``, once they are stored; after a restart it may see the last ones
+    ``value``, before its tables are committed; after a restart it may see the last ones
     again.  ``position`` is the type of ``seq`` in the topics, which all state
     carries: :data:`canopy.sources.topics.POSITION` for those of a broker.
     """
@@ -116,37 +129,40 @@ class EnrichmentState:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = session.prepare(batch.sparkSession, session.DOCUMENT_CONF)
-        update = self.store(spark).begin(batch_id)
-        batch = batch.persist()
+        with session.passing_scratch(spark):
+            self._process(self.store(spark).begin(batch_id), batch.persist())
+        batch.unpersist()
+
+    def _process(self, update: Update, batch: DataFrame) -> None:
         nodes = messages.valid(messages.classify_nodes(batch.where("topic = 'node'").drop("topic")))
         products = messages.valid(messages.classify_products(batch.where("topic = 'product'").drop("topic")))
         sent = session.cut_lineage(latest.latest_per_key(nodes.withColumn("doc", J.to_json_text(F.col("doc"))), "id"), "sent-nodes")
-        new = session.cut_lineage(enrich.product_edges(products).drop("parent_ids"), "sent-edges")
-        edges = new
+        sold = update.write("products", enrich.opened_products(products).where("size(parent_ids) > 0"))
+        edges = sold.select("seq", F.posexplode("parent_ids").alias("pos", "parent_id"))
         if not sent.isEmpty():
             changed = _settled(update, sent)
             rechained = changed.where("NOT (chain <=> old_chain)")
-            edges = new.unionByName(update.current("enriched", rechained.select("id")))
+            edges = edges.unionByName(update.current("enriched", rechained.select("id")).drop("chain_at"))
             filed = changed.where("elsewhere").withColumn(
                 "ancestor_id", F.explode(F.expr(f"IF(status = '{hierarchy.CYCLE}', array(CAST(NULL AS STRING)), array_distinct(array_compact(path || array(blocking_id))))"))
             )
             update.write("nodes", changed)
             update.write("below", filed.where("NOT (ancestor_id <=> id)"))
             update.write("resolved", rechained.where("chain IS NOT NULL"))
-        rows = update.write("enriched", edges)
-        chains = update.current("nodes", rows.select("parent_id"), ("chain",))
-        # Messages with the same chain lie together, where they compress well.
-        sent_on = update.write("messages", enrich.attach_chains(rows, chains).sortWithinPartitions("parent_id"))
-        update.commit()
+        chains = update.current("nodes", edges.select("parent_id"), ("chain_at",)).withColumnRenamed("id", "parent_id")
+        rows = update.write("enriched", edges.join(chains, "parent_id", "left"))
+        update.write("messages", rows)
         if self.publish:
-            self.publish(sent_on)
-        batch.unpersist()
+            values = _with_values(rows, update.current("products", rows.select("seq")), update.current("resolved", rows.select("parent_id")))
+            # Messages with the same chain lie together, where they compress well.
+            self.publish(values.sortWithinPartitions("parent_id").select("value"))
+        update.commit()
 
     # -- readers --------------------------------------------------------------
     def table(self, spark: SparkSession) -> DataFrame:
         """Current enriched-edge table: one row per (seq, pos)."""
         now = self.store(spark).last()
-        rows = enrich.attach_chains(now.current("enriched"), now.current("nodes", columns=("chain",)))
+        rows = _with_values(now.current("enriched"), now.current("products"), now.current("resolved"))
         return rows.select("seq", "pos", "product_id", "parent_id", "value")
 
     def resolved(self, spark: SparkSession) -> DataFrame:
@@ -156,7 +172,8 @@ class EnrichmentState:
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Every published message."""
-        return self.store(spark).last().current("messages")
+        now = self.store(spark).last()
+        return _with_values(now.current("messages"), now.current("products"), now.current("resolved")).select("value")
 
 
 def start_enrichment(

@@ -98,7 +98,8 @@ def start_us_reports(lines: DataFrame, output: str, checkpoint: str, available_n
         hour = F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000)).cast("bigint")
         new = update.write("users", _counts(batch, "user_id").withColumn("hour", hour))
         windows = new.select("window_start").distinct()
-        rows = update.current("users", new.select("hour")).join(windows, "window_start", "left_semi")
+        # The few hours go to all tasks, so the users of an hour needn't come together in one.
+        rows = update.current("users", F.broadcast(new.select("hour").distinct())).join(windows, "window_start", "left_semi")
         stats = session.cut_lineage(rows.groupBy(*WINDOW_KEYS).agg(
             F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"), (F.sum("time_spent") / F.sum("clicks")).alias("avg_time_spent")
         ), "window-stats")

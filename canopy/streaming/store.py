@@ -107,7 +107,8 @@ class Update:
         columns = [f.split()[0] for f in table.schema.split(", ")]
         rows = rows.select(*columns, "batch")
         if table.lookup:
-            rows = rows.withColumn("bucket", _bucket(F.col(table.lookup))).repartition("bucket").sortWithinPartitions("bucket", table.lookup)
+            # Not repartition(): one task would sort a whole bucket, however much of the table it holds.
+            rows = rows.withColumn("bucket", _bucket(F.col(table.lookup))).hint("rebalance", "bucket").sortWithinPartitions("bucket", table.lookup)
         writer = rows.write.partitionBy("bucket") if table.lookup else rows.write
         self.store.made.add(path)
         writer.parquet(f"{self.store.folder}/{path}")

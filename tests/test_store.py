@@ -42,6 +42,19 @@ def test_runs_stay_few_and_the_newest_row_wins(spark, tmp_path):
     assert rows(store.last().current("log")) == [(-1,), *[(i,) for i in range(39)]]
 
 
+def test_many_rows_of_one_key_are_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        update = stores.Store(spark, str(tmp_path), {"a": stores.Table("k STRING, v BIGINT", ("k", "v"), "k")}).begin(0)
+        written = update.write("a", spark.range(0, 40_000, 1, 8).selectExpr("'hot' AS k", "id AS v"))
+    finally:
+        spark.conf.set(size, before)
+    assert written.distinct().count() == 40_000
+    assert len(list(tmp_path.glob("a/run=*/bucket=*/*.parquet"))) > 1
+
+
 def messages_of(spark, kind, items):
     return topic(spark, items).select(F.lit(kind).alias("topic"), "*")
 

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from canopy.llm.components import connected_components
 from canopy.llm.row_keys import with_row_keys
 from canopy.llm.word_arrays import Texts, mix, slices
+from canopy.operators.matching import among
 from canopy.session import cut_lineage, prepare
 
 #: At a similarity of 0.8, a pair misses all 32 bands of 4 with a chance of 5e-8.
@@ -45,8 +46,6 @@ _REST_BITS, _MANTISSA, _EMPTY = 57, 10, np.uint16(0xFFFF)
 _SLACK = 5
 #: Members of a bucket that are compared with each other at a time.
 BLOCK = 512
-#: Bits of a filter that is sent to all tasks: 8 MB, however many rows there are.
-FILTER_BITS = 1 << 26
 _order = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1)
 
 
@@ -138,23 +137,6 @@ def _plausible(pairs: DataFrame, vertices: DataFrame, similarity: float) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "sa", "sb").mapInArrow(run, "a bigint, b bigint")
 
 
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose ``key`` may be in ``wanted``: all that are, and some others whose hash agrees.
-
-    Joining rows with the few keys that are wanted would shuffle all of them.
-    Here a bitmap of the wanted hashes, whose size is fixed, goes to the rows
-    instead, so that the join that follows moves little more than it keeps.
-    """
-    part = 1 << 15  # bits in one value of bitmap_construct_agg
-    at = f"pmod(xxhash64({key}), {FILTER_BITS})"
-    maps = wanted.selectExpr(f"{at} AS at").groupBy(F.expr(f"at DIV {part}").alias("_part")).agg(
-        F.expr(f"bitmap_construct_agg(at % {part})").alias("_map")
-    )
-    byte = f"CAST(conv(hex(substring(_map, CAST({at} % {part} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
-    found = F.expr(f"_part = {at} DIV {part} AND getbit({byte}, CAST({at} % 8 AS INT)) = 1")
-    return rows.join(F.broadcast(maps), found, "left_semi")
-
-
 def _shingles(docs: DataFrame, ids: DataFrame, words: int, key: str, text: str) -> DataFrame:
     """``(id, shingles)`` of the documents in ``ids``, written once."""
 
@@ -165,7 +147,7 @@ def _shingles(docs: DataFrame, ids: DataFrame, words: int, key: str, text: str)
                 [part["id"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"]
             )
 
-    wanted = _among(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), ids, "id").join(ids, "id", "left_semi")
+    wanted = among(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), ids, "id").join(ids, "id", "left_semi")
     return cut_lineage(wanted.mapInArrow(run, "id bigint, shingles binary"), "shingles")
 
 
@@ -258,7 +240,7 @@ def _stray_links(strays: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     rows = inside.selectExpr("id", "label", "label AS family", "false AS outside").unionByName(
         strays.join(labels, "id").selectExpr("id", "label", "family", "true AS outside")
     )
-    rows = rows.join(_among(sets, rows, "id"), "id")
+    rows = rows.join(among(sets, rows, "id"), "id")
     blocks = "CAST(ceil(greatest(count({0}) / {1}, sum({2}) / {3})) AS INT)"
     length = "length(shingles) / 8"
     sizes = rows.groupBy("family").agg(
@@ -307,9 +289,9 @@ def near_duplicates(
     bands = ", ".join(f"substring(sketch, {2 * BAND * i + 1}, {2 * BAND})" for i in range(REGISTERS // BAND))
     buckets = vertices.selectExpr("id", f"posexplode(array({bands})) AS (band, part)").selectExpr("id", "xxhash64(band, part) AS bucket")
     hubs = cut_lineage(buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
-    shared = cut_lineage(_among(buckets, hubs, "bucket").join(hubs, "bucket"), "buckets")
+    shared = cut_lineage(among(buckets, hubs, "bucket").join(hubs, "bucket"), "buckets")
     candidates = cut_lineage(shared.select("id").distinct(), "candidates")
-    vertices = cut_lineage(_among(vertices, candidates, "id"), "sketches")
+    vertices = cut_lineage(among(vertices, candidates, "id"), "sketches")
     pairs = shared.where("id <> hub").selectExpr("hub AS a", "id AS b").distinct()
     near = cut_lineage(_plausible(pairs, vertices, similarity), "pairs")
     sets = _shingles(docs, candidates, words, key, text)

@@ -209,6 +209,7 @@ def chains_of_parts(paths: DataFrame, parts: DataFrame) -> DataFrame:
     distance = (F.col("depth") - F.col("_i")).alias("distance")
     rows = rows.select("id", "depth", F.struct(distance, piece.alias("piece")).alias("p"))
     ordered = F.transform(F.array_sort(F.collect_list("p")), lambda x: x["piece"])
-    return rows.groupBy("id", "depth").agg(F.array_join(ordered, "").alias("_body")).select(
+    # Grouped by id alone, chains lie where a join by id needs them.
+    return rows.groupBy("id").agg(F.array_join(ordered, "").alias("_body"), F.first("depth").alias("depth")).select(
         "id", F.concat(F.col("_body"), F.repeat(F.lit("}"), F.col("depth"))).alias("chain")
     )

@@ -72,11 +72,11 @@ def _settled(update: Update, sent: DataFrame) -> DataFrame:
     ids = sent.select("id")
     below, circular = update.current("below", ids).select("id"), update.without_key("below").select("id")
     affected = session.cut_lineage(ids.union(below).union(circular).distinct(), "affected-nodes")
-    old = session.cut_lineage(update.current("nodes", affected), "stored-nodes")
+    old = session.cut_lineage(update.likely("nodes", affected).join(affected, "id", "left_semi"), "stored-nodes")
     columns = ["id", "seq", "ts", "parent_id", "doc"]
     versions = session.cut_lineage(latest.latest_per_key(old.select(*columns).unionByName(sent.select(*columns)), "id"), "node-versions")
     parents = versions.where("parent_id IS NOT NULL").selectExpr("parent_id AS id").distinct().join(affected, "id", "left_anti")
-    outside = session.cut_lineage(update.current("nodes", parents), "outside-nodes")
+    outside = session.cut_lineage(update.likely("nodes", parents).join(parents, "id", "left_semi"), "outside-nodes")
     seeds = outside.selectExpr(
         "id", "parent_id", "seq", "status", "CAST(NULL AS STRING) AS anc", f"IF(status = '{hierarchy.RESOLVED}', array(id), path) AS seg", "mx",
         "blocking_id", "CAST(NULL AS ARRAY<STRING>) AS members",

@@ -25,6 +25,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.operators.matching import among
+
 #: Runs of a level that are merged into one of the next.
 MERGE = 6
 BUCKETS = 16
@@ -91,6 +93,17 @@ class Update:
                 return _merged(rows, replace(table, key=(*table.key, "bucket"))).drop("bucket", "batch")
         return _merged(rows.drop("bucket"), table).drop("batch")
 
+    def likely(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows whose lookup column is among ``keys`` (one column) as they stand, and maybe some others.
+
+        For a join on the lookup column: others are left out before any row is shuffled, and that join moves the rest only once.
+        """
+        table = self.store.tables[name]
+        wanted = keys.toDF(table.lookup)
+        buckets = F.broadcast(wanted.select(_bucket(F.col(table.lookup)).alias("bucket")).distinct())
+        rows = among(self.rows(name).join(buckets, "bucket", "left_semi"), wanted, table.lookup)
+        return _merged(rows.drop("bucket"), table).drop("batch")
+
     def without_key(self, name: str) -> DataFrame:
         """Rows whose lookup column is null."""
         column = self.store.tables[name].lookup

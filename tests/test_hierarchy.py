@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -41,6 +42,14 @@ def test_sample_forest(spark, sample):
     }
 
 
+def test_chains_are_shuffled_once_for_a_join_by_id(spark, sample):
+    cat = catalog.Catalog.from_folder(spark, sample)
+    joined = cat.paths.select("id", "root_id").join(cat.chains.hint("merge"), "id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 6 and "SortMergeJoin" in plan
+    assert not re.search(r"hashpartitioning\(id#\d+, depth#", plan)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_resolution_matches_model(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -42,6 +42,18 @@ def test_runs_stay_few_and_the_newest_row_wins(spark, tmp_path):
     assert rows(store.last().current("log")) == [(-1,), *[(i,) for i in range(39)]]
 
 
+def test_a_lookup_for_a_join_returns_current_rows_and_few_others(spark, tmp_path):
+    tables = {"a": stores.Table("k STRING, v BIGINT", ("k",), "k")}
+    store = stores.Store(spark, str(tmp_path), tables)
+    for batch in range(2):
+        update = store.begin(batch)
+        update.write("a", spark.range(20_000).selectExpr("concat('k', id) AS k", f"id + {batch} AS v"))
+        update.commit()
+    wanted = spark.createDataFrame([("k1",), ("k700",), ("no",), (None,)], "k STRING")
+    found = dict(rows(store.last().likely("a", wanted)))
+    assert found["k1"] == 2 and found["k700"] == 701 and len(found) < 20
+
+
 def test_many_rows_of_one_key_are_written_by_several_tasks(spark, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)

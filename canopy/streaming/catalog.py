@@ -153,7 +153,7 @@ class EnrichmentState:
         rows = update.write("enriched", edges.join(chains, "parent_id", "left"))
         update.write("messages", rows)
         if self.publish:
-            values = _with_values(rows, update.current("products", rows.select("seq")), update.current("resolved", rows.select("parent_id")))
+            values = _with_values(rows, update.likely("products", rows.select("seq")), update.likely("resolved", rows.select("parent_id")))
             # Messages with the same chain lie together, where they compress well.
             self.publish(values.sortWithinPartitions("parent_id").select("value"))
         update.commit()
